@@ -24,14 +24,13 @@ def reconcile(landing: LandingFolder, raw: RawLayer) -> DataFrame:
 
     The checksum is the sum of the cells' hashes: order does not matter, and any cell altered, lost or repeated does.
     """
-    files = raw.loaded_files()
     sizes = landing.manifest().select("file_name", "size_bytes").distinct()
-    delivered = files.select("file_name", "table_name").join(sizes, "file_name")
-    chunks = materialize(inspect_chunks(landing.read(landing.plan_chunks(delivered))), "chunks")
+    files = landing.open(raw.loaded_files().select("file_name", "table_name").join(sizes, "file_name"))
+    chunks = materialize(inspect_chunks(files.read(files.chunks())), "chunks")
 
     compared = []
     for table, layout in EXTRACT_LAYOUTS.items():
-        source = _measure(read_records(landing, chunks, table), list(layout), "source")
+        source = _measure(read_records(files, chunks, table), list(layout), "source")
         stored = _measure(raw.rows(table).withColumnRenamed("_file_name", "file_name"), list(layout), "loaded")
         both = raw.loaded_files(table).join(source, "file_name", "left").join(stored, "file_name", "left")
         column = F.posexplode(F.lit(list(layout))).alias("position", "column_name")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.flags import is_true
+from monthwise.functions.numbers import or_zero
 from monthwise.ingest import transfer
 from monthwise.ingest.records import ends_in_quotes, without_byte_order_mark
 from monthwise.schemas import DELIVERY_LAYOUT, ddl
@@ -28,8 +29,7 @@ MANIFEST_LAYOUT = {**DELIVERY_LAYOUT, "size_bytes": "bigint"}
 # The checksum of a larger file depends on this, so it must stay the same for the life of a raw layer.
 CHUNK_BYTES = 16 << 20
 
-# How many tasks share the reading of a load. Unset, it is the session's default parallelism.
-READ_TASKS_SETTING = "spark.monthwise.landingReadTasks"
+_TASK_BYTES = 128 << 20
 
 # The transfer functions travel with the tasks, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transfer)
@@ -65,20 +65,37 @@ class LandingFolder:
         reader = self.spark.readStream.options(**options)
         return reader.json(self._manifest, schema=ddl(MANIFEST_LAYOUT), mode="FAILFAST")
 
-    def plan_chunks(self, files: DataFrame) -> DataFrame:
-        """Cut manifest rows into chunks, from byte `start` to `stop`, such that no record is cut in two."""
+    def open(self, files: DataFrame) -> OpenFiles:
+        """Prepare to read the files of some manifest rows, each of which names another file."""
+        return OpenFiles(files, self._files, self._chunk_bytes)
+
+
+class OpenFiles:
+    """Some landed files, read by as many tasks as their size calls for. `count` is the number of files."""
+
+    def __init__(self, files: DataFrame, folder: str, chunk_bytes: int) -> None:
+        self._files, self._folder, self._chunk_bytes = files, folder, chunk_bytes
+        self.count, total_bytes, self._largest = files.agg(
+            F.count("*"), or_zero(F.sum("size_bytes")), or_zero(F.max("size_bytes"))
+        ).first()
+        # A small load uses the cores that it can give a megabyte each; a large one gets tasks of bounded size.
+        busy_cores = min(files.sparkSession.sparkContext.defaultParallelism, total_bytes >> 20)
+        self._tasks = max(1, busy_cores, total_bytes // _TASK_BYTES)
+
+    def chunks(self) -> DataFrame:
+        """The manifest rows cut into chunks, from byte `start` to `stop`, such that no record is cut in two."""
         is_large = F.col("size_bytes") > self._chunk_bytes
-        whole = files.where(~is_large).withColumns({"start": F.lit(0).cast("bigint"), "stop": F.col("size_bytes")})
-        large = files.where(is_large)
-        return whole if large.isEmpty() else whole.unionByName(self._cut_between_records(large))
+        whole = self._files.where(~is_large).withColumns({"start": F.lit(0).cast("bigint"), "stop": F.col("size_bytes")})
+        if self._largest <= self._chunk_bytes:
+            return whole
+        return whole.unionByName(self._cut_between_records(self._files.where(is_large)))
 
     def read(self, chunks: DataFrame) -> DataFrame:
         """Add the bytes of each chunk as `content`."""
         # The rows are tiny and the work behind them is not, so the number of tasks is not left to Spark.
-        tasks = int(self.spark.conf.get(READ_TASKS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        spread = chunks.repartition(self._tasks, "file_name", "start")
         layout = {**dict(chunks.dtypes), "content": "binary"}
-        spread = chunks.repartition(tasks, "file_name", "start")
-        return spread.mapInArrow(partial(transfer.read_ranges, self._files), ddl(layout))
+        return spread.mapInArrow(partial(transfer.read_ranges, self._folder), ddl(layout))
 
     def _cut_between_records(self, files: DataFrame) -> DataFrame:
         """Cut at line starts, then drop the cuts that fall within a quoted cell.

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from monthwise.functions.flags import first_label
 from monthwise.functions.numbers import or_zero
 from monthwise.functions.text import parse_literal
-from monthwise.ingest.landing import LandingFolder, chunk_text
+from monthwise.ingest.landing import LandingFolder, OpenFiles, chunk_text
 from monthwise.ingest.records import split_cells, split_records, unquote
 from monthwise.ingest.validation import OK, inspect_chunks, judge_files, rejection_reason
 from monthwise.operators.ordered import latest_per_key
 from monthwise.operators.tables import union_all
 from monthwise.schemas import EXTRACT_LAYOUTS
 from monthwise.session import concurrently
-from monthwise.sources.scratch import materialize
+from monthwise.sources.scratch import materialize, scratch_table
 from monthwise.sources.warehouse import Draft, Release, Warehouse
 
 LEDGER = "file_ledger"
@@ -60,22 +60,22 @@ def load_files(landing: LandingFolder, warehouse: Warehouse, deliveries: DataFra
     pending = (landing.manifest() if deliveries is None else deliveries).transform(_first_deliveries)
     if LEDGER in draft:
         pending = pending.join(draft.read(LEDGER), "file_name", "left_anti")
-        if pending.isEmpty():
-            return RawLayer(warehouse.current())
-
-    chunks = materialize(inspect_chunks(landing.read(landing.plan_chunks(pending))), "chunks")
-    entries = draft.append(LEDGER, _ledger_entries(judge_files(chunks), draft))
-    accepted = entries.where(F.col("outcome") == LOADED).select("file_name", "checksum", "loaded_at")
-
-    def append_rows(table: str) -> None:
-        records = read_records(landing, chunks.join(accepted, "file_name"), table)
-        draft.append(raw_table(table), records.selectExpr(*EXTRACT_LAYOUTS[table], *_PROVENANCE))
-
-    concurrently(warehouse.spark, [partial(append_rows, table) for table in EXTRACT_LAYOUTS])
+    files = landing.open(pending)
+    if LEDGER in draft and not files.count:
+        return RawLayer(warehouse.current())
+
+    def append_rows(table: str, chunks: DataFrame) -> None:
+        draft.append(raw_table(table), read_records(files, chunks, table).selectExpr(*EXTRACT_LAYOUTS[table], *_PROVENANCE))
+
+    with scratch_table(draft.spark, inspect_chunks(files.read(files.chunks())), "chunks") as inspected:
+        entries = draft.append(LEDGER, _ledger_entries(judge_files(inspected), draft))
+        loading = entries.where(F.col("outcome") == LOADED).select("file_name", "checksum", "loaded_at")
+        accepted = inspected.join(loading, "file_name")
+        concurrently(draft.spark, [partial(append_rows, table, accepted) for table in EXTRACT_LAYOUTS])
     return RawLayer(draft.commit())
 
 
-def read_records(landing: LandingFolder, chunks: DataFrame, table: str) -> DataFrame:
+def read_records(files: OpenFiles, chunks: DataFrame, table: str) -> DataFrame:
     """Each data record of one table's sound files: its cells as text, its `row_number` and its chunk's columns.
 
     `chunks` come from `inspect_chunks`, whose record counts let every task number its own rows.
@@ -84,7 +84,7 @@ def read_records(landing: LandingFolder, chunks: DataFrame, table: str) -> DataF
     own = chunks.where(F.col("table_name") == table).drop("first_record")
     counted = own.withColumn("records_before", F.sum("record_count").over(so_far) - F.col("record_count"))
     return (
-        landing.read(counted)
+        files.read(counted)
         .select(*counted.columns, F.posexplode(split_records(chunk_text())).alias("position", "record"))
         .withColumn("row_number", F.col("records_before") + F.col("position"))
         # The header is number 0.

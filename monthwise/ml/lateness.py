@@ -39,7 +39,7 @@ def lateness_examples(arrived: DataFrame, config: ReportingConfig, test_from: da
         "late_share_recently": F.avg(late).over(history.rowsBetween(last_decided - _RECENT_MONTHS + 1, last_decided)),
         "was_late_last": F.lag(late, -last_decided).over(history),
         "owes_last_month": F.lag((~is_in_by_next_month_end).cast("double")).over(history),
-        "is_in_already": (F.col("first_received") <= F.col("period_end_date")).cast("double"),
+        "is_in_already": is_true(F.col("first_received") <= F.col("period_end_date")).cast("double"),
         "is_newcomer": (late_months + punctual_months == 0).cast("double"),
     }
     split = F.when(F.col("period_month") < test_from, TRAIN).otherwise(TEST)

@@ -42,10 +42,11 @@ def holding_period(config: ReportingConfig) -> tuple[Column, Column]:
 def expected_months(companies: DataFrame, config: ReportingConfig) -> DataFrame:
     """Each staged company once per month of its holding period, with `SPINE_COLUMNS` beside its own.
 
-    Every company generates its own months, so no range join against a calendar is needed.
+    Every company generates its own months, so no range join against a calendar is needed. The companies are
+    shuffled before they multiply, which is cheap and leaves the months partitioned for joins and windows by company.
     """
-    last_day = F.last_day("period_month")
-    return companies.withColumn("period_month", F.explode(month_range(*holding_period(config)))).withColumns(
+    months, last_day = F.explode(month_range(*holding_period(config))), F.last_day("period_month")
+    return companies.repartition("company_id").withColumn("period_month", months).withColumns(
         {
             "period_end_date": last_day,
             "submission_due_date": F.date_add(last_day, config.submission_due_days),
@@ -57,10 +58,8 @@ def expected_months(companies: DataFrame, config: ReportingConfig) -> DataFrame:
 
 def densify(companies: DataFrame, submitted: DataFrame, config: ReportingConfig) -> DataFrame:
     """`expected_months` with the columns of `submitted`, which has one row per company-month, or else nulls."""
-    # Shuffling companies before they multiply into months moves one row per company, and leaves the result
-    # partitioned and sorted as the windows on either side of this join need it.
-    spine = expected_months(companies.repartition("company_id"), config)
-    return spine.join(submitted.hint("merge"), COMPANY_MONTH, "left")
+    # The sides are about equally large, and the windows before and after this join need its sort order anyway.
+    return expected_months(companies, config).join(submitted.hint("merge"), COMPANY_MONTH, "left")
 
 
 def status_panel(companies: DataFrame, latest: DataFrame, config: ReportingConfig) -> DataFrame:

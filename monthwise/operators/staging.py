@@ -10,12 +10,13 @@ small and otherwise splits the partitions of a dominant code (see `session.PLAN_
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import is_valid_in, month_end, month_start
+from monthwise.functions.dates import is_valid_in, month_start
 from monthwise.functions.flags import labels
 from monthwise.functions.text import clean_code
 from monthwise.schemas import COMPANY_MONTH, METRIC_TYPES, METRICS, SUBMISSION_COLUMNS
@@ -36,6 +37,8 @@ STAGING_FLAGS = [
     "is_period_under_query",
 ]
 RAW_METRICS = [f"raw_{metric}" for metric in METRICS]
+SUPPLIED_COLUMNS = ["raw_company_code", "raw_period_end_date", "raw_currency", *RAW_METRICS]
+LOOKUP_COLUMNS = ["currency", "is_code_aliased", "is_currency_mapped"]
 STAGED_COLUMNS = [
     "company_id",
     "company_code",
@@ -91,28 +94,34 @@ def stage_submissions(
         submissions.transform(normalise_codes)
         .transform(resolve_companies, companies, code_aliases)
         .transform(map_currencies, currency_aliases)
-        .transform(apply_metric_overrides, overrides)
-        .transform(derive_period)
-        .withColumn("is_code_normalised", _is_code_normalised())
-        .withColumn("dq_flags", flag_labels(*STAGING_FLAGS))
+        .withColumn("period_month", month_start("period_month"))
+        .transform(complete_staging, overrides)
         .selectExpr(*STAGED_COLUMNS)
     )
 
 
+def complete_staging(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Derive the rest of a staged row from its key, its `SUPPLIED_COLUMNS` and its `LOOKUP_COLUMNS`.
+
+    Steps that shuffle or store many versions carry only those columns, and complete just the rows they keep.
+    """
+    code = clean_code("raw_company_code")
+    found_in_master = F.isnotnull("company_id") & ~F.col("is_code_aliased")
+    codes = {"company_code": code, "is_code_normalised": found_in_master & (code != F.col("raw_company_code"))}
+    completed = apply_metric_overrides(rows, overrides).withColumns({**codes, **period_columns()})
+    return completed.withColumn("dq_flags", flag_labels(*STAGING_FLAGS))
+
+
 def drop_exact_repeats(submissions: DataFrame) -> DataFrame:
     """One copy of each submission. Rows are compared as supplied, so `kor` and `KOR` both stay."""
     return submissions.select(*SUBMISSION_COLUMNS).distinct()
 
 
 def normalise_codes(submissions: DataFrame) -> DataFrame:
-    """Copy the supplied values to `raw_` columns, then clean the code and the currency. Blank currency is null."""
-    supplied = ["company_code", "period_end_date", "currency", *METRICS]
-    return submissions.withColumns(
-        {
-            **{f"raw_{name}": F.col(name) for name in supplied},
-            "company_code": clean_code("company_code"),
-            "currency": F.nullif(clean_code("currency"), F.lit("")),
-        }
+    """Keep the supplied values as `raw_` columns, and add the clean code and currency. Blank currency is null."""
+    supplied = submissions.withColumnsRenamed({name.removeprefix("raw_"): name for name in SUPPLIED_COLUMNS})
+    return supplied.withColumns(
+        {"company_code": clean_code("raw_company_code"), "currency": F.nullif(clean_code("raw_currency"), F.lit(""))}
     )
 
 
@@ -158,35 +167,33 @@ def map_currencies(rows: DataFrame, currency_aliases: DataFrame) -> DataFrame:
 
 def pivot_overrides(overrides: DataFrame) -> DataFrame:
     """One row per corrected company-month: struct `correction` holds each metric's greatest value, typed."""
-    correction = F.struct(*map(_greatest_correction, METRICS))
-    return overrides.groupBy(*COMPANY_MONTH).agg(correction.alias("correction"))
+    months = overrides.groupBy("company_id", month_start("period_month").alias("period_month"))
+    return months.agg(F.struct(*map(_greatest_correction, METRICS)).alias("correction"))
 
 
 def apply_metric_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Put reviewed figures in place of the submitted ones, in every version of the month, and flag them."""
+    """Add each metric: its reviewed value, flagged, or else its raw one. A correction holds for every version."""
     changes = {}
     for metric, flag in CORRECTION_FLAGS.items():
-        changes[metric] = F.coalesce(f"correction.{metric}", metric)
+        changes[metric] = F.coalesce(f"correction.{metric}", f"raw_{metric}")
         changes[flag] = F.isnotnull(f"correction.{metric}")
     return rows.join(pivot_overrides(overrides), COMPANY_MONTH, "left").withColumns(changes).drop("correction")
 
 
-def derive_period(rows: DataFrame) -> DataFrame:
-    """Turn the month key into the month's first and last day, and judge the supplied end date.
+@cache
+def period_columns() -> Mapping[str, Column]:
+    """The month's last day, and two verdicts on the supplied end date.
 
     An end date one day late is a harmless slip. Any other mismatch, or a month that had not ended when the row
     arrived, puts the period under query. A null end date leaves the flags null where it leaves them undecided.
     """
-    last_day = month_end("period_month")
+    last_day = F.last_day("period_month")
     days_off = F.datediff("raw_period_end_date", last_day)
-    return rows.withColumns(
-        {
-            "period_month": month_start("period_month"),
-            "period_end_date": last_day,
-            "is_period_end_derived": days_off == 1,
-            "is_period_under_query": ~days_off.between(0, 1) | (F.col("source_extract_date") < last_day),
-        }
-    )
+    return {
+        "period_end_date": last_day,
+        "is_period_end_derived": days_off == 1,
+        "is_period_under_query": ~days_off.between(0, 1) | (F.col("source_extract_date") < last_day),
+    }
 
 
 def apply_period_overrides(staged: DataFrame, period_overrides: DataFrame) -> DataFrame:
@@ -223,9 +230,3 @@ def _greatest_correction(metric: str) -> Column:
     """Aggregate: a metric's greatest corrected value. Whole-number metrics round halves to even."""
     value, kind = F.max(F.when(F.col("metric") == metric, F.col("corrected_value"))), METRIC_TYPES[metric]
     return (value if kind == "double" else F.rint(value).cast(kind)).alias(metric)
-
-
-@cache
-def _is_code_normalised() -> Column:
-    found_in_master = F.col("company_id").isNotNull() & ~F.col("is_code_aliased")
-    return found_in_master & (F.col("company_code") != F.col("raw_company_code"))

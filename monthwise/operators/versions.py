@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from monthwise.functions.flags import any_of, differs, is_true, named
 from monthwise.functions.numbers import difference, ratio
 from monthwise.operators.ordered import latest_per_key, sequence_rows
-from monthwise.operators.staging import RAW_METRICS, STAGED_COLUMNS, STAGING_FLAGS, flag_labels
+from monthwise.operators.staging import (
+    CORRECTION_FLAGS,
+    LOOKUP_COLUMNS,
+    RAW_METRICS,
+    STAGED_COLUMNS,
+    STAGING_FLAGS,
+    SUPPLIED_COLUMNS,
+    complete_staging,
+    flag_labels,
+)
 from monthwise.schemas import COMPANY_MONTH, METRICS, RESTATEMENT_LAYOUT
 
 # Greater is newer. Only the first column has business meaning: the others settle same-day conflicts, which the
@@ -25,6 +34,9 @@ VERSION_ORDER = [
     "currency",
 ]
 
+# What is kept of the first version. These columns lead the order, so their least values are that version's.
+_FIRST_VERSION = ["source_extract_date", *RAW_METRICS]
+
 # For each metric, the columns that report its restatement: the flag, the first value and the change.
 RESTATEMENT_COLUMNS = {
     "revenue": ("is_revenue_restated", "original_revenue_local", "revenue_restatement_delta_local"),
@@ -39,15 +51,15 @@ LOG_NAMES = {"revenue": "revenue", "arr": "arr", "gross_churn_pct": "churn", "he
 
 def rank_versions(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """Every resolved submission with its rank (1 is the newest), the number of versions and the first figures."""
-    sequenced = _newest_first(staged, [*METRICS, "source_extract_date"])
-    return infer_currency(sequenced, companies).selectExpr(*_version_columns("position", "group_size", "final"))
+    names = {"position": "version_number", "group_size": "version_count", "final": "first_version"}
+    return _as_versions(_newest_first(staged, _FIRST_VERSION).withColumnsRenamed(names), companies)
 
 
 def summarise_versions(staged: DataFrame) -> DataFrame:
-    """One row per company-month: its newest staged row, `version_count`, and struct `first_version`."""
-    singles = _resolved(staged).drop("dq_flags")
+    """One narrow row per company-month: the essentials of its newest version, `version_count`, `first_version`."""
+    essentials = _resolved(staged).selectExpr(*COMPANY_MONTH, "source_extract_date", *SUPPLIED_COLUMNS, *LOOKUP_COLUMNS)
     return merge_summaries(
-        singles.withColumns({"version_count": F.lit(1), "first_version": F.struct(*VERSION_ORDER, *METRICS)})
+        essentials.withColumns({"version_count": F.lit(1), "first_version": F.struct(*_FIRST_VERSION)})
     )
 
 
@@ -62,9 +74,10 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(summaries: DataFrame, companies: DataFrame) -> DataFrame:
+def latest_versions(summaries: DataFrame, companies: DataFrame, overrides: DataFrame) -> DataFrame:
     """The rows of `rank_versions` that are the latest, obtained from summaries without ranking the others."""
-    return infer_currency(summaries, companies).selectExpr(*_version_columns("1L", "version_count", "first_version"))
+    completed = complete_staging(summaries, overrides)
+    return _as_versions(completed.withColumn("version_number", F.lit(1).cast("bigint")), companies)
 
 
 def infer_currency(rows: DataFrame, companies: DataFrame) -> DataFrame:
@@ -122,13 +135,19 @@ def _newest_first(staged: DataFrame, carry: list[str]) -> DataFrame:
     return sequence_rows(_resolved(staged), COMPANY_MONTH, order, carry)
 
 
-def _version_columns(number: str, count: str, first_version: str) -> list[str]:
-    return [
+def _as_versions(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Staged rows that have a `version_number`, `version_count` and `first_version`, as versioned submissions."""
+    # A correction holds for every version, so where there is one it is the first version's figure too.
+    originals = [
+        f"if({flag}, {metric}, first_version.raw_{metric}) AS original_{metric}"
+        for metric, flag in CORRECTION_FLAGS.items()
+    ]
+    return infer_currency(rows, companies).selectExpr(
         *STAGED_COLUMNS,
         "is_currency_inferred",
-        f"{number} AS version_number",
-        f"{number} = 1 AS is_latest",
-        f"{count} AS version_count",
-        *(f"{first_version}.{metric} AS original_{metric}" for metric in METRICS),
-        f"{first_version}.source_extract_date AS original_extract_date",
-    ]
+        "version_number",
+        "version_number = 1 AS is_latest",
+        "version_count",
+        *originals,
+        "first_version.source_extract_date AS original_extract_date",
+    )

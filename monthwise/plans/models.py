@@ -55,6 +55,10 @@ class Models:
             tables.kpi_overrides,
         )
 
+    def latest_of(self, summaries: DataFrame) -> DataFrame:
+        """The latest versions that some version summaries stand for, under this run's master and corrections."""
+        return versions.latest_versions(summaries, self.staged_companies, self.inputs.kpi_overrides)
+
     def view(self, name: str) -> DataFrame:
         """Expose a model to Spark SQL under its name, and return it."""
         model = getattr(self, name)
@@ -90,7 +94,7 @@ class Models:
     @cached_property
     def latest_versions(self) -> DataFrame:
         """The latest rows of `versioned_submissions`, found by aggregation instead of ranking."""
-        return versions.latest_versions(versions.summarise_versions(self.staged_submissions), self.staged_companies)
+        return self.latest_of(versions.summarise_versions(self.staged_submissions))
 
     @cached_property
     def company_months(self) -> DataFrame:

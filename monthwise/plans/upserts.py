@@ -48,7 +48,7 @@ def upsert_summaries(draft: Draft, table: str, buckets: Sequence[int], arrivals:
     keys = arrivals.select(*COMPANY_MONTH)
     if table in draft:
         earlier = draft.read(table, buckets).join(keys, COMPANY_MONTH, "left_semi")
-        arrivals = merge_summaries(arrivals.unionByName(earlier))
+        arrivals = merge_summaries(arrivals.unionByName(earlier)).selectExpr(*arrivals.columns)
     upsert(draft, table, buckets, keys, arrivals)
 
 

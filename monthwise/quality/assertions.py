@@ -12,11 +12,10 @@ from monthwise.functions.dates import month_end
 from monthwise.functions.flags import labels
 from monthwise.functions.text import is_capitals
 from monthwise.operators.spine import REPORTED, has_status
-from monthwise.operators.staging import RAW_METRICS
+from monthwise.operators.staging import SUPPLIED_COLUMNS
 from monthwise.schemas import COMPANY_MONTH
 
 SUBMISSION_KEY = [*COMPANY_MONTH, "source_extract_date"]
-SUPPLIED_COLUMNS = ["raw_company_code", "raw_period_end_date", "raw_currency", *RAW_METRICS]
 
 
 def repeated_keys(df: DataFrame, *keys: str) -> DataFrame:

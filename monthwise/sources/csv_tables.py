@@ -6,6 +6,7 @@ too large for one task, go through `monthwise.ingest`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.numbers import or_zero
 from monthwise.operators.tables import union_all
-from monthwise.schemas import BUILD_INPUT_LAYOUTS, Layout, ddl
+from monthwise.schemas import BUILD_INPUT_LAYOUTS, INPUT_LAYOUTS, Layout, ddl
 from monthwise.session import concurrently, setting
 from monthwise.sources.inputs import Inputs, literal_table
 from monthwise.sources.warehouse import Warehouse
@@ -38,15 +39,20 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, line_breaks_in_cell
     return reader.csv(path, multiLine=line_breaks_in_cells, enforceSchema=False, mode="FAILFAST")
 
 
-def load_csv_tables(folder: str, warehouse: Warehouse, line_breaks_in_cells: bool = True) -> Inputs:
-    """Load `<folder>/<table>.csv` for the seven inputs, in place of an earlier load, and return the stored tables.
+def load_csv_tables(
+    folder: str,
+    warehouse: Warehouse,
+    tables: Iterable[str] = BUILD_INPUT_LAYOUTS,
+    line_breaks_in_cells: bool = True,
+) -> Inputs:
+    """Load `<folder>/<table>.csv`, by default for the seven inputs of a build, in place of an earlier load.
 
     A wrong header or a malformed record in any file fails the load and leaves the earlier one standing.
     """
     spark, draft = warehouse.spark, warehouse.draft()
     loads = [
-        partial(draft.replace, table, read_csv(spark, f"{folder}/{table}.csv", layout, line_breaks_in_cells))
-        for table, layout in BUILD_INPUT_LAYOUTS.items()
+        partial(draft.replace, name, read_csv(spark, f"{folder}/{name}.csv", INPUT_LAYOUTS[name], line_breaks_in_cells))
+        for name in tables
     ]
     # The reader compares headers exactly only in a case-sensitive session.
     with setting(spark, "spark.sql.caseSensitive", "true"):
