@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_range
 from monthwise.functions.flags import first_label
 from monthwise.functions.numbers import or_zero
+from monthwise.functions.text import parse_literal
 from monthwise.ingest.landing import LandingFolder
 from monthwise.ingest.raw_layer import LOADED, RawLayer, read_records
 from monthwise.ingest.validation import inspect_chunks
@@ -58,6 +59,21 @@ def _measure(rows: DataFrame, columns: list[str], side: str) -> DataFrame:
     return rows.groupBy("file_name").agg(F.count("*").alias(f"{side}_rows"), F.array(*map(digest, columns)).alias(side))
 
 
+def cells_lost_in_typing(raw: RawLayer) -> DataFrame:
+    """The filled cells of the current files that a build reads as null, each with the place to mend it."""
+    files, found = raw.current_files(), []
+    for table, layout in EXTRACT_LAYOUTS.items():
+        unreadable = {
+            name: F.when(parse_literal(F.col(name), kind).isNull(), F.col(name))
+            for name, kind in layout.items()
+            if kind != "string"
+        }
+        rows = raw.rows_of(table, files).withColumns(unreadable)
+        cells = rows.unpivot(["_file_name", "_row_number"], list(unreadable), "column_name", "cell")
+        found.append(cells.where(F.isnotnull("cell")).select(F.lit(table).alias("table_name"), "*"))
+    return union_all(found).withColumnsRenamed({"_file_name": "file_name", "_row_number": "row_number"})
+
+
 def load_summary(raw: RawLayer) -> DataFrame:
     """Per table and extract date: the files and rows stored, and how many rows repeat a position in their file."""
     extract = ["table_name", F.col("_extract_date").alias("extract_date")]

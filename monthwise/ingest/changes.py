@@ -11,6 +11,7 @@ from monthwise.functions.dates import month_start
 from monthwise.functions.flags import any_of, differs, is_true
 from monthwise.functions.text import parse_literal
 from monthwise.ingest.raw_layer import FILE_ORDER, RawLayer
+from monthwise.operators.lookups import look_up, salted
 from monthwise.operators.ordered import latest_per_key
 from monthwise.operators.tables import change_label
 from monthwise.operators.versions import LOG_NAMES
@@ -43,8 +44,7 @@ def submission_changes(raw: RawLayer) -> DataFrame:
     )
     pair, is_new = ["feed_id", "file_name", "previous_file_name"], F.col("_file_name") == name
     records = (
-        raw.rows("kpi_monthly")
-        .join(comparisons, "_file_name")
+        look_up(salted(raw.rows("kpi_monthly")), comparisons, ["_file_name"], "inner")
         .groupBy(*pair, *SUBMISSION_COLUMNS)
         .agg(F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows"))
     )
@@ -67,14 +67,16 @@ def restatements_by_load(log: DataFrame, raw: RawLayer, previous_load: date) ->
         "period_month": month_start("period_month"),
         "restated_at": parse_literal(F.col("source_extract_date"), "date"),
     }
+    is_change = any_of(differs(f"old_{name}", f"new_{name}") for name in LOG_NAMES.values())
+    changed = materialize(log.where(is_change), "restatements")
     first_seen = (
         raw.rows("kpi_monthly")
         .withColumns(version)
         .groupBy(*version)
         .agg(F.min("_extract_date").alias("detected_in_load"))
+        .join(changed.select(*version).distinct(), list(version))
     )
-    changed = log.where(any_of(differs(f"old_{name}", f"new_{name}") for name in LOG_NAMES.values()))
-    return changed.join(first_seen, list(version), "left").select(
+    return look_up(salted(changed), first_seen, list(version)).select(
         *COMPANY_MONTH,
         "version_number",
         "restated_at",
@@ -97,11 +99,9 @@ def merge_company_history(raw: RawLayer, warehouse: Warehouse) -> DataFrame:
         return draft.read(COMPANY_HISTORY)
 
     files = materialize(_files_to_merge(raw, merged_through), "company-files")
-    spans = (
-        raw.rows_of("companies", files)
-        .join(files, F.col("_file_name") == F.col("file_name"))
-        .select("feed_id", *_COMPANY_CELLS, F.col("extract_date").alias("valid_from"), "valid_to")
-    )
+    validity = files.selectExpr("file_name AS _file_name", "feed_id", "extract_date AS valid_from", "valid_to")
+    listed = look_up(salted(raw.rows_of("companies", files)), validity, ["_file_name"])
+    spans = listed.select("feed_id", *_COMPANY_CELLS, "valid_from", "valid_to")
     if COMPANY_HISTORY in draft:
         stored = draft.read(COMPANY_HISTORY).join(files.select("feed_id", "reopened").distinct(), "feed_id", "left")
         settled = stored.where(~is_true(F.col("valid_from") >= F.col("reopened")))

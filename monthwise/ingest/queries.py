@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.config import DEFAULT_CONFIG, ReportingConfig
-from monthwise.ingest.assurance import freshness, reconcile
+from monthwise.ingest.assurance import cells_lost_in_typing, freshness, reconcile
 from monthwise.ingest.changes import merge_company_history, restatements_by_load, submission_changes
 from monthwise.ingest.landing import LandingFolder
 from monthwise.ingest.raw_layer import RawLayer, load_files
@@ -56,6 +56,11 @@ def stage_from_raw(spark: SparkSession, data_dir: str, config: ReportingConfig =
     return models.view("staged_submissions")
 
 
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and date cells of the newest extracts, such as `n/a` or `1,204`, that staging turns into null."""
+    return cells_lost_in_typing(_loaded(spark, data_dir))
+
+
 def diff_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions added, deleted or edited in place between each feed's consecutive extracts."""
     return submission_changes(_loaded(spark, data_dir))

@@ -19,6 +19,7 @@ from monthwise.functions.text import parse_literal
 from monthwise.ingest.landing import LandingFolder, OpenFiles, chunk_text
 from monthwise.ingest.records import split_cells, split_records, unquote
 from monthwise.ingest.validation import OK, inspect_chunks, judge_files, rejection_reason
+from monthwise.operators.lookups import matching
 from monthwise.operators.ordered import latest_per_key
 from monthwise.operators.tables import union_all
 from monthwise.schemas import EXTRACT_LAYOUTS
@@ -149,7 +150,7 @@ class RawLayer:
         own = files.where(F.col("table_name") == table)
         loads, days = own.agg(F.collect_set("load_number"), F.collect_set("extract_date")).first()
         candidates = self.rows(table, loads).where(F.col("_extract_date").isin(days))
-        return candidates.join(own, F.col("_file_name") == F.col("file_name"), "left_semi")
+        return matching(candidates, own.withColumnRenamed("file_name", "_file_name"), ["_file_name"])
 
     def positions(self) -> DataFrame:
         """The `table_name` and the metadata columns of every raw row."""
@@ -167,15 +168,19 @@ class RawLayer:
         """The days for which a file has been loaded, oldest first."""
         return sorted(self.loaded_files().agg(F.collect_set("extract_date")).first()[0])
 
+    def current_files(self, through: date = date.max) -> DataFrame:
+        """Each feed's newest loaded file of each table, among those dated on or before `through`."""
+        keys = ["feed_id", "table_name"]
+        dated = self.loaded_files().where(F.col("extract_date") <= through).select(*keys, *FILE_ORDER, "load_number")
+        return materialize(latest_per_key(dated, keys, FILE_ORDER), "current-files")
+
     def current_tables(self, through: date = date.max) -> dict[str, DataFrame]:
-        """The three extract tables, typed, from each feed's newest file dated on or before `through`.
+        """The three extract tables, typed, from the `current_files`.
 
         Every extract repeats all history, so older files are ignored: deleted rows stay deleted, and an edit is
         no conflict. A cell that is not a plain literal of its type, such as `n/a` or `1,204`, is null.
         """
-        dated = self.loaded_files().where(F.col("extract_date") <= through)
-        keys = ["feed_id", "table_name"]
-        files = materialize(latest_per_key(dated.select(*keys, *FILE_ORDER, "load_number"), keys, FILE_ORDER), "current")
+        files = self.current_files(through)
 
         def typed(table: str) -> DataFrame:
             return self.rows_of(table, files).select(*_typed_columns(table))

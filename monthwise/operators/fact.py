@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.config import ReportingConfig
@@ -39,45 +42,55 @@ def company_fact(companies: DataFrame, assessed: DataFrame, config: ReportingCon
         status_panel(companies, assessed, config)
         # Restatements come first: they compare churn even where the status then hides it.
         .withColumns(restatement_columns())
-        .transform(convert_to_base)
-        .transform(add_trends)
+        .withColumns(shown_figures())
+        .withColumns(look_backs())
+        .withColumns(ratios())
         .withColumnsRenamed({"status": "company_status", "revenue": "revenue_local", "arr": "arr_local"})
         .selectExpr(*FACT_LAYOUT)
     )
     return require_layout(fact, FACT_LAYOUT)
 
 
-def convert_to_base(panel: DataFrame) -> DataFrame:
-    """Show each figure only where the status vouches for it: no number is guessed."""
+@cache
+def shown_figures() -> Mapping[str, Column]:
+    """The GBP amounts and the other figures, each only where the status vouches for it: no number is guessed."""
     is_reported = has_status(REPORTED)
-    return panel.withColumns(
-        {
-            **{f"{amount}_gbp": F.when(is_reported, F.col(amount) * F.col("fx_rate")) for amount in AMOUNTS},
-            "gross_churn_pct": F.when(has_status(REPORTED, NOT_CONVERTIBLE), F.col("gross_churn_pct")),
-            "is_headcount_included": is_reported,
-            **{watched.flag: is_true(watched.flag) for watched in WATCHED},
-            "dq_flags": F.coalesce("dq_flags", F.array()),
-        }
-    )
+    return {
+        **{f"{amount}_gbp": F.when(is_reported, F.col(amount) * F.col("fx_rate")) for amount in AMOUNTS},
+        "gross_churn_pct": F.when(has_status(REPORTED, NOT_CONVERTIBLE), F.col("gross_churn_pct")),
+        "is_headcount_included": is_reported,
+        **{watched.flag: is_true(watched.flag) for watched in WATCHED},
+        "dq_flags": F.coalesce("dq_flags", F.array()),
+    }
 
 
-def add_trends(panel: DataFrame) -> DataFrame:
-    """Add earlier values, growth, last-twelve-months revenue and revenue per head.
+@cache
+def look_backs() -> Mapping[str, Column]:
+    """Earlier GBP amounts, and last-twelve-months revenue, which needs all twelve months.
 
-    The panel has no gaps, so n rows back is n months back. A twelve-month sum needs all twelve months.
+    The panel has no gaps, so n rows back is n months back.
     """
     history = company_history()
     last_year = history.rowsBetween(1 - LTM_MONTHS, 0)
-    looked_back = {
-        "revenue_ltm_months_available": F.count("revenue_gbp").over(last_year),
-        "revenue_ltm_gbp": F.sum("revenue_gbp").over(last_year),
+    available = F.count("revenue_gbp").over(last_year)
+    earlier = {
+        f"{amount}_gbp_{suffix}": F.lag(f"{amount}_gbp", months).over(history)
+        for amount in AMOUNTS
+        for _, suffix, months in HORIZONS
     }
-    derived = {
-        "revenue_ltm_gbp": F.when(F.col("revenue_ltm_months_available") == LTM_MONTHS, F.col("revenue_ltm_gbp")),
-        "revenue_per_head_gbp": ratio("revenue_gbp", "headcount"),
+    return {
+        **earlier,
+        "revenue_ltm_months_available": available,
+        "revenue_ltm_gbp": F.when(available == LTM_MONTHS, F.sum("revenue_gbp").over(last_year)),
+    }
+
+
+@cache
+def ratios() -> Mapping[str, Column]:
+    """Growth over each horizon, and revenue per head."""
+    growths = {
+        f"{amount}_growth_{horizon}_pct": growth(f"{amount}_gbp", f"{amount}_gbp_{suffix}")
+        for amount in AMOUNTS
+        for horizon, suffix, _ in HORIZONS
     }
-    for amount in AMOUNTS:
-        for horizon, suffix, months in HORIZONS:
-            looked_back[f"{amount}_gbp_{suffix}"] = F.lag(f"{amount}_gbp", months).over(history)
-            derived[f"{amount}_growth_{horizon}_pct"] = growth(f"{amount}_gbp", f"{amount}_gbp_{suffix}")
-    return panel.withColumns(looked_back).withColumns(derived)
+    return {**growths, "revenue_per_head_gbp": ratio("revenue_gbp", "headcount")}

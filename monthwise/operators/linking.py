@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.operators.lookups import look_up, salted
 from monthwise.sources.scratch import materialize
 
 
@@ -51,8 +52,8 @@ def connected_groups(memberships: DataFrame, member: str, key: str) -> DataFrame
     number of links never grows.
     """
     # Each link points from a `high` to a `low` member. A shared key is a star around its least member.
-    hubs = memberships.groupBy(key).agg(F.min(member).alias("low"))
-    spokes = memberships.join(hubs, key).select(F.col(member).alias("high"), "low")
+    hubs = memberships.groupBy(key).agg(F.min(member).alias("low"), F.max(member).alias("top")).where("low < top")
+    spokes = look_up(salted(memberships), hubs, [key], "inner").select(F.col(member).alias("high"), "low")
     links = materialize(spokes.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
@@ -61,7 +62,7 @@ def connected_groups(memberships: DataFrame, member: str, key: str) -> DataFrame
 
 def _with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
     least = links.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("least"))
-    return links.join(least, of, "left")
+    return look_up(salted(links), least, [of])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.flags import named
+from monthwise.operators.lookups import matching, not_matching
 from monthwise.sources.scratch import materialize
 
 # Groups with more rows than this setting are cut into slices that different tasks sort.
@@ -46,15 +47,15 @@ def sequence_rows(
     """
     weight = F.lit(1) if weight is None else weight
     limit = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    group = F.struct(*keys)
+    group = F.struct(*keys).alias("_group")
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > limit).select(group.alias("_hot")), "hot-groups")
+    hot = materialize(sizes.where(F.col("_rows") > limit).select(group), "hot-groups")
     if hot.isEmpty():
         return _sequence_in_window(df, keys, order, carry, weight)
 
-    is_hot = group == F.col("_hot")
-    ordinary = _sequence_in_window(df.join(hot, is_hot, "left_anti"), keys, order, carry, weight)
-    return ordinary.unionByName(_sequence_in_slices(df.join(hot, is_hot, "left_semi"), keys, order, carry, weight))
+    grouped = df.select("*", group)
+    ordinary = _sequence_in_window(not_matching(grouped, hot, ["_group"]).drop("_group"), keys, order, carry, weight)
+    return ordinary.unionByName(_sequence_in_slices(matching(grouped, hot, ["_group"]), order, carry, weight))
 
 
 def _sequence_in_window(
@@ -74,14 +75,12 @@ def _sequence_in_window(
     )
 
 
-def _sequence_in_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], carry: Sequence[str], weight: Column
-) -> DataFrame:
-    """Cut the groups into consecutive ranges, sequence each range, then stitch the ranges together."""
+def _sequence_in_slices(df: DataFrame, order: Sequence[Column], carry: Sequence[str], weight: Column) -> DataFrame:
+    """Cut each `_group` into consecutive ranges, sequence each range, then stitch the ranges together."""
     slice_count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(slice_count, *keys, *order)
+    ranged = df.repartitionByRange(slice_count, "_group", *order)
     # Range bounds come from a sample, so they are fixed by storing the rows before two branches read them.
-    sliced = materialize(ranged.withColumns({"_group": F.struct(*keys), "_slice": F.spark_partition_id()}), "slices")
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     local = _sequence_in_window(sliced, ["_group", "_slice"], order, carry, weight)
 
     slices = Window.partitionBy("_group").orderBy("_slice")
@@ -95,7 +94,7 @@ def _sequence_in_slices(
         F.last("final").over(all_slices).alias("_final"),
     )
     return local.join(seams, ["_group", "_slice"]).select(
-        *df.columns,
+        *df.drop("_group").columns,
         (F.col("_offset") + F.col("position")).alias("position"),
         F.col("_size").alias("group_size"),
         F.coalesce("previous", "_before").alias("previous"),

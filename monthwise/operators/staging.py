@@ -3,9 +3,6 @@
 Every fix is mechanical or comes from a reviewed table, is flagged, and leaves the supplied value beside it.
 No row is dropped for being wrong, and lookups with several matches multiply the row: the checks then block the
 run, which is safer than picking a match silently.
-
-The lookups grow with the portfolio, so none carries a broadcast hint. Spark broadcasts those it measures as
-small and otherwise splits the partitions of a dominant code (see `session.PLAN_SETTINGS`).
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import is_valid_in, month_start
 from monthwise.functions.flags import labels
 from monthwise.functions.text import clean_code
+from monthwise.operators.lookups import look_up, salted
 from monthwise.schemas import COMPANY_MONTH, METRIC_TYPES, METRICS, SUBMISSION_COLUMNS
 
 # The flag that a reviewed correction of each metric raises.
@@ -79,34 +77,29 @@ def lifecycle_months() -> dict[str, Column]:
     return {f"{event}_month": F.trunc(f"{event}_date", "month") for event in ("investment", "exit")}
 
 
-def stage_submissions(
-    submissions: DataFrame,
-    companies: DataFrame,
-    code_aliases: DataFrame,
-    currency_aliases: DataFrame,
-    overrides: DataFrame,
+def identify_submissions(
+    submissions: DataFrame, companies: DataFrame, code_aliases: DataFrame, currency_aliases: DataFrame
 ) -> DataFrame:
-    """Cleanse submissions row by row against the staged master and the reviewed tables.
+    """The first half of staging: find out which company, month and currency each submission is about.
 
     Exact repeats are the caller's to drop first, since a batch, a stream and a refresh each know them differently.
     """
     return (
-        submissions.transform(normalise_codes)
+        salted(submissions, SUBMISSION_COLUMNS)
+        .transform(normalise_codes)
         .transform(resolve_companies, companies, code_aliases)
         .transform(map_currencies, currency_aliases)
         .withColumn("period_month", month_start("period_month"))
-        .transform(complete_staging, overrides)
-        .selectExpr(*STAGED_COLUMNS)
     )
 
 
 def complete_staging(rows: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Derive the rest of a staged row from its key, its `SUPPLIED_COLUMNS` and its `LOOKUP_COLUMNS`.
+    """The second half of staging: derive all `STAGED_COLUMNS` from the key, `SUPPLIED_COLUMNS` and `LOOKUP_COLUMNS`.
 
     Steps that shuffle or store many versions carry only those columns, and complete just the rows they keep.
     """
     code = clean_code("raw_company_code")
-    found_in_master = F.isnotnull("company_id") & ~F.col("is_code_aliased")
+    found_in_master = F.expr("company_id IS NOT NULL AND NOT is_code_aliased")
     codes = {"company_code": code, "is_code_normalised": found_in_master & (code != F.col("raw_company_code"))}
     completed = apply_metric_overrides(rows, overrides).withColumns({**codes, **period_columns()})
     return completed.withColumn("dq_flags", flag_labels(*STAGING_FLAGS))
@@ -130,14 +123,11 @@ def resolve_companies(rows: DataFrame, companies: DataFrame, code_aliases: DataF
 
     An alias that is valid in the month beats the staged master. Rows that match neither keep a null id.
     """
-    aliases = code_aliases.select("raw_code", "valid_from", "valid_to", F.col("company_id").alias("_aliased_id"))
-    master = companies.select("company_code", F.col("company_id").alias("_master_id"))
-    resolved = {"company_id": F.coalesce("_aliased_id", "_master_id"), "is_code_aliased": F.isnotnull("_aliased_id")}
-    return (
-        rows.join(aliases, (F.col("company_code") == F.col("raw_code")) & is_valid_in("period_month"), "left")
-        .join(master, "company_code", "left")
-        .withColumns(resolved)
-        .selectExpr(*rows.columns, *resolved)
+    aliases = code_aliases.selectExpr("raw_code AS company_code", "valid_from", "valid_to", "company_id AS aliased_id")
+    master = companies.selectExpr("company_code", "company_id AS master_id")
+    aliased = look_up(rows, aliases, ["company_code"], where=is_valid_in("period_month"))
+    return look_up(aliased, master, ["company_code"]).selectExpr(
+        *rows.columns, "coalesce(aliased_id, master_id) AS company_id", "aliased_id IS NOT NULL AS is_code_aliased"
     )
 
 
@@ -160,9 +150,12 @@ def code_holders(companies: DataFrame, code_aliases: DataFrame) -> DataFrame:
 
 def map_currencies(rows: DataFrame, currency_aliases: DataFrame) -> DataFrame:
     """Replace symbols and nicknames such as `US$` by their ISO code, and add `is_currency_mapped`."""
-    aliases = currency_aliases.select(F.col("raw_currency").alias("currency"), F.col("currency").alias("_iso_code"))
-    mapped = {"currency": F.coalesce("_iso_code", "currency"), "is_currency_mapped": F.col("_iso_code").isNotNull()}
-    return rows.join(aliases, "currency", "left").withColumns(mapped).drop("_iso_code")
+    aliases = currency_aliases.selectExpr("raw_currency AS currency", "currency AS iso_code")
+    return look_up(rows, aliases, ["currency"]).selectExpr(
+        "* EXCEPT (currency, iso_code)",
+        "coalesce(iso_code, currency) AS currency",
+        "iso_code IS NOT NULL AS is_currency_mapped",
+    )
 
 
 def pivot_overrides(overrides: DataFrame) -> DataFrame:
@@ -173,11 +166,9 @@ def pivot_overrides(overrides: DataFrame) -> DataFrame:
 
 def apply_metric_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """Add each metric: its reviewed value, flagged, or else its raw one. A correction holds for every version."""
-    changes = {}
-    for metric, flag in CORRECTION_FLAGS.items():
-        changes[metric] = F.coalesce(f"correction.{metric}", f"raw_{metric}")
-        changes[flag] = F.isnotnull(f"correction.{metric}")
-    return rows.join(pivot_overrides(overrides), COMPANY_MONTH, "left").withColumns(changes).drop("correction")
+    figures = (f"coalesce(correction.{metric}, raw_{metric}) AS {metric}" for metric in METRICS)
+    flags = (f"correction.{metric} IS NOT NULL AS {flag}" for metric, flag in CORRECTION_FLAGS.items())
+    return look_up(rows, pivot_overrides(overrides), COMPANY_MONTH).selectExpr("* EXCEPT (correction)", *figures, *flags)
 
 
 @cache
@@ -206,7 +197,7 @@ def apply_period_overrides(staged: DataFrame, period_overrides: DataFrame) -> Da
     ).agg(F.max(month_start("confirmed_month")).alias("_confirmed_month"))
     target = F.when(F.col("is_period_under_query"), F.col("_confirmed_month"))
     month = F.coalesce(target, "period_month")
-    moved = staged.join(answers, [*COMPANY_MONTH, "source_extract_date"], "left").withColumns(
+    moved = look_up(salted(staged), answers, [*COMPANY_MONTH, "source_extract_date"]).withColumns(
         {
             "submitted_month": F.col("period_month"),
             "period_month": month,

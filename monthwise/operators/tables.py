@@ -19,10 +19,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def sort_by(df: DataFrame, *leading: str) -> DataFrame:
     """Sort ascending with nulls last.
 
-    The other columns break ties. That fixes the order, and lets Spark spread a dominant key over many tasks.
+    The other columns break ties, which fixes the order. Last comes the row's partition, so that not even a flood
+    of identical rows has to go to one task.
     """
     others = [name for name in df.columns if name not in leading]
-    return df.orderBy(*map(F.asc_nulls_last, [*leading, *others]))
+    placed = df.withColumn("_origin", F.spark_partition_id())
+    return placed.orderBy(*map(F.asc_nulls_last, [*leading, *others, "_origin"])).drop("_origin")
 
 
 def change_label(in_old: Column, in_new: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.flags import any_of, differs, is_true, named
 from monthwise.functions.numbers import difference, ratio
+from monthwise.operators.lookups import look_up, salted
 from monthwise.operators.ordered import latest_per_key, sequence_rows
 from monthwise.operators.staging import (
     CORRECTION_FLAGS,
@@ -52,7 +53,7 @@ LOG_NAMES = {"revenue": "revenue", "arr": "arr", "gross_churn_pct": "churn", "he
 def rank_versions(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """Every resolved submission with its rank (1 is the newest), the number of versions and the first figures."""
     names = {"position": "version_number", "group_size": "version_count", "final": "first_version"}
-    return _as_versions(_newest_first(staged, _FIRST_VERSION).withColumnsRenamed(names), companies)
+    return _as_versions(salted(_newest_first(staged, _FIRST_VERSION)).withColumnsRenamed(names), companies)
 
 
 def summarise_versions(staged: DataFrame) -> DataFrame:
@@ -82,15 +83,12 @@ def latest_versions(summaries: DataFrame, companies: DataFrame, overrides: DataF
 
 def infer_currency(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Fill a blank currency from the staged master and flag it. A supplied currency is never overwritten."""
-    joined = rows.join(companies.select("company_id", "reporting_currency"), "company_id", "left")
-    filled = joined.withColumns(
-        {
-            "currency": F.coalesce("currency", "reporting_currency"),
-            "is_currency_inferred": F.isnull("currency") & F.isnotnull("reporting_currency"),
-        }
+    filled = look_up(rows, companies.select("company_id", "reporting_currency"), ["company_id"]).selectExpr(
+        "* EXCEPT (currency, reporting_currency)",
+        "coalesce(currency, reporting_currency) AS currency",
+        "currency IS NULL AND reporting_currency IS NOT NULL AS is_currency_inferred",
     )
-    flags = flag_labels(*STAGING_FLAGS, "is_currency_inferred")
-    return filled.withColumn("dq_flags", flags).drop("reporting_currency")
+    return filled.withColumn("dq_flags", flag_labels(*STAGING_FLAGS, "is_currency_inferred"))
 
 
 @cache

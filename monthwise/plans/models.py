@@ -46,14 +46,12 @@ class Models:
 
     def stage(self, submissions: DataFrame) -> DataFrame:
         """Cleanse some submissions, free of exact repeats, against this run's master and reviewed tables."""
-        tables = self.inputs
-        return staging.stage_submissions(
-            submissions,
-            self.staged_companies,
-            tables.company_code_aliases,
-            tables.currency_aliases,
-            tables.kpi_overrides,
-        )
+        completed = staging.complete_staging(self._identify(submissions), self.inputs.kpi_overrides)
+        return completed.selectExpr(*staging.STAGED_COLUMNS)
+
+    def summarise(self, submissions: DataFrame) -> DataFrame:
+        """The version summaries of some submissions that are free of exact repeats."""
+        return versions.summarise_versions(self._identify(submissions))
 
     def latest_of(self, summaries: DataFrame) -> DataFrame:
         """The latest versions that some version summaries stand for, under this run's master and corrections."""
@@ -94,7 +92,9 @@ class Models:
     @cached_property
     def latest_versions(self) -> DataFrame:
         """The latest rows of `versioned_submissions`, found by aggregation instead of ranking."""
-        return self.latest_of(versions.summarise_versions(self.staged_submissions))
+        if self._staged is not None:
+            return self.latest_of(versions.summarise_versions(self._staged))
+        return self.latest_of(self.summarise(staging.drop_exact_repeats(self.inputs.kpi_monthly)))
 
     @cached_property
     def company_months(self) -> DataFrame:
@@ -125,3 +125,7 @@ class Models:
     def portfolio_kpi_monthly(self) -> DataFrame:
         """The headline figures: one row per month for the portfolio and for each fund."""
         return rollup.portfolio_rollup(self.company_kpi_monthly)
+
+    def _identify(self, submissions: DataFrame) -> DataFrame:
+        aliases = self.inputs.company_code_aliases, self.inputs.currency_aliases
+        return staging.identify_submissions(submissions, self.staged_companies, *aliases)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.config import BASE_CURRENCY, ReportingConfig
 from monthwise.operators.fx import rate_moves
+from monthwise.operators.lookups import not_matching
 from monthwise.operators.tables import sort_by
 
 
@@ -28,5 +29,5 @@ def unconvertible(submissions: DataFrame, rates: DataFrame) -> DataFrame:
     """Submissions in a foreign or blank currency for which their month has no rate."""
     foreign = submissions.where(~F.col("currency").eqNullSafe(BASE_CURRENCY))
     quoted = rates.where(F.isnotnull("rate")).selectExpr("month AS period_month", "from_ccy AS currency")
-    stranded = foreign.join(quoted, quoted.columns, "left_anti").select("company_code", "period_month", "currency")
+    stranded = not_matching(foreign, quoted, quoted.columns).select("company_code", "period_month", "currency")
     return sort_by(stranded, "period_month", "company_code")

@@ -10,6 +10,7 @@ from monthwise.functions.dates import is_valid_in, month_end, month_key, month_s
 from monthwise.functions.flags import first_label, named
 from monthwise.functions.numbers import difference, rounded, rounded_change, whole
 from monthwise.functions.text import fold_code, is_capitals, unpadded
+from monthwise.operators.lookups import look_up, matching, salted
 from monthwise.operators.ordered import exact_spread, latest_per_key, sequence_rows
 from monthwise.operators.spine import expected_months
 from monthwise.operators.staging import lifecycle_months
@@ -33,15 +34,14 @@ def with_current_code(submissions: DataFrame, companies: DataFrame, code_aliases
     folded = submissions.withColumn("raw_code", fold_code("company_code"))
     renames = code_aliases.join(companies.select("company_id", "company_code"), "company_id")
     new_codes = (
-        folded.select("raw_code", "period_month")
-        .join(code_aliases.select("raw_code").distinct(), "raw_code")
+        matching(folded.select("raw_code", "period_month"), code_aliases, ["raw_code"])
         .distinct()
         .join(renames, "raw_code")
         .where(is_valid_in("period_month"))
         .groupBy("raw_code", "period_month")
         .agg(F.min("company_code").alias("new_code"))
     )
-    renamed = folded.join(new_codes, ["raw_code", "period_month"], "left")
+    renamed = look_up(salted(folded), materialize(new_codes, "renames"), ["raw_code", "period_month"])
     return renamed.select(*submissions.columns, F.coalesce("new_code", "raw_code").alias(CURRENT_CODE))
 
 
@@ -77,11 +77,12 @@ def churn_units(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
     counts = materialize(counts.agg(F.count("*").alias("occurrences")), "churn-values")
 
     # A median below the limit needs half the values below it, which a plain count shows. Only those are sorted.
-    codes = counts.groupBy(F.col("company_code").alias("code")).agg(
+    code = F.struct("company_code").alias("code_or_null")
+    codes = counts.groupBy("company_code").agg(
         F.sum(occurrences).alias("n_rows"),
         F.sum(F.when(value < config.churn_pct_min, occurrences).when(value.isNotNull(), -occurrences)).alias("lead"),
     )
-    suspects = counts.join(codes.where("lead >= 0"), F.col("company_code").eqNullSafe(F.col("code")))
+    suspects = look_up(salted(counts.select("*", code)), codes.where("lead >= 0").select(code, "n_rows"), ["code_or_null"], "inner")
     spread = exact_spread(materialize(suspects, "churn-suspects"), ["company_code", "n_rows"]).select(
         "company_code",
         F.col("least").alias("min_churn"),
@@ -172,5 +173,5 @@ def out_of_lifecycle(submissions: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _beside_company(submissions: DataFrame, companies: DataFrame, how: str) -> DataFrame:
-    master = companies.withColumnRenamed("company_code", "master_code")
-    return submissions.withColumn("master_code", fold_code("company_code")).join(master, "master_code", how)
+    master = companies.selectExpr("company_code AS folded_code", "reporting_currency", "investment_date", "exit_date")
+    return look_up(salted(submissions.withColumn("folded_code", fold_code("company_code"))), master, ["folded_code"], how)

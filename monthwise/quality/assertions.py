@@ -11,6 +11,7 @@ from monthwise.config import ReportingConfig
 from monthwise.functions.dates import month_end
 from monthwise.functions.flags import labels
 from monthwise.functions.text import is_capitals
+from monthwise.operators.lookups import not_matching
 from monthwise.operators.spine import REPORTED, has_status
 from monthwise.operators.staging import SUPPLIED_COLUMNS
 from monthwise.schemas import COMPANY_MONTH
@@ -29,10 +30,14 @@ def is_unaccepted(column: str, accepted: Iterable[str]) -> Column:
     return ~F.col(column).isin(*accepted)
 
 
-def without_parent(child: DataFrame, parent: DataFrame, *keys: str) -> DataFrame:
-    """Rows whose key is filled in and occurs nowhere in `parent`."""
-    orphans = child.dropna(subset=list(keys)).join(parent.select(*keys), list(keys), "left_anti")
-    return orphans.selectExpr(*child.columns)
+def without_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Rows whose foreign key is filled in and occurs nowhere in `parent`."""
+    return not_matching(child.where(F.isnotnull(key)), parent, [key])
+
+
+def uncovered_months(spine: DataFrame, fact: DataFrame) -> DataFrame:
+    """Expected company-months that did not reach the fact."""
+    return spine.join(fact, COMPANY_MONTH, "left_anti")
 
 
 def values_defy_status() -> Column:
@@ -82,7 +87,7 @@ def conflicting_submissions(staged: DataFrame) -> DataFrame:
 def unresolved_companies(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """Codes whose submissions reach no report: they name no company, or an alias names one the master lacks."""
     problem = F.when(F.isnull("company_id"), "unmapped_code").otherwise("unknown_company")
-    lost = staged.join(companies, "company_id", "left_anti")
+    lost = not_matching(staged, companies, ["company_id"])
     return lost.groupBy("company_code", "company_id", problem.alias("problem")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("period_month").alias("months"),

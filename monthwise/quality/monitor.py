@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monthwise.config import ReportingConfig
 from monthwise.functions.flags import is_true
 from monthwise.functions.text import clean_code
+from monthwise.operators.lookups import salted
 from monthwise.operators.staging import resolve_companies
 from monthwise.quality.assertions import has_malformed_code, has_unusual_lag, has_wrong_period_end
 
@@ -28,7 +29,7 @@ def daily_defects(
     marked = submissions.select(DAY, *(holds.cast("int").alias(name) for name, holds in visible_in_row.items()))
     # Lookups multiply only rows that they match, so each unmapped row is counted once.
     coded = submissions.select(DAY, clean_code("company_code").alias("company_code"), "period_month")
-    unmapped = resolve_companies(coded, companies, code_aliases).where(F.isnull("company_id"))
+    unmapped = resolve_companies(salted(coded), companies, code_aliases).where(F.isnull("company_id"))
     return add_up_days(marked.unionByName(unmapped.selectExpr(DAY, "1 AS unmapped_code"), allowMissingColumns=True))
 
 

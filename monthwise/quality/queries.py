@@ -9,6 +9,7 @@ from monthwise.operators.fx import rate_moves
 from monthwise.plans.build import write_models
 from monthwise.plans.models import Models
 from monthwise.quality import assertions, audits
+from monthwise.quality.accounting import account_for_submissions
 from monthwise.quality.checks import REPORT_TABLE, CheckRun, run_checks
 from monthwise.quality.suites import business_rule_violations, model_suite, staging_suite
 from monthwise.schemas import COMPANY_MONTH
@@ -78,6 +79,18 @@ def override_audit(spark: SparkSession, data_dir: str, config: ReportingConfig =
     return audits.audit_overrides(models.inputs.kpi_overrides, models.staged_submissions)
 
 
+def rate_override_audit(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every reviewed exchange rate with what it replaced and how much ARR it moved."""
+    models = Models.from_parquet(spark, data_dir, config)
+    overrides = models.inputs.fx_rate_overrides
+    return audits.audit_rate_overrides(overrides, models.staged_fx_rates, models.company_kpi_monthly)
+
+
+def submission_funnel(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per month, what became of every row received: a repeat, unresolved, superseded, unexpected, or shown."""
+    return account_for_submissions(Models.from_parquet(spark, data_dir, config))
+
+
 def alias_audit(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every code alias with what uniqueness checks can miss: overlaps, captured codes, unknown ids, no use."""
     models = Models.from_parquet(spark, data_dir, config)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from monthwise.config import BASE_CURRENCY, ReportingConfig
 from monthwise.functions.flags import any_of, labels
 from monthwise.operators.fx import RATE_KEY, rate_moves
+from monthwise.operators.lookups import look_up, salted
 from monthwise.operators.spine import MISSING, REPORTING_STATUSES, has_status
 from monthwise.operators.tables import union_all
 from monthwise.quality.assertions import (
@@ -17,6 +18,7 @@ from monthwise.quality.assertions import (
     is_unaccepted,
     malformed_codes,
     repeated_keys,
+    uncovered_months,
     values_defy_status,
     without_parent,
 )
@@ -73,7 +75,7 @@ def model_suite(models: Mapping[str, DataFrame], config: ReportingConfig) -> Sui
             Check("status_not_null", F.isnull("reporting_status")),
             Check("status_accepted", is_unaccepted("reporting_status", REPORTING_STATUSES)),
             Check("no_missing_months", has_status(MISSING), WARN),
-            Check("covers_spine", without_parent(spine, fact, *COMPANY_MONTH)),
+            Check("covers_spine", uncovered_months(spine, fact)),
             Check("values_match_status", values_defy_status()),
         ],
         "portfolio_kpi_monthly": [
@@ -92,9 +94,8 @@ def business_rule_violations(
     ranking, and a currency filled in from the master cannot differ from it, so they read the staged rows.
     """
     company, month = F.col("company_id"), F.col("period_month")
-    versions = staged.where(company.isNotNull()).join(
-        companies.select("company_id", "reporting_currency"), "company_id", "left"
-    )
+    currencies = companies.select("company_id", "reporting_currency")
+    versions = look_up(salted(staged.where(company.isNotNull())), currencies, ["company_id"])
     version_rules = {
         "negative_metric": F.least(*METRICS) < 0,
         "period_inconsistent": F.col("is_period_end_derived") | F.col("is_period_under_query"),

@@ -14,8 +14,7 @@ T = TypeVar("T")
 
 # These shape plans and never change a result.
 PLAN_SETTINGS = {
-    # Staging joins several times in a row on keys that one company can dominate. By default Spark leaves a
-    # skewed partition whole when splitting it would cost the next step a shuffle.
+    # By default Spark leaves a skewed join partition whole if splitting it would cost the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Two tables already partitioned by company can then be joined on company and month where they lie.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",

@@ -62,10 +62,15 @@ def load_csv_tables(
 
 def column_census(inputs: Inputs) -> DataFrame:
     """Per column of the seven inputs: rows, nulls, different values and bytes of text, to hold against the source."""
+
+    def as_text(name: str, kind: str) -> str:
+        # Adding zero spells -0.0 like the 0.0 that it equals.
+        return f"CAST({name}{' + 0' if kind == 'double' else ''} AS STRING) AS {name}"
+
     column = ["table_name", "column_name"]
     cells = union_all(
         inputs.table(table)
-        .selectExpr(f"'{table}' AS table_name", *(f"CAST({name} AS STRING) AS {name}" for name in layout))
+        .selectExpr(f"'{table}' AS table_name", *(as_text(*field) for field in layout.items()))
         .unpivot("table_name", None, "column_name", "value")
         for table, layout in BUILD_INPUT_LAYOUTS.items()
     )
