@@ -173,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting day, YYYY-MM-DD")
     for name, kind in PARAMETER_TYPES.items():
         rules.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"default: {getattr(ReportingConfig, name)}")
-    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"; default: catch up and stop')
+    stream.add_argument("--every", help='an interval such as "5 minutes" to keep running; default: catch up and stop')
 
     parser = argparse.ArgumentParser(prog="monthwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -197,5 +197,6 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(Command.watch_submissions, source, csv, day, rules, stream)
     watch.add_argument("--inbox", required=True, help="folder in which the files arrive")
     watch.add_argument("--keep", required=True, choices=SUBMISSION_STREAMS, help="what to keep current")
-    command(Command.query, source, day, rules).add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    query = command(Command.query, source, day, rules)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     return parser

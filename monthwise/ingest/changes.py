@@ -105,7 +105,8 @@ def merge_company_history(raw: RawLayer, warehouse: Warehouse) -> DataFrame:
     if COMPANY_HISTORY in draft:
         stored = draft.read(COMPANY_HISTORY).join(files.select("feed_id", "reopened").distinct(), "feed_id", "left")
         settled = stored.where(~is_true(F.col("valid_from") >= F.col("reopened")))
-        spans = spans.unionByName(settled.withColumn("valid_to", F.least("valid_to", "reopened")).select(*spans.columns))
+        cut_short = settled.withColumn("valid_to", F.least("valid_to", "reopened"))
+        spans = spans.unionByName(cut_short.select(*spans.columns))
     draft.replace(COMPANY_HISTORY, _join_equal_spans(spans))
     draft.notes[_MERGED_THROUGH] = raw.release.number
     return draft.commit().read(COMPANY_HISTORY)

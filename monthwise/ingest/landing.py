@@ -85,7 +85,7 @@ class OpenFiles:
     def chunks(self) -> DataFrame:
         """The manifest rows cut into chunks, from byte `start` to `stop`, such that no record is cut in two."""
         is_large = F.col("size_bytes") > self._chunk_bytes
-        whole = self._files.where(~is_large).withColumns({"start": F.lit(0).cast("bigint"), "stop": F.col("size_bytes")})
+        whole = self._files.where(~is_large).selectExpr("*", "0L AS start", "size_bytes AS stop")
         if self._largest <= self._chunk_bytes:
             return whole
         return whole.unionByName(self._cut_between_records(self._files.where(is_large)))

@@ -78,7 +78,8 @@ def restatements_since_last_load(
     raw = _loaded(spark, data_dir)
     models = models_from_raw(raw, Inputs.from_parquet(spark, data_dir), config).staged_once()
     log = restatement_log(models.staged_submissions)
-    return published("restatements_since_last_load", restatements_by_load(log, raw, previous_load or config.reporting_day(-1)))
+    detected = restatements_by_load(log, raw, previous_load or config.reporting_day(-1))
+    return published("restatements_since_last_load", detected)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> LandingFolder:

@@ -66,7 +66,8 @@ def load_files(landing: LandingFolder, warehouse: Warehouse, deliveries: DataFra
         return RawLayer(warehouse.current())
 
     def append_rows(table: str, chunks: DataFrame) -> None:
-        draft.append(raw_table(table), read_records(files, chunks, table).selectExpr(*EXTRACT_LAYOUTS[table], *_PROVENANCE))
+        records = read_records(files, chunks, table)
+        draft.append(raw_table(table), records.selectExpr(*EXTRACT_LAYOUTS[table], *_PROVENANCE))
 
     with scratch_table(draft.spark, inspect_chunks(files.read(files.chunks())), "chunks") as inspected:
         entries = draft.append(LEDGER, _ledger_entries(judge_files(inspected), draft))

@@ -1,7 +1,8 @@
 -- Runs of consecutive company files that list a company with the same cells.
 WITH files AS (
     SELECT file_name, row_number() OVER feed AS step, lead(extract_date) OVER feed AS next_date
-    FROM (SELECT DISTINCT ON (feed_id, extract_date) * FROM loaded_files WHERE table_name = 'companies' ORDER BY nth DESC)
+    FROM (SELECT DISTINCT ON (feed_id, extract_date) * FROM loaded_files
+          WHERE table_name = 'companies' ORDER BY nth DESC)
     WINDOW feed AS (PARTITION BY feed_id ORDER BY extract_date)
 ), listed AS (
     SELECT *, step - dense_rank() OVER (PARTITION BY feed_id, cells ORDER BY step) AS run

@@ -43,7 +43,7 @@ def triage_examples(latest: DataFrame, confirmations: DataFrame, test_from: date
     """
     history = company_history()
     measured = [*(watched.metric for watched in WATCHED), "revenue", "arr"]
-    logs = latest.withColumns({f"log_{metric}": F.log(F.abs(F.col(f"raw_{metric}") * 1.0) + _FLOOR) for metric in measured})
+    logs = latest.selectExpr("*", *(f"ln(abs(double(raw_{metric})) + {_FLOOR}) AS log_{metric}" for metric in measured))
     neighbours = {
         f"{side}_{metric}": F.lag(f"log_{metric}", offset).over(history)
         for metric in measured

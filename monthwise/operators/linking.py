@@ -24,7 +24,8 @@ def one_edit_apart(typed: DataFrame, known: DataFrame) -> DataFrame:
     replaced = F.xxhash64(position, _without(typed_text))
     left_out = F.xxhash64(position + 1, typed_text)
     slipped_in = F.xxhash64(whole, _without(typed_text))
-    probes = _positions(typed, known).select(typed_name, F.explode(F.array(replaced, left_out, slipped_in)).alias("_key"))
+    slips = F.explode(F.array(replaced, left_out, slipped_in))
+    probes = _positions(typed, known).select(typed_name, slips.alias("_key"))
 
     pairs = probes.join(index, "_key").where(F.levenshtein(typed_text, known_text, 1) == 1)
     return pairs.select(typed_name, known_name).distinct()

@@ -41,7 +41,8 @@ def hierarchy_rollup(rows: DataFrame, measures: Mapping[str, Column], by: Sequen
     """`measures` per month, and per `by`, for each fund and for the whole portfolio, in one pass."""
     keys = ["period_month", *by]
     node_type = F.when(F.grouping("fund") == 0, FUND_NODE).otherwise(PORTFOLIO_NODE)
-    nodes = rows.groupingSets([keys, [*keys, "fund"]], *keys, "fund").agg(node_type.alias("node_type"), *named(measures))
+    levels = rows.groupingSets([keys, [*keys, "fund"]], *keys, "fund")
+    nodes = levels.agg(node_type.alias("node_type"), *named(measures))
     return nodes.withColumn("node_name", fund_node_name()).selectExpr(*NODE_MONTH, *by, *measures)
 
 

@@ -168,7 +168,8 @@ def apply_metric_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """Add each metric: its reviewed value, flagged, or else its raw one. A correction holds for every version."""
     figures = (f"coalesce(correction.{metric}, raw_{metric}) AS {metric}" for metric in METRICS)
     flags = (f"correction.{metric} IS NOT NULL AS {flag}" for metric, flag in CORRECTION_FLAGS.items())
-    return look_up(rows, pivot_overrides(overrides), COMPANY_MONTH).selectExpr("* EXCEPT (correction)", *figures, *flags)
+    reviewed = look_up(rows, pivot_overrides(overrides), COMPANY_MONTH)
+    return reviewed.selectExpr("* EXCEPT (correction)", *figures, *flags)
 
 
 @cache

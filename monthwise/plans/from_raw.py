@@ -54,7 +54,11 @@ def build_from_landing(
 
 
 def replay_builds(
-    raw: RawLayer, corrections: Inputs, config: ReportingConfig, warehouse: Warehouse, days: Iterable[date] | None = None
+    raw: RawLayer,
+    corrections: Inputs,
+    config: ReportingConfig,
+    warehouse: Warehouse,
+    days: Iterable[date] | None = None,
 ) -> None:
     """Run the gated build for each extract date, or each of `days`, that is later than the run ledger's last.
 

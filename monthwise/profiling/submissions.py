@@ -82,7 +82,8 @@ def churn_units(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
         F.sum(occurrences).alias("n_rows"),
         F.sum(F.when(value < config.churn_pct_min, occurrences).when(value.isNotNull(), -occurrences)).alias("lead"),
     )
-    suspects = look_up(salted(counts.select("*", code)), codes.where("lead >= 0").select(code, "n_rows"), ["code_or_null"], "inner")
+    mostly_low = codes.where("lead >= 0").select(code, "n_rows")
+    suspects = look_up(salted(counts.select("*", code)), mostly_low, ["code_or_null"], "inner")
     spread = exact_spread(materialize(suspects, "churn-suspects"), ["company_code", "n_rows"]).select(
         "company_code",
         F.col("least").alias("min_churn"),
@@ -174,4 +175,5 @@ def out_of_lifecycle(submissions: DataFrame, companies: DataFrame) -> DataFrame:
 
 def _beside_company(submissions: DataFrame, companies: DataFrame, how: str) -> DataFrame:
     master = companies.selectExpr("company_code AS folded_code", "reporting_currency", "investment_date", "exit_date")
-    return look_up(salted(submissions.withColumn("folded_code", fold_code("company_code"))), master, ["folded_code"], how)
+    folded = submissions.withColumn("folded_code", fold_code("company_code"))
+    return look_up(salted(folded), master, ["folded_code"], how)

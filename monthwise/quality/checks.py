@@ -52,10 +52,13 @@ class CheckResult(NamedTuple):
 
 @dataclass(frozen=True)
 class CheckRun:
-    """The outcome of a suite. `violations` holds `model`, `check_name` and each `offending_row` as JSON."""
+    """The outcome of some suites. `violations` hold `model`, `check_name` and each `offending_row` as JSON."""
 
     results: Sequence[CheckResult]
-    violations: Written
+    violations: Sequence[Written]
+
+    def __add__(self, other: CheckRun) -> CheckRun:
+        return CheckRun([*self.results, *other.results], [*self.violations, *other.violations])
 
     def failures(self, severity: str, model: str | None = None) -> list[CheckResult]:
         """The failed checks of one severity, on one model or on all."""
@@ -68,7 +71,7 @@ class CheckRun:
     def record(self, draft: Draft) -> None:
         """Put the report, with one row per check whether it passed or not, and the offending rows in a draft."""
         draft.replace(REPORT_TABLE, literal_table(draft.spark, REPORT_LAYOUT, self.results))
-        draft.replace(VIOLATIONS_TABLE, self.violations)
+        draft.replace(VIOLATIONS_TABLE, *self.violations)
 
 
 def run_checks(models: Mapping[str, DataFrame], suite: Suite, warehouse: Warehouse) -> CheckRun:
@@ -81,7 +84,7 @@ def run_checks(models: Mapping[str, DataFrame], suite: Suite, warehouse: Warehou
         for check in checks:
             count = counts.get((model, check.name), 0)
             results.append(CheckResult(model, check.name, check.severity, count, count == 0))
-    return CheckRun(results, violations)
+    return CheckRun(results, [violations])
 
 
 def offending_rows(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.config import DEFAULT_CONFIG, ReportingConfig
 from monthwise.operators.fx import rate_moves
-from monthwise.plans.build import write_models
+from monthwise.plans.build import check_staging, write_and_check_models
 from monthwise.plans.models import Models
 from monthwise.quality import assertions, audits
 from monthwise.quality.accounting import account_for_submissions
-from monthwise.quality.checks import REPORT_TABLE, CheckRun, run_checks
-from monthwise.quality.suites import business_rule_violations, model_suite, staging_suite
+from monthwise.quality.checks import REPORT_TABLE, CheckRun
+from monthwise.quality.suites import business_rule_violations
 from monthwise.schemas import COMPANY_MONTH
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
@@ -19,16 +19,15 @@ from monthwise.sources.warehouse import Warehouse
 
 def staging_checks(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the 14 checks on the staged models, store the offending rows, and report on each check."""
-    models, warehouse = Models.from_parquet(spark, data_dir, config).staged_once(), Warehouse.temporary(spark, "checks")
-    staged = models.staging_models()
-    return _report(run_checks(staged, staging_suite(staged, models.inputs.kpi_monthly, config), warehouse), warehouse)
+    warehouse = Warehouse.temporary(spark, "checks")
+    return _report(check_staging(Models.from_parquet(spark, data_dir, config), warehouse), warehouse)
 
 
 def model_checks(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the 13 checks on the intermediate tables and marts, store the offending rows, and report on each check."""
-    models, warehouse = Models.from_parquet(spark, data_dir, config), Warehouse.temporary(spark, "checks")
-    tables = {name: table.rows for name, table in write_models(models, warehouse).items()}
-    return _report(run_checks(tables, model_suite(tables, config), warehouse), warehouse)
+    warehouse = Warehouse.temporary(spark, "checks")
+    _, checks = write_and_check_models(Models.from_parquet(spark, data_dir, config), warehouse)
+    return _report(checks, warehouse)
 
 
 def check_conflicting_submissions(

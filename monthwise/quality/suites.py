@@ -108,7 +108,8 @@ def business_rule_violations(
         _broken(versions, company, month, WARN, version_rules),
         _broken(latest, company, month, WARN, {"rate_missing": F.isnull("fx_rate")}),
     ]
-    return union_all(broken).groupBy("rule", "severity", "subject", "period_month").agg(F.count("*").alias("violations"))
+    offences = union_all(broken)
+    return offences.groupBy(*offences.columns).agg(F.count("*").alias("violations"))
 
 
 def _broken(rows: DataFrame, subject: Column, month: Column, severity: str, rules: Mapping[str, Column]) -> DataFrame:

@@ -33,7 +33,7 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every column expression doubles the time to build a wide plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # Every sort and window starts by allocating one page, by default of up to 64 MB, and a task here runs several.
+            # Every sort and window first allocates a page, by default of up to 64 MB, and a task here runs several.
             "spark.buffer.pageSize": "4m",
             # A build generates far more than the 100 classes that Spark keeps by default, and many of them twice.
             "spark.sql.codegen.cache.maxEntries": "2000",

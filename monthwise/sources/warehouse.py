@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,8 +24,6 @@ from monthwise.schemas import ddl, require_layout
 from monthwise.sources.files import Folder
 from monthwise.sources.scratch import scratch_folder
 
-_WHOLE_TABLE = "all"
-
 
 class Written(NamedTuple):
     """Rows that lie in a warehouse but belong to no table yet."""
@@ -126,10 +125,10 @@ class Release:
 class Draft(Release):
     """The next release. It reads its own writes; nobody else sees them before `commit`."""
 
-    def replace(self, table: str, rows: DataFrame | Written) -> DataFrame:
-        """Make `rows` the whole table and return them as read back."""
+    def replace(self, table: str, *parts: DataFrame | Written) -> DataFrame:
+        """Make the rows of `parts`, usually just one, the whole table, and return them as read back."""
         self._tables.pop(table, None)
-        return self.put(table, _WHOLE_TABLE, rows)
+        return reduce(DataFrame.union, (self.put(table, f"base-{n}", rows) for n, rows in enumerate(parts)))
 
     def append(self, table: str, rows: DataFrame | Written) -> DataFrame:
         """Make `rows` this release's addition to the table, a part named by the release's number."""

@@ -11,8 +11,10 @@ from tests.builders import alias, company, csv_bytes, delivery, last_day, months
 
 CODES = ["ALPHAA", "ALPHAB", "BRAVOS", "CARBON", "DELTAS", "ECHOES", "FOXTRO", "GOLFER", "HOTELS", "INDIGO"]
 LOOK_ALIKE = "C\N{CYRILLIC CAPITAL LETTER A}RBON"
-MISTYPED = ["alphaa", " BRAVOS\N{NO-BREAK SPACE}", "\tDELTAS", "ECHOES\n", LOOK_ALIKE, "ALPHA", "ALPHAX", "FORMER", "", None]
+PADDED = [" BRAVOS\N{NO-BREAK SPACE}", "\tDELTAS", "ECHOES\n"]
+MISTYPED = ["alphaa", *PADDED, LOOK_ALIKE, "ALPHA", "ALPHAX", "FORMER", "", None]
 CURRENCIES = ["GBP"] * 8 + ["EUR"] * 4 + ["USD", "SEK", "eur ", "$", "KR", "XXX", " ", "", None]
+QUOTES = [0.8] * 6 + [0.82, 0.88, 1.25, 0.0, None]
 MONTHS = months("2024-06", "2026-09")
 EXTRACT_DAYS = ["2026-06-10", "2026-07-10", "2026-08-10", "2026-09-10", "2026-09-17"]
 
@@ -23,7 +25,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     ids, bounds = [*map(str.lower, CODES), "nobody"], [None] * 12 + MONTHS
     companies, submissions = _companies(draw), _submissions(draw)
     rates = [
-        rate(month, currency, draw.choice([0.8] * 6 + [0.82, 0.88, 1.25, 0.0, None]), to_ccy=draw.choice(["GBP", "gbp "]))
+        rate(month, currency, draw.choice(QUOTES), to_ccy=draw.choice(["GBP", "gbp "]))
         for month in MONTHS
         for currency in ("EUR", "EUR", "USD", " sek", "GBP")
         if draw.random() < 0.8
@@ -95,7 +97,7 @@ def _submissions(draw: Random) -> list[dict]:
     rows = [one(code, month) for code in CODES[1:] for month in MONTHS for _ in range(draw.choice([0, 1, 1, 1, 2, 4]))]
     rows += [one(draw.choice(MISTYPED), draw.choice(MONTHS)) for _ in range(90)]
     rows += [one("BRAVOS", "2025-05") for _ in range(200)]
-    rows += [submission(CODES[0], month, revenue=100 + index, gross_churn_pct=0.01) for index, month in enumerate(MONTHS)]
+    rows += [submission(CODES[0], month, revenue=100 + n, gross_churn_pct=0.01) for n, month in enumerate(MONTHS)]
     rows += draw.choices(rows, k=60)
     draw.shuffle(rows)
     return rows
@@ -123,7 +125,10 @@ def _files(draw: Random, companies: list[dict], submissions: list[dict], rates:
             draw.choice(own := [dict(row) for row in own])["fund"] = draw.choice(["Fund I", "Fund II"])
             draw.choice(sent := [dict(row) for row in sent])["headcount"] = draw.choice(["n/a", "1,204", "012", " 9"])
             for table, rows in (("companies", own), ("kpi_monthly", sent), ("fx_rates_monthly", rates)):
-                dialect = {"lineterminator": draw.choice(["\n", "\r\n"]), "quoting": draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
+                dialect = {
+                    "lineterminator": draw.choice(["\n", "\r\n"]),
+                    "quoting": draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+                }
                 content = csv_bytes(table, [row for row in rows if draw.random() < 0.9], **dialect)
                 content = draw.choice(damage)(content) if draw.random() < 0.4 else content
                 for copy in range(draw.choice([0, 1, 1, 1, 1, 2])):

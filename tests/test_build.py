@@ -27,7 +27,10 @@ JULY = date(2026, 7, 1)
 SOUND = {
     "companies": [company("ALPHAA"), company("BRAVOS", fund="Fund II")],
     "fx_rates_monthly": [rate("2026-06", "EUR", 0.8), rate("2026-07", "EUR", 0.85)],
-    "kpi_monthly": [submission("ALPHAA", "2026-07"), submission("bravos", "2026-07", currency="EUR", gross_churn_pct=0.7)],
+    "kpi_monthly": [
+        submission("ALPHAA", "2026-07"),
+        submission("bravos", "2026-07", currency="EUR", gross_churn_pct=0.7),
+    ],
 }
 
 
@@ -67,13 +70,16 @@ def test_warnings_publish_and_errors_leave_the_last_good_marts(models_of, wareho
 def test_every_check_can_fail(sound, warehouse):
     def spoiled(model: str, **changes: str):
         rows = sound[model]
-        changed = rows.withColumns({name: F.expr(sql).cast(rows.schema[name].dataType) for name, sql in changes.items()})
+        values = {name: F.expr(sql).cast(rows.schema[name].dataType) for name, sql in changes.items()}
+        changed = rows.withColumns(values)
         return rows.union(rows).union(changed)
 
     broken = {
         "staged_companies": spoiled("staged_companies", company_id="NULL", company_code="NULL", status="'Sold'"),
         "staged_fx_rates": spoiled("staged_fx_rates", rate="nullif(rate, 0.85) * 2", to_ccy="'EUR'"),
-        "staged_submissions": spoiled("staged_submissions", company_id="upper(nullif(company_id, 'alphaa'))", currency="'X'"),
+        "staged_submissions": spoiled(
+            "staged_submissions", company_id="upper(nullif(company_id, 'alphaa'))", currency="'XXX'"
+        ),
         "versioned_submissions": spoiled("versioned_submissions", currency="NULL"),
         "company_months": spoiled("company_months", company_id="'other'"),
         "monthly_latest": spoiled("monthly_latest", is_headcount_outlier="true", is_churn_value_outlier="true"),
@@ -151,7 +157,8 @@ def test_a_replay_shows_readers_only_whole_good_runs(spark, tmp_path, models_of,
 
 def test_a_snapshot_ignores_later_submissions_and_can_be_stored_again(models_of, warehouse):
     versions = [submission("ALPHAA", "2026-06", lag, arr=arr) for lag, arr in ((10, 1200), (11, 900))]
-    models, july, august = models_of(companies=[company("ALPHAA")], kpi_monthly=versions), date(2026, 7, 10), date(2026, 8, 10)
+    models = models_of(companies=[company("ALPHAA")], kpi_monthly=versions)
+    july, august = date(2026, 7, 10), date(2026, 8, 10)
     store_snapshots(models, [july, august], warehouse)
     before = warehouse.current().folders(FACT_SNAPSHOTS)
     store_snapshots(models, [august], warehouse)

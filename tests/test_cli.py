@@ -29,7 +29,8 @@ def test_a_blocked_build_fails_and_says_why(tmp_path, warehouse, capsys):
 
 def test_ingesting_hand_placed_files_fails_once_for_a_rejected_one(tmp_path, warehouse, capsys):
     contents = {"good.csv": csv_bytes("companies", SOUND["companies"]), "bad.csv": b"id,name\n"}
-    details = {"feed_id": 1, "table_name": "companies", "extract_date": "2026-09-10", "delivered_at": "2026-09-10T06:00:00"}
+    dates = {"extract_date": "2026-09-10", "delivered_at": "2026-09-10T06:00:00"}
+    details = {"feed_id": 1, "table_name": "companies", **dates}
     for folder in ("files", "manifest"):
         (tmp_path / folder).mkdir()
     for name, content in contents.items():

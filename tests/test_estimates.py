@@ -44,7 +44,8 @@ def test_null_columns_and_empty_tables_have_no_distinct_values(spark, tmp_path):
 
 
 def test_percentiles_are_within_two_ranks_in_a_thousand(spark, folder):
-    reported = f"SELECT sector, {', '.join(SPREAD_METRICS)} FROM company_kpi_monthly WHERE reporting_status = 'reported'"
+    columns = ", ".join(["sector", *SPREAD_METRICS])
+    reported = f"SELECT {columns} FROM company_kpi_monthly WHERE reporting_status = 'reported'"
     values = defaultdict(list)
     for sector, *figures in run_sql(expand_sql(reported), folder)[1]:
         for metric, figure in zip(SPREAD_METRICS, figures, strict=True):

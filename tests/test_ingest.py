@@ -81,10 +81,12 @@ def test_files_load_the_same_however_they_are_cut(spark, tmp_path, warehouse, fi
 
     def file() -> bytes:
         lines = [",".join(cell() for _ in range(5)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(40)]
-        return draw.choice([b"", b"\xef\xbb\xbf"]) + b"\n" * draw.choice([0, 20]) + HEADER + ("\n" + "".join(lines)).encode()
+        opening = draw.choice([b"", b"\xef\xbb\xbf"]) + b"\n" * draw.choice([0, 20])
+        return opening + HEADER + b"\n" + "".join(lines).encode()
 
     sound = {f"sound{n}": file() for n in range(6)}
-    broken = {"unclosed": file() + b'1,2,3,4,"5\n' + b"1,2,3,4,5\n" * 50, "narrow": file() + b"1,2", "bytes": file() + b"\xff"}
+    endings = {"unclosed": b'1,2,3,4,"5\n' + b"1,2,3,4,5\n" * 50, "narrow": b"1,2", "bytes": b"\xff"}
+    broken = {name: file() + ending for name, ending in endings.items()}
     landing = LandingFolder(spark, str(tmp_path / "landing"), chunk_bytes)
     contents = {**sound, **broken, "twin": sound["sound0"]}
     landing.deliver(files_of(*(delivery(name, RATES, content) for name, content in contents.items())))
@@ -156,13 +158,17 @@ def test_the_raw_table_is_a_faithful_copy_of_the_sample_files(spark, data_root):
     assert len(files) > 1
     assert_same_rows(
         stored.select("_file_name", "_extract_date", "_row_number", *SUBMISSION_COLUMNS),
-        [(file.file_name, file.extract_date, n, *cells) for file in files for n, cells in enumerate(parse(file.content)) if n],
+        [
+            (file.file_name, file.extract_date, number, *cells)
+            for file in files
+            for number, cells in enumerate(parse(file.content)[1:], start=1)
+        ],
     )
     assert stored.select("_file_checksum", "_loaded_at").dropna().distinct().count() == len(files)
 
 
 def test_a_faithful_load_reconciles(spark, messy_folder):
-    contents = {file.file_name: file.content for file in Inputs.from_parquet(spark, messy_folder).extract_files.collect()}
+    contents = dict(rows_of(Inputs.from_parquet(spark, messy_folder).extract_files.select("file_name", "content")))
     compared = reconcile_raw_load(spark, messy_folder).collect()
     assert compared
     for row in compared:
@@ -173,7 +179,8 @@ def test_a_faithful_load_reconciles(spark, messy_folder):
 
 
 def test_reconciliation_finds_an_altered_cell(landing, warehouse, files_of):
-    landing.deliver(files_of(delivery("rates", RATES, [rate("2025-01", "eur", 0.8)]), delivery("none", "companies", [])))
+    header_only = delivery("none", "companies", [])
+    landing.deliver(files_of(delivery("rates", RATES, [rate("2025-01", "eur", 0.8)]), header_only))
     stored = load_files(landing, warehouse).rows(RATES)
     warehouse.publish(f"raw_{RATES}", stored.withColumn("from_ccy", F.upper("from_ccy")))
     compared = reconcile(landing, RawLayer(warehouse.current())).collect()

@@ -65,10 +65,12 @@ def test_triage_labels_come_from_reviews_and_features_do_not(models_of):
     models = models_of(
         companies=[company(code) for code in codes],
         kpi_monthly=[
-            submission(code, month, headcount=heads) for code in codes for month, heads in (("2025-12", 10), ("2026-01", 99))
+            submission(code, month, headcount=heads)
+            for code in codes
+            for month, heads in (("2025-12", 10), ("2026-01", 99))
         ],
         kpi_overrides=[review("fixedd", "2026-01", "headcount", 10.0), review("sameas", "2026-01", "headcount", 99.0)],
-        kpi_value_confirmations=[review(company_id, "2026-01", "headcount", 99.0) for company_id in ("fixedd", "stands")],
+        kpi_value_confirmations=[review(who, "2026-01", "headcount", 99.0) for who in ("fixedd", "stands")],
     )
     examples = triage.triage_examples(models.monthly_latest, models.inputs.kpi_value_confirmations, date(2026, 1, 1))
     rows = examples.collect()

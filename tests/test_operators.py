@@ -39,7 +39,8 @@ def skewed_groups(seed: int) -> dict[str | None, list[int]]:
 @pytest.mark.usefixtures("hot_limit")
 def test_sequencing_matches_a_plain_sort(spark):
     groups = skewed_groups(seed=1)
-    table = literal_table(spark, {"key": "string", "n": "int"}, [(key, n) for key in groups for n in [*groups[key], None]])
+    rows = [(key, n) for key, values in groups.items() for n in [*values, None]]
+    table = literal_table(spark, {"key": "string", "n": "int"}, rows)
     expected = []
     for key, values in groups.items():
         ordered = [*sorted(values, reverse=True), None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -74,7 +75,7 @@ def test_one_company_month_and_day_is_spread_over_the_tasks(spark, models_of):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_salting_changes_no_result(spark):
-    rows = literal_table(spark, {"key": "string", "n": "int"}, [(key, n) for key in ("a", "b", None) for n in range(40)])
+    rows = literal_table(spark, {"key": "string", "n": "int"}, product(["a", "b", None], range(40)))
     table = literal_table(spark, {"key": "string", "low": "int"}, [("a", 10), ("a", 30), ("c", 0), (None, 0)])
     is_above = F.col("n") >= F.col("low")
     plain = rows.join(table.withColumnRenamed("key", "other"), F.expr("key = other") & is_above, "left")

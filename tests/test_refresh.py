@@ -46,7 +46,8 @@ def test_each_kind_of_correction_reaches_its_company(spark, tmp_path, warehouse)
     earlier = {
         "companies": [company(code, reporting_currency="EUR") for code in codes],
         "kpi_monthly": [
-            submission(code, "2026-01", currency=currencies.get(code, "GBP")) for code in [*codes[1:], "FORMER", "NEWBIE"]
+            submission(code, "2026-01", currency=currencies.get(code, "GBP"))
+            for code in [*codes[1:], "FORMER", "NEWBIE"]
         ],
     }
     moved = company("MOVING", reporting_currency="EUR", fund="Fund II")
@@ -59,7 +60,8 @@ def test_each_kind_of_correction_reaches_its_company(spark, tmp_path, warehouse)
         "kpi_overrides": [review("figure", "2026-01", "arr", 2400.0)],
         "fx_rates_monthly": [rate("2026-01", "EUR", 0.5)],
     }
-    initialise_marts(Models.from_parquet(spark, write_tables(tmp_path / "earlier", **earlier), DEFAULT_CONFIG), warehouse)
+    earlier_folder = write_tables(tmp_path / "earlier", **earlier)
+    initialise_marts(Models.from_parquet(spark, earlier_folder, DEFAULT_CONFIG), warehouse)
     before, folder = warehouse.read(ROLLUP), write_tables(tmp_path / "later", **later)
     apply_corrections(Inputs.from_parquet(spark, folder), warehouse)
     assert_equal_to_a_rebuild(warehouse, folder)

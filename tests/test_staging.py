@@ -131,4 +131,5 @@ def test_only_rows_under_query_move_and_to_the_latest_answer(models_of):
 
 def test_a_staged_model_can_be_queried_by_name(spark, models_of):
     models_of(companies=[company("ALPHAA", company_code=" älpha ")]).view("staged_companies")
-    assert_same_rows(spark.sql("SELECT company_code, investment_month FROM staged_companies"), [("ÄLPHA", date(2020, 1, 1))])
+    viewed = spark.sql("SELECT company_code, investment_month FROM staged_companies")
+    assert_same_rows(viewed, [("ÄLPHA", date(2020, 1, 1))])
