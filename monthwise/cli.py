@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,9 @@ from monthwise.profiling import queries as profiling_queries
 from monthwise.profiling.extract import run_profiles
 from monthwise.quality import queries as quality_queries
 from monthwise.reports import queries as report_queries
-from monthwise.schemas import BUILD_INPUT_LAYOUTS, CORRECTION_LAYOUTS
+from monthwise.schemas import BUILD_INPUT_LAYOUTS
 from monthwise.session import build_session
-from monthwise.sources.csv_tables import load_csv_tables
+from monthwise.sources.csv_tables import column_census, load_csv_tables
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
 from monthwise.streaming import jobs
@@ -79,6 +79,11 @@ class Command:
         """Profile a raw extract and store the findings."""
         run_profiles(self._inputs(), self._config(), self.warehouse).show(truncate=False)
 
+    def load_csv(self) -> None:
+        """Load the seven inputs from CSV into typed tables, and measure their columns."""
+        census = column_census(load_csv_tables(self.options.input, self.warehouse))
+        census.show(sum(map(len, BUILD_INPUT_LAYOUTS.values())), truncate=False)
+
     def ingest(self) -> int:
         """Load the new files of a landing folder into the raw layer."""
         last_release = self.warehouse.current().number
@@ -92,11 +97,11 @@ class Command:
 
     def build_from_raw(self) -> int:
         """Load a landing folder, then build from its newest extracts as of their date."""
-        return _report(build_from_landing(self._landing(), self._corrections(), self._config(), self.warehouse))
+        return _report(build_from_landing(self._landing(), self._inputs(), self._config(), self.warehouse))
 
     def replay(self) -> None:
         """Load a landing folder, then run the build for every extract date that has not had one."""
-        replay_builds(load_files(self._landing(), self.warehouse), self._corrections(), self._config(), self.warehouse)
+        replay_builds(load_files(self._landing(), self.warehouse), self._inputs(), self._config(), self.warehouse)
         run_outcomes(self.warehouse).orderBy(F.desc("extract_date")).show()
 
     def snapshot(self) -> None:
@@ -109,11 +114,11 @@ class Command:
 
     def add(self) -> None:
         """Merge the input's submissions into stored marts, and move them to the as-of date."""
-        refresh.add_submissions(self._inputs([refresh.SUBMISSIONS]).kpi_monthly, self.warehouse, self.options.as_of)
+        refresh.add_submissions(self._inputs().kpi_monthly, self.warehouse, self.options.as_of)
 
     def correct(self) -> None:
         """Update stored marts to the input's master, rates and reviewed tables."""
-        refresh.apply_corrections(self._inputs(refresh.LOOKUP_TABLES), self.warehouse)
+        refresh.apply_corrections(self._inputs(), self.warehouse)
 
     def watch_files(self) -> None:
         """Load files into the raw layer as they land."""
@@ -122,26 +127,23 @@ class Command:
     def watch_submissions(self) -> None:
         """Keep a table current as Parquet files of submissions arrive."""
         job, submissions = SUBMISSION_STREAMS[self.options.keep], submission_stream(self.spark, self.options.inbox)
-        models = Models(self._inputs(refresh.LOOKUP_TABLES), self._config())
+        models = Models(self._inputs(), self._config())
         job(submissions, models, self.warehouse, self.options.every).awaitTermination()
 
     def query(self) -> None:
-        """Run one of the ready-made queries over Parquet inputs, and publish its result under its name."""
+        """Run a ready-made query. Unless it stores tables of its own, its result is published under its name."""
         query = QUERIES[self.options.name]
-        parameters = {"config": self._config()} if "config" in inspect.signature(query).parameters else {}
-        self.warehouse.publish(self.options.name, query(self.spark, self.options.input, **parameters)).show()
+        offered = {"config": self._config(), "output_dir": self.options.output}
+        taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+        result = query(self.spark, self.options.input, **taken)
+        (result if "output_dir" in taken else self.warehouse.publish(self.options.name, result)).show()
 
     def _config(self) -> ReportingConfig:
         given = {name: value for name in PARAMETER_TYPES if (value := getattr(self.options, name)) is not None}
         return ReportingConfig(self.options.as_of, **given)
 
-    def _inputs(self, tables: Iterable[str] = BUILD_INPUT_LAYOUTS) -> Inputs:
-        if self.options.csv:
-            return load_csv_tables(self.options.input, Warehouse.temporary(self.spark, "inputs"), tables)
-        return Inputs.from_parquet(self.spark, self.options.input)
-
-    def _corrections(self) -> Inputs:
-        return self._inputs(CORRECTION_LAYOUTS)
+    def _inputs(self) -> Inputs:
+        return Inputs.from_folder(self.spark, self.options.input)
 
     def _models(self) -> Models:
         return Models(self._inputs(), self._config())
@@ -166,9 +168,8 @@ def _report(run: Candidate) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, csv, landing, day, rules, stream = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    source.add_argument("--input", required=True, help="folder that holds <table>.parquet for each input")
-    csv.add_argument("--csv", action="store_true", help="the input folder holds <table>.csv instead")
+    source, landing, day, rules, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source.add_argument("--input", required=True, help="folder that holds <table>.parquet or <table>.csv per input")
     landing.add_argument("--landing", required=True, help="folder with files/ and manifest/")
     day.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting day, YYYY-MM-DD")
     for name, kind in PARAMETER_TYPES.items():
@@ -186,15 +187,16 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     for run in (Command.build, Command.profile, Command.snapshot, Command.initialise):
-        command(run, source, csv, day, rules)
-    command(Command.add, source, csv, day)
-    command(Command.correct, source, csv)
+        command(run, source, day, rules)
+    command(Command.add, source, day)
+    command(Command.correct, source)
+    command(Command.load_csv, source)
     command(Command.ingest, landing)
     for run in (Command.build_from_raw, Command.replay):
         # These take the reporting day from the files. Until one is loaded, no month is complete.
-        command(run, landing, source, csv, rules).set_defaults(as_of=ReportingConfig.history_start)
+        command(run, landing, source, rules).set_defaults(as_of=ReportingConfig.history_start)
     command(Command.watch_files, landing, stream)
-    watch = command(Command.watch_submissions, source, csv, day, rules, stream)
+    watch = command(Command.watch_submissions, source, day, rules, stream)
     watch.add_argument("--inbox", required=True, help="folder in which the files arrive")
     watch.add_argument("--keep", required=True, choices=SUBMISSION_STREAMS, help="what to keep current")
     query = command(Command.query, source, day, rules)

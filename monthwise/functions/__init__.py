@@ -1,5 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM.
-
-Each step of building an expression is a round trip to the JVM. Expressions are immutable, so throughout the
-package the factories of large ones are cached, and wide projections name their columns through `selectExpr`.
-"""
+"""Column expressions. All are built from Spark's own functions and run in the JVM."""

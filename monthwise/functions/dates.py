@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from monthwise.functions.reuse import reused
+
 # Keys that sort before and after every real month, for the open ends of a validity range.
 BEFORE_ALL_MONTHS = "0000-00"
 AFTER_ALL_MONTHS = "9999-99"
 
 
-@cache
+@reused
 def month_start(key: str) -> Column:
     """First day of the month whose key is in column `key`."""
     return F.col(key).try_cast("date")
@@ -43,7 +43,7 @@ def validity_bounds() -> tuple[Column, Column]:
     return F.coalesce("valid_from", F.lit(BEFORE_ALL_MONTHS)), F.coalesce("valid_to", F.lit(AFTER_ALL_MONTHS))
 
 
-@cache
+@reused
 def is_valid_in(key: str) -> Column:
     """Whether the row's validity range covers the month whose key is in column `key`."""
     return F.col(key).between(*validity_bounds())

@@ -12,7 +12,7 @@ from monthwise.functions.flags import any_of, differs, is_true
 from monthwise.functions.text import parse_literal
 from monthwise.ingest.raw_layer import FILE_ORDER, RawLayer
 from monthwise.operators.lookups import look_up, salted
-from monthwise.operators.ordered import latest_per_key
+from monthwise.operators.ordered import latest_per_key, sequence_rows
 from monthwise.operators.tables import change_label
 from monthwise.operators.versions import LOG_NAMES
 from monthwise.schemas import COMPANY_MONTH, EXTRACT_LAYOUTS, SUBMISSION_COLUMNS
@@ -32,17 +32,10 @@ def submission_changes(raw: RawLayer) -> DataFrame:
     Every record counts as new in its own file's comparison and as old in the next one's. One scan and two
     aggregations thus compare all pairs of files, and no file is joined with another.
     """
-    feed = Window.partitionBy("feed_id").orderBy(*FILE_ORDER)
-    name = F.col("file_name")
-    as_new = F.struct(name, F.lag(name).over(feed).alias("previous_file_name"))
-    as_old = F.struct(F.lead(name).over(feed).alias("file_name"), name.alias("previous_file_name"))
-    comparisons = (
-        raw.loaded_files("kpi_monthly")
-        .select("feed_id", name.alias("_file_name"), F.array(as_new, as_old).alias("pairs"))
-        .select("feed_id", "_file_name", F.inline("pairs"))
-        .dropna()
-    )
-    pair, is_new = ["feed_id", "file_name", "previous_file_name"], F.col("_file_name") == name
+    files = sequence_rows(raw.loaded_files("kpi_monthly"), ["feed_id"], list(map(F.asc, FILE_ORDER)), ["file_name"])
+    pairs = files.where("position > 1").selectExpr("feed_id", "file_name", "previous.file_name AS previous_file_name")
+    comparisons = pairs.withColumn("_file_name", F.explode(F.array("file_name", "previous_file_name")))
+    pair, is_new = pairs.columns, F.col("_file_name") == F.col("file_name")
     records = (
         look_up(salted(raw.rows("kpi_monthly")), comparisons, ["_file_name"], "inner")
         .groupBy(*pair, *SUBMISSION_COLUMNS)
@@ -103,7 +96,8 @@ def merge_company_history(raw: RawLayer, warehouse: Warehouse) -> DataFrame:
     listed = look_up(salted(raw.rows_of("companies", files)), validity, ["_file_name"])
     spans = listed.select("feed_id", *_COMPANY_CELLS, "valid_from", "valid_to")
     if COMPANY_HISTORY in draft:
-        stored = draft.read(COMPANY_HISTORY).join(files.select("feed_id", "reopened").distinct(), "feed_id", "left")
+        reopened_feeds = files.select("feed_id", "reopened").distinct()
+        stored = look_up(salted(draft.read(COMPANY_HISTORY)), reopened_feeds, ["feed_id"])
         settled = stored.where(~is_true(F.col("valid_from") >= F.col("reopened")))
         cut_short = settled.withColumn("valid_to", F.least("valid_to", "reopened"))
         spans = spans.unionByName(cut_short.select(*spans.columns))

@@ -36,20 +36,15 @@ cloudpickle.register_pickle_by_value(transfer)
 
 
 class LandingFolder:
-    """A folder of delivered files that all executors can reach."""
+    """Delivered files, where all executors can reach them. Without a `root` it is a new one in scratch storage."""
 
-    def __init__(self, spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES) -> None:
-        folder = Folder(spark, root)
+    def __init__(self, spark: SparkSession, root: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> None:
+        folder = Folder(spark, scratch_folder(spark, "landing") if root is None else root)
         self.spark = spark
         self._files = folder.make("files")
         self._manifest = folder.make("manifest")
         self._chunk_bytes = chunk_bytes
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> LandingFolder:
-        """An empty landing folder in scratch storage."""
-        return cls(spark, scratch_folder(spark, "landing"))
-
     def deliver(self, files: DataFrame) -> None:
         """Land files that are held as rows, with the columns of `schemas.DELIVERY_LAYOUT` and their `content`."""
         sized = files.select(*DELIVERY_LAYOUT, F.length("content").cast("bigint").alias("size_bytes"), "content")

@@ -1,6 +1,7 @@
 """Ingestion jobs, each in one call over a folder whose `extract_files` table holds the delivered files.
 
-The files are landed and loaded in scratch storage. With a standing raw layer, call the underlying functions.
+The files are landed in scratch storage, and loaded there too unless a job takes an `output_dir` and is given one.
+With a standing landing folder or raw layer, call the underlying functions.
 """
 
 from __future__ import annotations
@@ -18,41 +19,41 @@ from monthwise.ingest.validation import validate_files
 from monthwise.operators.versions import restatement_log
 from monthwise.plans.from_raw import models_from_raw
 from monthwise.sources.inputs import Inputs
-from monthwise.sources.warehouse import Warehouse, published
+from monthwise.sources.warehouse import Warehouse
 
 
 def validate_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per delivered file: `not_utf8`, `bad_header`, `bad_row` or `ok`."""
-    judged = validate_files(Inputs.from_parquet(spark, data_dir).extract_files)
+    judged = validate_files(Inputs.from_folder(spark, data_dir).extract_files)
     return judged.select("file_name", "table_name", "verdict", "row_count", "missing_columns", "extra_columns")
 
 
 def check_extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and month, whether the extract came on time, late, is overdue or is still pending."""
-    files = Inputs.from_parquet(spark, data_dir).extract_files
+    files = Inputs.from_folder(spark, data_dir).extract_files
     return freshness(files, validate_files(files))
 
 
-def ingest_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files into an empty raw layer and say of each whether it was loaded, skipped or rejected."""
-    ledger = _loaded(spark, data_dir).ledger_with_row_counts()
+def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the files into the raw layer and say of each whether it was loaded, skipped or rejected."""
+    ledger = _loaded(spark, data_dir, output_dir).ledger_with_row_counts()
     return ledger.select("file_name", "feed_id", "table_name", "extract_date", "outcome", "duplicate_of", "rows_loaded")
 
 
-def raw_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_submission_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw submissions table: every loaded record as text, traceable to its file and position."""
-    return _loaded(spark, data_dir).rows("kpi_monthly")
+    return _loaded(spark, data_dir, output_dir).rows("kpi_monthly")
 
 
 def reconcile_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof, per file and column, that the raw layer holds what was delivered."""
     landing = _landed(spark, data_dir)
-    return reconcile(landing, load_files(landing, Warehouse.temporary(spark, "raw")))
+    return reconcile(landing, load_files(landing, Warehouse(spark)))
 
 
 def stage_from_raw(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The staged submissions rebuilt from each feed's newest extract in the raw layer, also as a view."""
-    models = models_from_raw(_loaded(spark, data_dir), Inputs.from_parquet(spark, data_dir), config)
+    models = models_from_raw(_loaded(spark, data_dir), Inputs.from_folder(spark, data_dir), config)
     return models.view("staged_submissions")
 
 
@@ -68,25 +69,29 @@ def diff_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's attributes over time, merged from the successive company extracts."""
-    return merge_company_history(_loaded(spark, data_dir), Warehouse.temporary(spark, "history"))
+    return merge_company_history(_loaded(spark, data_dir), Warehouse(spark))
 
 
 def restatements_since_last_load(
-    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, previous_load: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportingConfig = DEFAULT_CONFIG,
+    previous_load: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each restatement with the load in which it first appeared. By default the previous load was a month ago."""
     raw = _loaded(spark, data_dir)
-    models = models_from_raw(raw, Inputs.from_parquet(spark, data_dir), config).staged_once()
+    models = models_from_raw(raw, Inputs.from_folder(spark, data_dir), config).staged_once()
     log = restatement_log(models.staged_submissions)
     detected = restatements_by_load(log, raw, previous_load or config.reporting_day(-1))
-    return published("restatements_since_last_load", detected)
+    return Warehouse(spark, output_dir).publish("restatements_since_last_load", detected)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> LandingFolder:
-    landing = LandingFolder.temporary(spark)
-    landing.deliver(Inputs.from_parquet(spark, data_dir).extract_files)
+    landing = LandingFolder(spark)
+    landing.deliver(Inputs.from_folder(spark, data_dir).extract_files)
     return landing
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> RawLayer:
-    return load_files(_landed(spark, data_dir), Warehouse.temporary(spark, "raw"))
+def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> RawLayer:
+    return load_files(_landed(spark, data_dir), Warehouse(spark, output_dir))

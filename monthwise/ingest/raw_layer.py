@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.flags import first_label
 from monthwise.functions.numbers import or_zero
+from monthwise.functions.reuse import reused
 from monthwise.functions.text import parse_literal
 from monthwise.ingest.landing import LandingFolder, OpenFiles, chunk_text
 from monthwise.ingest.records import split_cells, split_records, unquote
 from monthwise.ingest.validation import OK, inspect_chunks, judge_files, rejection_reason
-from monthwise.operators.lookups import matching
+from monthwise.operators.lookups import look_up, matching, salted
 from monthwise.operators.ordered import latest_per_key
 from monthwise.operators.tables import union_all
 from monthwise.schemas import EXTRACT_LAYOUTS
@@ -96,7 +97,7 @@ def read_records(files: OpenFiles, chunks: DataFrame, table: str) -> DataFrame:
     )
 
 
-@cache
+@reused
 def _cell_text(index: int) -> Column:
     cell = F.col("cells")[index]
     return F.when(~cell.isin("", '""'), unquote(cell))
@@ -116,10 +117,11 @@ def _ledger_entries(judged: DataFrame, draft: Draft) -> DataFrame:
     contenders = entries.where(is_sound).select("checksum", *precedence)
     if LEDGER in draft:
         contenders = contenders.union(RawLayer(draft).loaded_files().select(*contenders.columns))
-    originals = contenders.groupBy("checksum").agg(F.min(F.struct(*precedence)).getField("file_name").alias("original"))
+    contents = contenders.groupBy("checksum").agg(F.min(F.struct(*precedence)).alias("first"), F.count("*").alias("n"))
+    originals = contents.where("n > 1").selectExpr("checksum", "first.file_name AS original")
 
     is_copy = is_sound & (F.col("original") != F.col("file_name"))
-    return entries.join(originals, "checksum", "left").select(
+    return look_up(salted(entries, ["file_name"]), originals, ["checksum"]).select(
         *entries.columns,
         first_label({REJECTED: ~is_sound, SKIPPED: is_copy}, otherwise=LOADED).alias("outcome"),
         F.when(is_copy, F.col("original")).alias("duplicate_of"),
@@ -190,6 +192,6 @@ class RawLayer:
         return dict(zip(EXTRACT_LAYOUTS, tables, strict=True))
 
 
-@cache
+@reused
 def _typed_columns(table: str) -> tuple[Column, ...]:
     return tuple(parse_literal(F.col(name), kind).alias(name) for name, kind in EXTRACT_LAYOUTS[table].items())

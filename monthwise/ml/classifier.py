@@ -11,7 +11,7 @@ from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.sources.inputs import literal_table
+from monthwise.sources.literals import literal_table
 
 TRAIN = "train"
 TEST = "test"

@@ -1,4 +1,4 @@
-"""Training and scoring each model in one call, over a folder of Parquet inputs.
+"""Training and scoring each model in one call, over a folder of input tables.
 
 Without a `model_path`, the model is stored in scratch storage and lasts as long as the application.
 """
@@ -24,7 +24,7 @@ def outlier_triage_model(
     model_path: str | None = None,
 ) -> DataFrame:
     """The probability that each flagged or reviewed value is an error, so that the likeliest are asked about first."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     examples = triage_examples(models.monthly_latest, models.inputs.kpi_value_confirmations, test_from)
     examples, path = materialize(examples, "triage"), model_path or f"{scratch_folder(spark, 'triage')}/model"
     train_triage(examples, path)
@@ -39,7 +39,7 @@ def late_submission_model(
     model_path: str | None = None,
 ) -> DataFrame:
     """The probability, at month end, that each company misses the deadline, so that it can be chased early."""
-    examples = lateness_examples(Models.from_parquet(spark, data_dir, config).arrivals, config, test_from)
+    examples = lateness_examples(Models.from_folder(spark, data_dir, config).arrivals, config, test_from)
     examples, path = materialize(examples, "lateness"), model_path or f"{scratch_folder(spark, 'lateness')}/model"
     train_lateness(examples, path)
     return score_lateness(examples, path)

@@ -70,8 +70,8 @@ def score_triage(examples: DataFrame, path: str) -> DataFrame:
 
 
 def _example(watched: Watched) -> Column:
-    def since(reference: str, metric: str) -> Column:
-        return F.col(f"log_{metric}") - F.col(f"{reference}_{metric}")
+    def since(baseline: str, metric: str) -> Column:
+        return F.col(f"log_{metric}") - F.col(f"{baseline}_{metric}")
 
     metric, raw = watched.metric, F.col(f"raw_{watched.metric}")
     fields = {

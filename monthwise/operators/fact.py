@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from monthwise.config import ReportingConfig
 from monthwise.functions.flags import is_true, labels
 from monthwise.functions.numbers import growth, ratio
+from monthwise.functions.reuse import reused
 from monthwise.operators.fx import attach_fx_rate
 from monthwise.operators.outliers import WATCHED, flag_outliers
 from monthwise.operators.spine import NOT_CONVERTIBLE, REPORTED, company_history, has_status, status_panel
@@ -51,7 +51,7 @@ def company_fact(companies: DataFrame, assessed: DataFrame, config: ReportingCon
     return require_layout(fact, FACT_LAYOUT)
 
 
-@cache
+@reused
 def shown_figures() -> Mapping[str, Column]:
     """The GBP amounts and the other figures, each only where the status vouches for it: no number is guessed."""
     is_reported = has_status(REPORTED)
@@ -64,7 +64,7 @@ def shown_figures() -> Mapping[str, Column]:
     }
 
 
-@cache
+@reused
 def look_backs() -> Mapping[str, Column]:
     """Earlier GBP amounts, and last-twelve-months revenue, which needs all twelve months.
 
@@ -85,7 +85,7 @@ def look_backs() -> Mapping[str, Column]:
     }
 
 
-@cache
+@reused
 def ratios() -> Mapping[str, Column]:
     """Growth over each horizon, and revenue per head."""
     growths = {

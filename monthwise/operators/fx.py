@@ -64,6 +64,7 @@ def rate_moves(rates: DataFrame, month: str, limit: float) -> DataFrame:
     """Rates that moved by more than `limit` since the currency's previous quote, or moved away from zero.
 
     `month` names the month column. One wrong rate usually shows twice: on the way in and on the way out.
+    The feed grows with the calendar and not with the portfolio, so a plain window serves.
     """
     quotes = Window.partitionBy("from_ccy").orderBy(month, F.asc_nulls_last("rate"))
     moves = rates.select(month, "from_ccy", "rate", F.lag("rate").over(quotes).alias("prev_rate"))

@@ -35,7 +35,8 @@ def _positions(strings: DataFrame, others: DataFrame) -> DataFrame:
     """Each string once per position from 0 to its length, unless no other is within one of that length."""
     length, other_length = F.length(strings.columns[0]), F.length(others.columns[0])
     near_lengths = others.select(F.explode(F.sequence(other_length - 1, other_length + 1)).alias("_length")).distinct()
-    possible = strings.distinct().join(near_lengths, length == F.col("_length"), "left_semi")
+    # It takes half a trillion characters to make a million different lengths, so these always fit a broadcast.
+    possible = strings.distinct().join(F.broadcast(near_lengths), length == F.col("_length"), "left_semi")
     return possible.withColumn("_position", F.explode(F.sequence(F.lit(0), length)))
 
 
@@ -54,7 +55,7 @@ def connected_groups(memberships: DataFrame, member: str, key: str) -> DataFrame
     """
     # Each link points from a `high` to a `low` member. A shared key is a star around its least member.
     hubs = memberships.groupBy(key).agg(F.min(member).alias("low"), F.max(member).alias("top")).where("low < top")
-    spokes = look_up(salted(memberships), hubs, [key], "inner").select(F.col(member).alias("high"), "low")
+    spokes = look_up(salted(memberships), hubs.drop("top"), [key], "inner").select(F.col(member).alias("high"), "low")
     links = materialize(spokes.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")

@@ -37,9 +37,10 @@ def look_up(
             table = table.hint("broadcast")
         else:
             keys.append(SALT)
-            copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALT_VALUES - 1))))
-            # If the table is already partitioned by the bare keys, Spark would send the rows to meet it there.
-            table = copies.repartition(*keys)
+            # Whole rows are generated, not just a salt beside them. Otherwise Spark would notice a table that is
+            # already partitioned by the bare keys, and send the rows to meet it there.
+            copies = table.selectExpr(f"posexplode(array_repeat(struct(*), {SALT_VALUES})) AS ({SALT}, copy)")
+            table = copies.select(SALT, "copy.*")
     if where is None:
         return rows.join(table, keys, how)
     theirs = {key: f"_their_{key}" for key in keys}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from monthwise.config import ReportingConfig
 from monthwise.functions.dates import month_start
 from monthwise.functions.flags import is_true
+from monthwise.functions.reuse import reused
 from monthwise.operators.spine import company_history
 from monthwise.schemas import COMPANY_MONTH
 
@@ -39,7 +39,7 @@ def with_medians(rows: DataFrame, medians: dict[str, tuple[str, WindowSpec]]) ->
     return framed.withColumns({name: _middle(name) for name in medians})
 
 
-@cache
+@reused
 def _middle(sorted_values: str) -> Column:
     size = F.size(sorted_values)
     lower, upper = (F.get(sorted_values, F.shiftright(index, 1)) for index in (size - 1, size))
@@ -53,7 +53,7 @@ def flag_outliers(latest: DataFrame, config: ReportingConfig) -> DataFrame:
     return rows.withColumns({watched.flag: is_outlier(watched, config) for watched in WATCHED})
 
 
-@cache
+@reused
 def is_outlier(watched: Watched, config: ReportingConfig) -> Column:
     """Whether a value is strictly beyond the multiple of its median either way; false where nulls leave it open.
 

@@ -7,13 +7,13 @@ pre-aggregates its own rows, and a fund that holds most of the companies costs n
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.flags import named
 from monthwise.functions.numbers import growth, ratio, stable_sum
+from monthwise.functions.reuse import reused
 from monthwise.operators.fact import AMOUNTS, HORIZONS
 from monthwise.operators.spine import NOT_EXPECTED, REPORTED, has_status
 from monthwise.schemas import NODE_MONTH, ROLLUP_LAYOUT, require_layout
@@ -51,7 +51,7 @@ def portfolio_rollup(fact: DataFrame) -> DataFrame:
     return require_layout(hierarchy_rollup(fact, headline_measures()), ROLLUP_LAYOUT)
 
 
-@cache
+@reused
 def headline_measures() -> Mapping[str, Column]:
     """The aggregates over fact rows that define the headline figures, by name. Outliers count in all of them."""
     revenue, headcount = stable_sum(F.col("revenue_gbp")), included_headcount(F.col("headcount"))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.config import ReportingConfig
 from monthwise.functions.dates import month_range
 from monthwise.functions.flags import first_label
+from monthwise.functions.reuse import reused
 from monthwise.schemas import COMPANY_MONTH
 
 REPORTED = "reported"
@@ -78,7 +77,7 @@ def arrivals(companies: DataFrame, receipts: DataFrame, config: ReportingConfig)
     return densify(companies, first, config).select(*SPINE_COLUMNS, "first_received")
 
 
-@cache
+@reused
 def reporting_status() -> Column:
     """The status of an expected month, from its spine columns and those of its latest submission."""
     submitted = first_label(

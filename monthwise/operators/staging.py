@@ -8,13 +8,13 @@ run, which is safer than picking a match silently.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import is_valid_in, month_start
 from monthwise.functions.flags import labels
+from monthwise.functions.reuse import reused
 from monthwise.functions.text import clean_code
 from monthwise.operators.lookups import look_up, salted
 from monthwise.schemas import COMPANY_MONTH, METRIC_TYPES, METRICS, SUBMISSION_COLUMNS
@@ -106,7 +106,7 @@ def complete_staging(rows: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def drop_exact_repeats(submissions: DataFrame) -> DataFrame:
-    """One copy of each submission. Rows are compared as supplied, so `kor` and `KOR` both stay."""
+    """One copy of each submission. Rows are compared as supplied, so `abc` and `ABC` both stay."""
     return submissions.select(*SUBMISSION_COLUMNS).distinct()
 
 
@@ -172,7 +172,7 @@ def apply_metric_overrides(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     return reviewed.selectExpr("* EXCEPT (correction)", *figures, *flags)
 
 
-@cache
+@reused
 def period_columns() -> Mapping[str, Column]:
     """The month's last day, and two verdicts on the supplied end date.
 
@@ -211,13 +211,13 @@ def apply_period_overrides(staged: DataFrame, period_overrides: DataFrame) -> Da
     return relabelled.selectExpr(*STAGED_COLUMNS, "submitted_month", "is_period_confirmed")
 
 
-@cache
+@reused
 def flag_labels(*flags: str) -> Column:
     """The names, without `is_`, of those of the boolean columns `flags` that are true."""
     return labels({flag.removeprefix("is_"): F.col(flag) for flag in flags})
 
 
-@cache
+@reused
 def _greatest_correction(metric: str) -> Column:
     """Aggregate: a metric's greatest corrected value. Whole-number metrics round halves to even."""
     value, kind = F.max(F.when(F.col("metric") == metric, F.col("corrected_value"))), METRIC_TYPES[metric]

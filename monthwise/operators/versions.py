@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.flags import any_of, differs, is_true, named
 from monthwise.functions.numbers import difference, ratio
+from monthwise.functions.reuse import reused
 from monthwise.operators.lookups import look_up, salted
 from monthwise.operators.ordered import latest_per_key, sequence_rows
 from monthwise.operators.staging import (
@@ -91,7 +91,7 @@ def infer_currency(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return filled.withColumn("dq_flags", flag_labels(*STAGING_FLAGS, "is_currency_inferred"))
 
 
-@cache
+@reused
 def restatement_columns() -> Mapping[str, Column]:
     """How the latest version differs from the first; false and null for a month sent once or never.
 

@@ -17,7 +17,8 @@ from monthwise.operators.tables import union_all
 from monthwise.plans.build import RUN_LEDGER, Candidate, build_candidate, release, run_build
 from monthwise.plans.models import Models
 from monthwise.session import concurrently
-from monthwise.sources.inputs import Inputs, literal_table
+from monthwise.sources.inputs import Inputs
+from monthwise.sources.literals import literal_table
 from monthwise.sources.scratch import materialize
 from monthwise.sources.warehouse import Release, Warehouse
 

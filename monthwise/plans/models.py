@@ -28,9 +28,9 @@ class Models:
         self._staged = staged
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, config: ReportingConfig) -> Models:
+    def from_folder(cls, spark: SparkSession, folder: str, config: ReportingConfig) -> Models:
         """The models over the Parquet tables in `folder`."""
-        return cls(Inputs.from_parquet(spark, folder), config)
+        return cls(Inputs.from_folder(spark, folder), config)
 
     def staged_once(self) -> Models:
         """The same models over submissions that are staged now and stored, for work that reads them repeatedly."""

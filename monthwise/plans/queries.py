@@ -1,7 +1,7 @@
-"""The models and the jobs around them, each in one call over a folder of Parquet inputs.
+"""The models and the jobs around them, each in one call over a folder of input tables.
 
-What these store goes to scratch storage and lasts as long as the application. To keep results, give the
-underlying job a `Warehouse` of your own, or use the command line.
+Those that store tables do so in the warehouse at `output_dir`, in place of the previous run's. Without one they use
+scratch storage, which lasts as long as the application.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from monthwise.plans.models import Models
 from monthwise.plans.snapshots import ROLLUP_SNAPSHOTS, store_snapshots
 from monthwise.schemas import COMPANY_MONTH
 from monthwise.sources.inputs import Inputs
-from monthwise.sources.warehouse import Warehouse, published
+from monthwise.sources.warehouse import Warehouse
 
 # The fact columns whose change between two runs is worth a look. The others follow from them.
 COMPARED_FACT_COLUMNS = (
@@ -40,60 +40,81 @@ COMPARED_FACT_COLUMNS = (
 
 def staged_companies(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The master with clean codes and currencies and its lifecycle months, also as a view."""
-    return Models.from_parquet(spark, data_dir, config).view("staged_companies")
+    return Models.from_folder(spark, data_dir, config).view("staged_companies")
 
 
 def staged_fx_rates(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The exchange rates with reviewed overrides applied, also as a view."""
-    return Models.from_parquet(spark, data_dir, config).view("staged_fx_rates")
+    return Models.from_folder(spark, data_dir, config).view("staged_fx_rates")
 
 
 def staged_submissions(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleansed submissions, every fix flagged beside its raw value, also as a view."""
-    return Models.from_parquet(spark, data_dir, config).view("staged_submissions")
+    return Models.from_folder(spark, data_dir, config).view("staged_submissions")
 
 
-def versioned_submissions(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def versioned_submissions(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Every version of each company-month, ranked, with the figures first submitted."""
-    return published("versioned_submissions", Models.from_parquet(spark, data_dir, config).versioned_submissions)
+    models = Models.from_folder(spark, data_dir, config)
+    return Warehouse(spark, output_dir).publish("versioned_submissions", models.versioned_submissions)
 
 
-def company_months(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def company_months(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """The gap-free calendar of months in which each company is expected to report, with due dates."""
-    return published("company_months", Models.from_parquet(spark, data_dir, config).company_months)
+    models = Models.from_folder(spark, data_dir, config)
+    return Warehouse(spark, output_dir).publish("company_months", models.company_months)
 
 
-def monthly_latest(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def monthly_latest(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Each company-month's latest version with its exchange rate and outlier flags."""
-    return published("monthly_latest", Models.from_parquet(spark, data_dir, config).monthly_latest)
+    models = Models.from_folder(spark, data_dir, config)
+    return Warehouse(spark, output_dir).publish("monthly_latest", models.monthly_latest)
 
 
-def company_kpi_monthly(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def company_kpi_monthly(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """The company fact: every expected month with status, GBP figures, growth, restatements and flags."""
-    return published("company_kpi_monthly", Models.from_parquet(spark, data_dir, config).company_kpi_monthly)
+    models = Models.from_folder(spark, data_dir, config)
+    return Warehouse(spark, output_dir).publish("company_kpi_monthly", models.company_kpi_monthly)
 
 
-def portfolio_kpi_monthly(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def portfolio_kpi_monthly(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Coverage, totals, ARR-weighted churn and like-for-like growth per month, for the portfolio and each fund."""
-    return published("portfolio_kpi_monthly", Models.from_parquet(spark, data_dir, config).portfolio_kpi_monthly)
+    models = Models.from_folder(spark, data_dir, config)
+    return Warehouse(spark, output_dir).publish("portfolio_kpi_monthly", models.portfolio_kpi_monthly)
 
 
-def fx_rates_with_base(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def fx_rates_with_base(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """One conversion table for all currencies, the base currency included."""
-    rates = Models.from_parquet(spark, data_dir, config).staged_fx_rates
-    return published("fx_rates_with_base", rates_with_base(rates, config))
+    rates = Models.from_folder(spark, data_dir, config).staged_fx_rates
+    return Warehouse(spark, output_dir).publish("fx_rates_with_base", rates_with_base(rates, config))
 
 
-def monthly_build(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def monthly_build(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild all eight models, run the 27 checks and publish unless one blocks. Returns one row per model."""
-    return run_build(Models.from_parquet(spark, data_dir, config), Warehouse.temporary(spark, "build")).summary()
+    return run_build(Models.from_folder(spark, data_dir, config), Warehouse(spark, output_dir)).summary()
 
 
-def build_from_raw(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def build_from_raw(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """From delivered files to checked marts. Returns the published roll-up, or the candidate's if it was blocked."""
-    inputs, landing = Inputs.from_parquet(spark, data_dir), LandingFolder.temporary(spark)
+    inputs, landing = Inputs.from_folder(spark, data_dir), LandingFolder(spark)
     landing.deliver(inputs.extract_files)
-    warehouse = Warehouse.temporary(spark, "build")
+    warehouse = Warehouse(spark, output_dir)
     run = build_from_landing(landing, inputs, config, warehouse)
     rollup = warehouse.read("portfolio_kpi_monthly") if run.is_publishable else run.models["portfolio_kpi_monthly"]
     return rollup.withColumns({"as_of_date": F.lit(run.config.as_of_date), "published": F.lit(run.is_publishable)})
@@ -105,10 +126,11 @@ def mart_snapshots(
     config: ReportingConfig = DEFAULT_CONFIG,
     months_back: Sequence[int] = (2, 1, 0),
     reissued: Sequence[int] = (1,),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Snapshot the marts on the last few reporting days, store the `reissued` ones again, and read all back."""
-    models = Models.from_parquet(spark, data_dir, config).staged_once()
-    warehouse = Warehouse.temporary(spark, "snapshots")
+    models = Models.from_folder(spark, data_dir, config).staged_once()
+    warehouse = Warehouse(spark, output_dir)
     for distances in (months_back, reissued):
         store_snapshots(models, [config.reporting_day(-distance) for distance in distances], warehouse)
     return warehouse.read(ROLLUP_SNAPSHOTS)
@@ -118,7 +140,7 @@ def diff_mart_runs(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, earlier_day: date | None = None
 ) -> DataFrame:
     """The fact rows added, deleted or edited since the run on `earlier_day`, by default a month ago."""
-    models = Models.from_parquet(spark, data_dir, config).staged_once()
+    models = Models.from_folder(spark, data_dir, config).staged_once()
     old = models.as_known_on(earlier_day or config.reporting_day(-1)).company_kpi_monthly
     return diff_by_key(old, models.company_kpi_monthly, COMPANY_MONTH, COMPARED_FACT_COLUMNS, ["arr_gbp"]).selectExpr(
         *COMPANY_MONTH,

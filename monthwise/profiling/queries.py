@@ -1,4 +1,4 @@
-"""The profiles, each in one call over a folder of Parquet inputs."""
+"""The profiles, each in one call over a folder of input tables."""
 
 from __future__ import annotations
 
@@ -12,96 +12,98 @@ from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
 
 
-def profile_extract(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def profile_extract(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Run all 14 profiles, store their findings, and count them for triage."""
-    return run_profiles(Inputs.from_parquet(spark, data_dir), config, Warehouse.temporary(spark, "profiles"))
+    return run_profiles(Inputs.from_folder(spark, data_dir), config, Warehouse(spark, output_dir))
 
 
 def profile_orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions whose company code does not join to the master."""
-    inputs = Inputs.from_parquet(spark, data_dir)
+    inputs = Inputs.from_folder(spark, data_dir)
     return submissions.orphan_codes(inputs.kpi_monthly, inputs.companies)
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions that are identical in every column and would be counted twice."""
-    return submissions.duplicates(Inputs.from_parquet(spark, data_dir).kpi_monthly)
+    return submissions.duplicates(Inputs.from_folder(spark, data_dir).kpi_monthly)
 
 
 def profile_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of a resubmitted month, with its change from the previous version."""
-    return submissions.restatements(Inputs.from_parquet(spark, data_dir).kpi_monthly)
+    return submissions.restatements(Inputs.from_folder(spark, data_dir).kpi_monthly)
 
 
 def profile_churn_units(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Companies whose churn looks like a fraction instead of percentage points."""
-    return submissions.churn_units(Inputs.from_parquet(spark, data_dir).kpi_monthly, config)
+    return submissions.churn_units(Inputs.from_folder(spark, data_dir).kpi_monthly, config)
 
 
 def profile_revenue_arr_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised revenue against ARR per company, to spot unusual revenue mixes and wrong units."""
-    return submissions.revenue_arr_ratio(_recoded(Inputs.from_parquet(spark, data_dir)))
+    return submissions.revenue_arr_ratio(_recoded(Inputs.from_folder(spark, data_dir)))
 
 
 def profile_headcount_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount moves above 50% between submitted months, beside the revenue move."""
-    return submissions.headcount_jumps(_recoded(Inputs.from_parquet(spark, data_dir)))
+    return submissions.headcount_jumps(_recoded(Inputs.from_folder(spark, data_dir)))
 
 
 def profile_missing_months(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Months between investment and exit for which the extract has no submission."""
-    inputs = Inputs.from_parquet(spark, data_dir)
+    inputs = Inputs.from_folder(spark, data_dir)
     return submissions.missing_months(_recoded(inputs), inputs.companies, config)
 
 
 def profile_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions whose currency is blank, not an ISO-shaped code, or not the company's own."""
-    inputs = Inputs.from_parquet(spark, data_dir)
+    inputs = Inputs.from_folder(spark, data_dir)
     return submissions.currency_problems(inputs.kpi_monthly, inputs.companies)
 
 
 def profile_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions whose supplied end date is not the last day of their month."""
-    return submissions.wrong_period_ends(Inputs.from_parquet(spark, data_dir).kpi_monthly)
+    return submissions.wrong_period_ends(Inputs.from_folder(spark, data_dir).kpi_monthly)
 
 
 def profile_submission_lag(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Submissions received outside the usual days after month end."""
-    return submissions.unusual_lags(Inputs.from_parquet(spark, data_dir).kpi_monthly, config)
+    return submissions.unusual_lags(Inputs.from_folder(spark, data_dir).kpi_monthly, config)
 
 
 def profile_out_of_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions for months before the investment or after the exit."""
-    inputs = Inputs.from_parquet(spark, data_dir)
+    inputs = Inputs.from_folder(spark, data_dir)
     return submissions.out_of_lifecycle(inputs.kpi_monthly, inputs.companies)
 
 
 def profile_rate_jumps(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Supplied exchange rates that move implausibly far."""
-    return rates.rate_jumps(Inputs.from_parquet(spark, data_dir).fx_rates_monthly, config)
+    return rates.rate_jumps(Inputs.from_folder(spark, data_dir).fx_rates_monthly, config)
 
 
 def profile_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in the rate feed's grid of months and currencies."""
-    return rates.rate_gaps(Inputs.from_parquet(spark, data_dir).fx_rates_monthly)
+    return rates.rate_gaps(Inputs.from_folder(spark, data_dir).fx_rates_monthly)
 
 
 def profile_unconvertible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions that cannot be converted to GBP for lack of a rate."""
-    inputs = Inputs.from_parquet(spark, data_dir)
+    inputs = Inputs.from_folder(spark, data_dir)
     return rates.unconvertible(inputs.kpi_monthly, inputs.fx_rates_monthly)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and approximate distinct values per submission column and month, in one pass."""
-    return estimates.column_profile(Inputs.from_parquet(spark, data_dir).kpi_monthly, "period_month")
+    return estimates.column_profile(Inputs.from_folder(spark, data_dir).kpi_monthly, "period_month")
 
 
 def approx_metric_percentiles(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Estimated percentiles of each metric per sector, as evidence for what should count as suspicious."""
-    return estimates.metric_percentiles(Models.from_parquet(spark, data_dir, config).company_kpi_monthly)
+    return estimates.metric_percentiles(Models.from_folder(spark, data_dir, config).company_kpi_monthly)
 
 
 def _recoded(inputs: Inputs) -> DataFrame:

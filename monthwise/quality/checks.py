@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.flags import any_of, labels
 from monthwise.operators.tables import union_all
-from monthwise.sources.inputs import literal_table
+from monthwise.sources.literals import literal_table
 from monthwise.sources.warehouse import Draft, Warehouse, Written
 
 ERROR = "error"

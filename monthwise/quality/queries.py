@@ -1,4 +1,4 @@
-"""Checks and audits, each in one call over a folder of Parquet inputs."""
+"""Checks and audits, each in one call over a folder of input tables."""
 
 from __future__ import annotations
 
@@ -17,16 +17,20 @@ from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
 
 
-def staging_checks(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def staging_checks(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Run the 14 checks on the staged models, store the offending rows, and report on each check."""
-    warehouse = Warehouse.temporary(spark, "checks")
-    return _report(check_staging(Models.from_parquet(spark, data_dir, config), warehouse), warehouse)
+    warehouse = Warehouse(spark, output_dir)
+    return _report(check_staging(Models.from_folder(spark, data_dir, config), warehouse), warehouse)
 
 
-def model_checks(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def model_checks(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Run the 13 checks on the intermediate tables and marts, store the offending rows, and report on each check."""
-    warehouse = Warehouse.temporary(spark, "checks")
-    _, checks = write_and_check_models(Models.from_parquet(spark, data_dir, config), warehouse)
+    warehouse = Warehouse(spark, output_dir)
+    _, checks = write_and_check_models(Models.from_folder(spark, data_dir, config), warehouse)
     return _report(checks, warehouse)
 
 
@@ -34,20 +38,20 @@ def check_conflicting_submissions(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Company-months with several different submissions on one day, where the latest version is ambiguous."""
-    return assertions.conflicting_submissions(Models.from_parquet(spark, data_dir, config).staged_submissions)
+    return assertions.conflicting_submissions(Models.from_folder(spark, data_dir, config).staged_submissions)
 
 
 def check_unresolved_companies(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Codes whose submissions would vanish from the reports."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return assertions.unresolved_companies(models.staged_submissions, models.staged_companies)
 
 
 def check_rate_moves(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Exchange rates that still move implausibly far after the reviewed overrides."""
-    rates = Models.from_parquet(spark, data_dir, config).staged_fx_rates
+    rates = Models.from_folder(spark, data_dir, config).staged_fx_rates
     return rate_moves(rates, "rate_month", config.rate_move_limit)
 
 
@@ -55,18 +59,18 @@ def check_values_match_status(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Fact rows that break the rule that GBP amounts exist exactly where the status is `reported`."""
-    offenders = Models.from_parquet(spark, data_dir, config).company_kpi_monthly.where(assertions.values_defy_status())
+    offenders = Models.from_folder(spark, data_dir, config).company_kpi_monthly.where(assertions.values_defy_status())
     return offenders.select(*COMPANY_MONTH, "reporting_status", "revenue_gbp", "arr_gbp")
 
 
 def check_code_format(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed company codes that are not plain capitals, with their bytes."""
-    return assertions.malformed_codes(Inputs.from_parquet(spark, data_dir).kpi_monthly, config.code_length)
+    return assertions.malformed_codes(Inputs.from_folder(spark, data_dir).kpi_monthly, config.code_length)
 
 
 def check_business_rules(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Violations of the row-level rules on rates, companies and submissions, each with its severity."""
-    models = Models.from_parquet(spark, data_dir, config).staged_once()
+    models = Models.from_folder(spark, data_dir, config).staged_once()
     return business_rule_violations(
         models.staged_fx_rates, models.staged_companies, models.staged_submissions, models.monthly_latest
     )
@@ -74,37 +78,37 @@ def check_business_rules(spark: SparkSession, data_dir: str, config: ReportingCo
 
 def override_audit(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every reviewed figure correction with what it replaced, including those that do nothing."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return audits.audit_overrides(models.inputs.kpi_overrides, models.staged_submissions)
 
 
 def rate_override_audit(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every reviewed exchange rate with what it replaced and how much ARR it moved."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     overrides = models.inputs.fx_rate_overrides
     return audits.audit_rate_overrides(overrides, models.staged_fx_rates, models.company_kpi_monthly)
 
 
 def submission_funnel(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per month, what became of every row received: a repeat, unresolved, superseded, unexpected, or shown."""
-    return account_for_submissions(Models.from_parquet(spark, data_dir, config))
+    return account_for_submissions(Models.from_folder(spark, data_dir, config))
 
 
 def alias_audit(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every code alias with what uniqueness checks can miss: overlaps, captured codes, unknown ids, no use."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return audits.audit_aliases(models.inputs.company_code_aliases, models.inputs.kpi_monthly, models.staged_companies)
 
 
 def suggest_code_aliases(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The companies that each unmapped code was probably meant to name, for review."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return audits.suggest_aliases(models.receipts, models.staged_companies, config)
 
 
 def code_reuse_groups(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Companies tied together by shared or handed-on codes, whose aliases must be reviewed together."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return audits.group_by_shared_codes(models.staged_companies, models.inputs.company_code_aliases)
 
 

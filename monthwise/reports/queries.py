@@ -1,4 +1,4 @@
-"""The reports, each in one call over a folder of Parquet inputs.
+"""The reports, each in one call over a folder of input tables.
 
 These compute the models they need. Over published marts, call the underlying functions on the stored tables.
 """
@@ -14,18 +14,20 @@ from monthwise.operators import versions
 from monthwise.plans.models import Models
 from monthwise.reports import performance, review, timeliness
 from monthwise.schemas import COMPANY_MONTH
-from monthwise.sources.warehouse import published
+from monthwise.sources.warehouse import Warehouse
 
 
-def company_dimension(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def company_dimension(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """The company dimension behind dashboard filters and the portfolio, fund and company hierarchy."""
-    companies = Models.from_parquet(spark, data_dir, config).staged_companies
-    return published("company_dimension", performance.company_hierarchy(companies))
+    companies = Models.from_folder(spark, data_dir, config).staged_companies
+    return Warehouse(spark, output_dir).publish("company_dimension", performance.company_hierarchy(companies))
 
 
 def segment_rollup(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The headline measures cut by sector and country instead of fund."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return performance.by_segment(models.company_kpi_monthly, models.staged_companies)
 
 
@@ -33,78 +35,81 @@ def total_and_like_for_like_growth(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Total-to-total growth beside like-for-like growth, and complete headcount beside the convertible one."""
-    return performance.growth_both_ways(Models.from_parquet(spark, data_dir, config).company_kpi_monthly)
+    return performance.growth_both_ways(Models.from_folder(spark, data_dir, config).company_kpi_monthly)
 
 
 def arr_bridge(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each month's change in ARR as real growth, exchange rates, and companies entering or leaving the total."""
-    return performance.bridge_arr(Models.from_parquet(spark, data_dir, config).company_kpi_monthly, config)
+    return performance.bridge_arr(Models.from_folder(spark, data_dir, config).company_kpi_monthly, config)
 
 
 def dq_flag_summary(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """How much of each fund's monthly figures rests on fixed or doubtful data, by quality flag."""
-    return performance.flag_exposure(Models.from_parquet(spark, data_dir, config).company_kpi_monthly)
+    return performance.flag_exposure(Models.from_folder(spark, data_dir, config).company_kpi_monthly)
 
 
 def company_restatements(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """For each resubmitted company-month, whether and by how much the latest figures differ from the first."""
-    resubmitted = Models.from_parquet(spark, data_dir, config).latest_versions.where("version_count > 1")
+    resubmitted = Models.from_folder(spark, data_dir, config).latest_versions.where("version_count > 1")
     return resubmitted.select(*COMPANY_MONTH, *named(versions.restatement_columns()))
 
 
-def restatement_log(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+def restatement_log(
+    spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
+) -> DataFrame:
     """Every superseded version with its old and new figures, the size of the change and when it came."""
-    staged = Models.from_parquet(spark, data_dir, config).staged_once().staged_submissions
-    return published("restatement_log", versions.restatement_log(staged).drop("restating_code"))
+    staged = Models.from_folder(spark, data_dir, config).staged_once().staged_submissions
+    log = versions.restatement_log(staged).drop("restating_code")
+    return Warehouse(spark, output_dir).publish("restatement_log", log)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The effect of restatements on each month's fund and portfolio totals."""
-    return performance.restatement_effects(Models.from_parquet(spark, data_dir, config).company_kpi_monthly)
+    return performance.restatement_effects(Models.from_folder(spark, data_dir, config).company_kpi_monthly)
 
 
 def company_month_status(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Who has reported: one of six statuses for every expected company-month."""
-    fact = Models.from_parquet(spark, data_dir, config).company_kpi_monthly
+    fact = Models.from_folder(spark, data_dir, config).company_kpi_monthly
     return fact.select(*COMPANY_MONTH, "fund", "submission_due_date", "source_extract_date", "reporting_status")
 
 
 def working_day_deadlines(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every expected month judged against a deadline in working days instead of calendar days."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     (last_receipt,) = models.inputs.kpi_monthly.agg(F.max("source_extract_date")).first()
     return timeliness.judge_in_working_days(models.arrivals, models.inputs.finance_holidays, config, last_receipt)
 
 
 def reporting_progress(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The share of expected companies that had reported by each day after month end, to help choose the cut-off."""
-    return timeliness.progress_by_day(Models.from_parquet(spark, data_dir, config).arrivals)
+    return timeliness.progress_by_day(Models.from_folder(spark, data_dir, config).arrivals)
 
 
 def chase_list(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whom to chase: each run of unreported months, how overdue it is and how much ARR it hides."""
-    return timeliness.unreported_runs(Models.from_parquet(spark, data_dir, config).company_kpi_monthly)
+    return timeliness.unreported_runs(Models.from_folder(spark, data_dir, config).company_kpi_monthly)
 
 
 def moves_across_gaps(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The figures on both sides of each reporting gap."""
-    return timeliness.gap_moves(Models.from_parquet(spark, data_dir, config).latest_versions)
+    return timeliness.gap_moves(Models.from_folder(spark, data_dir, config).latest_versions)
 
 
 def apply_period_overrides(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Statuses and versions once the submissions under query have moved to the months that were confirmed."""
-    return review.statuses_after_period_overrides(Models.from_parquet(spark, data_dir, config))
+    return review.statuses_after_period_overrides(Models.from_folder(spark, data_dir, config))
 
 
 def outlier_review_queue(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The flagged headcount and churn values, and which of them the company has confirmed."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return review.review_queue(models.monthly_latest, models.inputs.kpi_value_confirmations)
 
 
 def outlier_policy_rollup(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The headline figures with doubtful values included, held out of totals, or hidden."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return review.rollup_by_policy(models.company_kpi_monthly, models.inputs.kpi_value_confirmations)
 
 
@@ -112,5 +117,5 @@ def outlier_threshold_sweep(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """How many values each candidate outlier multiple would flag."""
-    models = Models.from_parquet(spark, data_dir, config)
+    models = Models.from_folder(spark, data_dir, config)
     return review.sweep_thresholds(models.monthly_latest, models.inputs.kpi_value_confirmations, config)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from monthwise.functions.numbers import or_zero
 from monthwise.operators.tables import union_all
 from monthwise.schemas import BUILD_INPUT_LAYOUTS, INPUT_LAYOUTS, Layout, ddl
-from monthwise.session import concurrently, setting
-from monthwise.sources.inputs import Inputs, literal_table
-from monthwise.sources.warehouse import Warehouse
+from monthwise.session import concurrently
+from monthwise.sources.literals import literal_table
+from monthwise.sources.warehouse import Release, Warehouse
 
 # UTF-8 with a header, ISO dates, and quotes doubled inside quoted cells. Padding belongs to the value.
 CSV_DIALECT = {
@@ -44,23 +44,24 @@ def load_csv_tables(
     warehouse: Warehouse,
     tables: Iterable[str] = BUILD_INPUT_LAYOUTS,
     line_breaks_in_cells: bool = True,
-) -> Inputs:
+) -> Release:
     """Load `<folder>/<table>.csv`, by default for the seven inputs of a build, in place of an earlier load.
 
     A wrong header or a malformed record in any file fails the load and leaves the earlier one standing.
     """
-    spark, draft = warehouse.spark, warehouse.draft()
-    loads = [
-        partial(draft.replace, name, read_csv(spark, f"{folder}/{name}.csv", INPUT_LAYOUTS[name], line_breaks_in_cells))
-        for name in tables
-    ]
-    # The reader compares headers exactly only in a case-sensitive session.
-    with setting(spark, "spark.sql.caseSensitive", "true"):
-        concurrently(spark, loads)
-    return Inputs(spark, draft.commit().read)
-
-
-def column_census(inputs: Inputs) -> DataFrame:
+    # The reader compares headers exactly only in a case-sensitive session, so it gets one of its own.
+    strict = warehouse.spark.newSession()
+    strict.conf.set("spark.sql.caseSensitive", "true")
+    draft = warehouse.draft()
+
+    def load(name: str) -> None:
+        draft.replace(name, read_csv(strict, f"{folder}/{name}.csv", INPUT_LAYOUTS[name], line_breaks_in_cells))
+
+    concurrently(warehouse.spark, [partial(load, name) for name in tables])
+    return draft.commit()
+
+
+def column_census(loaded: Release) -> DataFrame:
     """Per column of the seven inputs: rows, nulls, different values and bytes of text, to hold against the source."""
 
     def as_text(name: str, kind: str) -> str:
@@ -69,7 +70,7 @@ def column_census(inputs: Inputs) -> DataFrame:
 
     column = ["table_name", "column_name"]
     cells = union_all(
-        inputs.table(table)
+        loaded.read(table)
         .selectExpr(f"'{table}' AS table_name", *(as_text(*field) for field in layout.items()))
         .unpivot("table_name", None, "column_name", "value")
         for table, layout in BUILD_INPUT_LAYOUTS.items()
@@ -81,7 +82,7 @@ def column_census(inputs: Inputs) -> DataFrame:
         F.sum(F.octet_length("value")).alias("text_bytes"),
     )
     declared = literal_table(
-        inputs.spark,
+        loaded.spark,
         {"table_name": "string", "column_name": "string", "kind": "string"},
         ((table, name, kind) for table, layout in BUILD_INPUT_LAYOUTS.items() for name, kind in layout.items()),
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from monthwise.schemas import INPUT_LAYOUTS, Layout, ddl
+from monthwise.schemas import INPUT_LAYOUTS, ddl
 from monthwise.session import tune
+from monthwise.sources.csv_tables import load_csv_tables
+from monthwise.sources.files import Folder
+from monthwise.sources.warehouse import Warehouse
 
 
 class Inputs:
@@ -24,11 +25,16 @@ class Inputs:
         self.table = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Inputs:
-        """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(
-            spark, lambda name: spark.read.schema(ddl(INPUT_LAYOUTS[name])).parquet(f"{folder}/{name}.parquet")
-        )
+    def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
+        """Tables stored as `<folder>/<table>.csv` or else `<folder>/<table>.parquet`, each a file or a folder."""
+        files = Folder(spark, folder)
+
+        def open_table(name: str) -> DataFrame:
+            if files.last_name(f"{name}.csv"):
+                return load_csv_tables(folder, Warehouse(spark), [name]).read(name)
+            return spark.read.schema(ddl(INPUT_LAYOUTS[name])).parquet(f"{folder}/{name}.parquet")
+
+        return cls(spark, open_table)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUT_LAYOUTS:
@@ -40,10 +46,3 @@ class Inputs:
         if unknown := tables.keys() - INPUT_LAYOUTS.keys():
             raise ValueError(f"not input tables: {sorted(unknown)}")
         return Inputs(self.spark, lambda name: tables[name] if name in tables else self.table(name))
-
-
-def literal_table(spark: SparkSession, layout: Layout, rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A handful of rows, such as a run's report, as a constant of the plan. No Python worker is started."""
-    records = json.dumps([dict(zip(layout, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(records), f"array<struct<{ddl(layout)}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))

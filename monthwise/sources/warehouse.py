@@ -33,18 +33,16 @@ class Written(NamedTuple):
 
 
 class Warehouse:
-    """A folder of tables with all-or-nothing publishing."""
+    """A folder of tables with all-or-nothing publishing.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Without a `root` it is a new one in scratch storage, which lasts as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, scratch_folder(spark, "warehouse") if root is None else root)
         self._releases = Folder(spark, self.root.child("releases"))
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, label: str) -> Warehouse:
-        """An empty warehouse in scratch storage, for results that need only outlive the query."""
-        return cls(spark, scratch_folder(spark, label))
-
     def current(self) -> Release:
         """The latest release; one without tables if nothing has been published."""
         return Release(self, self._latest_manifest())
@@ -160,10 +158,5 @@ class Draft(Release):
         return stored["parts"]
 
 
-def published(table: str, df: DataFrame) -> DataFrame:
-    """Publish `df` to a temporary warehouse and return it as read back."""
-    return Warehouse.temporary(df.sparkSession, table).publish(table, df)
-
-
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -49,7 +49,7 @@ def models_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     """Makes the models over the given rows; tables that are not named are empty."""
 
     def make(config: ReportingConfig = DEFAULT_CONFIG, **tables: list[dict]) -> Models:
-        return Models.from_parquet(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables), config)
+        return Models.from_folder(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables), config)
 
     return make
 

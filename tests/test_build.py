@@ -17,7 +17,7 @@ from monthwise.plans.snapshots import FACT_SNAPSHOTS, ROLLUP_SNAPSHOTS, store_sn
 from monthwise.quality.checks import ERROR, REPORT_TABLE, VIOLATIONS_TABLE, WARN, run_checks
 from monthwise.quality.reconciliation import coverage_faults, fund_sum_faults, month_count_faults, rollup_faults
 from monthwise.quality.suites import model_suite, staging_suite
-from monthwise.sources.inputs import literal_table
+from monthwise.sources.literals import literal_table
 from monthwise.sources.warehouse import Warehouse
 from tests.builders import Crash, CrashingWarehouse, company, delivery, rate, submission
 from tests.compare import assert_same_rows

@@ -15,7 +15,7 @@ PARAMETERS = ["--as-of", "2026-09-10", "--history-start", "2026-07-01", "--code-
 
 
 def test_a_build_from_csv_publishes_under_the_given_parameters(tmp_path, warehouse):
-    folders = ["--input", write_csv_inputs(tmp_path, **SOUND), "--csv", "--output", warehouse.root.uri]
+    folders = ["--input", write_csv_inputs(tmp_path, **SOUND), "--output", warehouse.root.uri]
     assert main(["build", *folders, *PARAMETERS, "--submission-due-days", "5"]) == 0
     assert_same_rows(warehouse.read("company_kpi_monthly").select("reporting_status"), [("reported",), ("missing",)])
 

@@ -154,7 +154,7 @@ def test_the_raw_table_is_a_faithful_copy_of_the_sample_files(spark, data_root):
     folder = str(data_root / "sf0.001")
     stored = raw_submission_rows(spark, folder)
     loaded = {name for (name,) in stored.select("_file_name").distinct().collect()}
-    files = [file for file in Inputs.from_parquet(spark, folder).extract_files.collect() if file.file_name in loaded]
+    files = [file for file in Inputs.from_folder(spark, folder).extract_files.collect() if file.file_name in loaded]
     assert len(files) > 1
     assert_same_rows(
         stored.select("_file_name", "_extract_date", "_row_number", *SUBMISSION_COLUMNS),
@@ -168,7 +168,7 @@ def test_the_raw_table_is_a_faithful_copy_of_the_sample_files(spark, data_root):
 
 
 def test_a_faithful_load_reconciles(spark, messy_folder):
-    contents = dict(rows_of(Inputs.from_parquet(spark, messy_folder).extract_files.select("file_name", "content")))
+    contents = dict(rows_of(Inputs.from_folder(spark, messy_folder).extract_files.select("file_name", "content")))
     compared = reconcile_raw_load(spark, messy_folder).collect()
     assert compared
     for row in compared:
@@ -201,7 +201,7 @@ def test_freshness_counts_only_sound_files_with_rows(files_of):
 
 
 def test_company_history_does_not_depend_on_the_order_of_arrival(spark, messy_folder, landing, warehouse):
-    files = Inputs.from_parquet(spark, messy_folder).extract_files
+    files = Inputs.from_folder(spark, messy_folder).extract_files
     # Copies of one file travel together, so that the same one of them is loaded as in a single load.
     lot = F.pmod(F.xxhash64("content"), F.lit(3))
     for number in range(3):

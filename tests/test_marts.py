@@ -10,7 +10,7 @@ from monthwise.config import DEFAULT_CONFIG, ReportingConfig
 from monthwise.operators.rollup import portfolio_rollup
 from monthwise.plans.models import Models
 from monthwise.schemas import ROLLUP_LAYOUT, LayoutError, require_layout
-from monthwise.sources.inputs import literal_table
+from monthwise.sources.literals import literal_table
 from monthwise.sources.scratch import materialize
 from tests.builders import company, first_day, months, rate, review, submission
 from tests.compare import assert_same_rows
@@ -172,7 +172,7 @@ def test_companies_without_a_fund_form_a_fund_named_like_the_portfolio(funds):
 
 
 def test_row_order_and_exact_repeats_change_nothing(spark, messy_folder):
-    models = Models.from_parquet(spark, messy_folder, DEFAULT_CONFIG)
+    models = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG)
     raw = models.inputs.kpi_monthly
     scrambled = Models(models.inputs.replace(kpi_monthly=raw.union(raw).repartition(5)), DEFAULT_CONFIG)
     assert_same_rows(scrambled.company_kpi_monthly, models.company_kpi_monthly)

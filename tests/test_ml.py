@@ -50,7 +50,7 @@ def test_there_is_a_score_even_with_nothing_to_learn_from(spark, tmp_path, model
 
 
 def test_lateness_features_ignore_what_came_after_month_end(spark, messy_folder):
-    models, month_end = Models.from_parquet(spark, messy_folder, DEFAULT_CONFIG), date(2025, 10, 31)
+    models, month_end = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG), date(2025, 10, 31)
     known_then = Models(models.as_known_on(month_end).inputs, DEFAULT_CONFIG)
 
     def features(source: Models):

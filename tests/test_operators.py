@@ -20,7 +20,7 @@ from monthwise.operators.linking import connected_groups, one_edit_apart
 from monthwise.operators.ordered import HOT_GROUP_SETTING, exact_spread, sequence_rows
 from monthwise.operators.tables import changed_rows, diff_by_key, sort_by
 from monthwise.session import setting
-from monthwise.sources.inputs import literal_table
+from monthwise.sources.literals import literal_table
 from tests.compare import assert_same_rows, rows_of
 
 

@@ -16,7 +16,7 @@ from monthwise.operators.lookups import look_up, matching, not_matching, salted
 from monthwise.operators.ordered import HOT_GROUP_SETTING
 from monthwise.plans.models import Models
 from monthwise.session import setting
-from monthwise.sources.inputs import literal_table
+from monthwise.sources.literals import literal_table
 from tests.builders import company, review, submission
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -44,7 +44,7 @@ def largest_share(df: DataFrame) -> float:
 
 
 def test_the_fact_is_shuffled_by_company_once_and_stays_there(spark, messy_folder, plan_of):
-    plan = plan_of(Models.from_parquet(spark, messy_folder, DEFAULT_CONFIG).company_kpi_monthly)
+    plan = plan_of(Models.from_folder(spark, messy_folder, DEFAULT_CONFIG).company_kpi_monthly)
     shuffles = [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
     # The companies and the latest versions; then the versions and the small table of corrections.
     assert shuffles.count("company_id") == 2
@@ -58,7 +58,7 @@ def test_a_narrow_report_does_not_pay_for_windows(spark, messy_folder, plan_of):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_nothing_is_broadcast_beyond_the_limit(spark, messy_folder, plan_of):
-    assert "Broadcast" not in plan_of(Models.from_parquet(spark, messy_folder, DEFAULT_CONFIG).portfolio_kpi_monthly)
+    assert "Broadcast" not in plan_of(Models.from_folder(spark, messy_folder, DEFAULT_CONFIG).portfolio_kpi_monthly)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -73,6 +73,20 @@ def test_one_company_month_and_day_is_spread_over_the_tasks(spark, models_of):
         assert largest_share(models.versioned_submissions) < 0.34
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_spark_can_split_a_salted_join_further(spark, plan_of):
+    rows = salted(spark.range(200_000, numPartitions=8).selectExpr("0L AS key", "xxhash64(id) AS n"), ["n"])
+    table = spark.range(10).groupBy(F.col("id").alias("key")).count()
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "64"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k"),
+    ):
+        joined = look_up(rows, table, ["key"])
+        assert joined.toArrow().num_rows == 200_000
+        assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_salting_changes_no_result(spark):
     rows = literal_table(spark, {"key": "string", "n": "int"}, product(["a", "b", None], range(40)))

@@ -24,7 +24,7 @@ def assert_equal_to_a_rebuild(warehouse, folder: str) -> None:
 
 
 def test_batches_add_up_and_touch_only_their_own_buckets(spark, messy_folder, warehouse):
-    models = Models.from_parquet(spark, messy_folder, DEFAULT_CONFIG)
+    models = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG)
     raw, is_straggler = models.inputs.kpi_monthly, F.col("company_code").eqNullSafe("ALPHAA")
     initialise_marts(models.as_known_on(date(2025, 6, 7)), warehouse)
     add_submissions(raw.where(~is_straggler), warehouse, DEFAULT_CONFIG.as_of_date)
@@ -61,22 +61,22 @@ def test_each_kind_of_correction_reaches_its_company(spark, tmp_path, warehouse)
         "fx_rates_monthly": [rate("2026-01", "EUR", 0.5)],
     }
     earlier_folder = write_tables(tmp_path / "earlier", **earlier)
-    initialise_marts(Models.from_parquet(spark, earlier_folder, DEFAULT_CONFIG), warehouse)
+    initialise_marts(Models.from_folder(spark, earlier_folder, DEFAULT_CONFIG), warehouse)
     before, folder = warehouse.read(ROLLUP), write_tables(tmp_path / "later", **later)
-    apply_corrections(Inputs.from_parquet(spark, folder), warehouse)
+    apply_corrections(Inputs.from_folder(spark, folder), warehouse)
     assert_equal_to_a_rebuild(warehouse, folder)
 
     january = beside_earlier_figures(warehouse.read(ROLLUP), before).where("arr_gbp > 0 AND node_type = 'portfolio'")
     assert_same_rows(january.select("companies_reported_before", "companies_reported"), [(6, 8)])
 
     settled = warehouse.current().folders(FACT)
-    apply_corrections(Inputs.from_parquet(spark, folder), warehouse)
+    apply_corrections(Inputs.from_folder(spark, folder), warehouse)
     assert warehouse.current().folders(FACT) == settled
 
 
 def test_all_lookups_can_be_exchanged_at_once(spark, tmp_path, messy_folder, warehouse):
-    inputs = Inputs.from_parquet(spark, messy_folder)
-    others = Inputs.from_parquet(spark, write_tables(tmp_path / "others", **messy_tables(seed=3)))
+    inputs = Inputs.from_folder(spark, messy_folder)
+    others = Inputs.from_folder(spark, write_tables(tmp_path / "others", **messy_tables(seed=3)))
     initialise_marts(Models(others.replace(kpi_monthly=inputs.kpi_monthly), DEFAULT_CONFIG), warehouse)
     apply_corrections(inputs, warehouse)
     assert_equal_to_a_rebuild(warehouse, messy_folder)

@@ -76,9 +76,9 @@ def test_csv_values_survive_loading(warehouse, tmp_path):
     tables["companies"] += [company("#HASH", company_name='back\\slash \\" and\rreturn', sector="007", fund="null")]
     loaded = load_csv_tables(write_csv_inputs(tmp_path, **tables), warehouse)
     for table, layout in BUILD_INPUT_LAYOUTS.items():
-        assert loaded.table(table).dtypes == list(layout.items())
+        assert loaded.read(table).dtypes == list(layout.items())
         expected = [[None if row.get(name) == "" else row.get(name) for name in layout] for row in tables[table]]
-        assert_same_rows(loaded.table(table), expected)
+        assert_same_rows(loaded.read(table), expected)
 
     census = {(row.table_name, row.column_name): row[2:] for row in column_census(loaded).collect()}
     assert census["currency_aliases", "raw_currency"] == (3, 0, 2, 5)
