@@ -12,8 +12,10 @@ WITH doubts AS (
     LEFT JOIN doubts USING (company_id, period_month)
 )
 SELECT policy, period_month, node_type, node_name, sum(heads)::BIGINT AS headcount,
-       fsum(churn * arr_gbp) / nullif(fsum(arr_gbp) FILTER (churn IS NOT NULL), 0) AS gross_churn_pct_arr_weighted,
-       fsum(revenue) / nullif(sum(heads), 0) AS revenue_per_head_gbp,
+       sum((churn * arr_gbp * 2^60)::HUGEINT) / 2^60
+           / nullif(sum((arr_gbp * 2^60)::HUGEINT) FILTER (churn IS NOT NULL) / 2^60, 0)
+           AS gross_churn_pct_arr_weighted,
+       sum((revenue * 2^60)::HUGEINT) / 2^60 / nullif(sum(heads), 0) AS revenue_per_head_gbp,
        sum(odd_heads::INT + odd_churn::INT)::BIGINT AS values_doubtful,
        count(treated.headcount) + count(gross_churn_pct) - if(policy = 'hide', values_doubtful, 0) AS values_shown
 FROM treated GROUP BY policy, period_month, node_type, node_name

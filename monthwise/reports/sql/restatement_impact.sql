@@ -1,8 +1,8 @@
 -- Each node's totals and what restatements contributed to them.
 WITH effects AS (
     SELECT period_month, node_type, node_name, count(*) AS companies,
-           fsum(revenue_restatement_delta_local * fx_rate) AS revenue,
-           fsum(arr_restatement_delta_local * fx_rate) AS arr,
+           sum((revenue_restatement_delta_local * fx_rate * 2^60)::HUGEINT) / 2^60 AS revenue,
+           sum((arr_restatement_delta_local * fx_rate * 2^60)::HUGEINT) / 2^60 AS arr,
            sum(headcount_restatement_delta)::BIGINT AS heads, max(source_extract_date) AS last_restated_at
     FROM fact_by_node WHERE reporting_status = 'reported' AND is_restated
     GROUP BY period_month, node_type, node_name
