@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.flags import is_true
 from monthwise.functions.numbers import or_zero
+from monthwise.functions.reuse import reused
 from monthwise.ingest import transfer
 from monthwise.ingest.records import ends_in_quotes, without_byte_order_mark
 from monthwise.schemas import DELIVERY_LAYOUT, ddl
@@ -123,6 +124,7 @@ class OpenFiles:
         return cuts.select(*blocks.columns, F.coalesce(F.lead("start").over(file), "size_bytes").alias("stop"))
 
 
+@reused
 def chunk_text() -> Column:
     """A chunk's `content` as text, without the byte-order mark that may open a file."""
     text = F.col("content").cast("string")

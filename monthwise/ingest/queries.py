@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_CONFIG, ReportingConfig
 from monthwise.ingest.assurance import cells_lost_in_typing, freshness, reconcile
@@ -36,13 +37,13 @@ def check_extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the files into the raw layer and say of each whether it was loaded, skipped or rejected."""
-    ledger = _loaded(spark, data_dir, output_dir).ledger_with_row_counts()
+    ledger = _loaded(spark, data_dir, output_dir=output_dir).ledger_with_row_counts()
     return ledger.select("file_name", "feed_id", "table_name", "extract_date", "outcome", "duplicate_of", "rows_loaded")
 
 
 def raw_submission_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw submissions table: every loaded record as text, traceable to its file and position."""
-    return _loaded(spark, data_dir, output_dir).rows("kpi_monthly")
+    return _loaded(spark, data_dir, "kpi_monthly", output_dir=output_dir).rows("kpi_monthly")
 
 
 def reconcile_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,12 @@ def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions added, deleted or edited in place between each feed's consecutive extracts."""
-    return submission_changes(_loaded(spark, data_dir))
+    return submission_changes(_loaded(spark, data_dir, "kpi_monthly"))
 
 
 def company_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's attributes over time, merged from the successive company extracts."""
-    return merge_company_history(_loaded(spark, data_dir), Warehouse(spark))
+    return merge_company_history(_loaded(spark, data_dir, "companies"), Warehouse(spark))
 
 
 def restatements_since_last_load(
@@ -87,11 +88,12 @@ def restatements_since_last_load(
     return Warehouse(spark, output_dir).publish("restatements_since_last_load", detected)
 
 
-def _landed(spark: SparkSession, data_dir: str) -> LandingFolder:
-    landing = LandingFolder(spark)
-    landing.deliver(Inputs.from_folder(spark, data_dir).extract_files)
+def _landed(spark: SparkSession, data_dir: str, *tables: str) -> LandingFolder:
+    """Land the files of `tables`, or of all. Equal bytes cannot be sound for two tables, so no outcome changes."""
+    files, landing = Inputs.from_folder(spark, data_dir).extract_files, LandingFolder(spark)
+    landing.deliver(files.where(F.col("table_name").isin(*tables)) if tables else files)
     return landing
 
 
-def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> RawLayer:
-    return load_files(_landed(spark, data_dir), Warehouse(spark, output_dir))
+def _loaded(spark: SparkSession, data_dir: str, *tables: str, output_dir: str | None = None) -> RawLayer:
+    return load_files(_landed(spark, data_dir, *tables), Warehouse(spark, output_dir))

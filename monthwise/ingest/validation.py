@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.flags import first_label
+from monthwise.functions.flags import first_label, named
+from monthwise.functions.reuse import reused
 from monthwise.ingest.landing import chunk_text
 from monthwise.ingest.records import has_width, split_cells, split_records, unquote
 from monthwise.schemas import DELIVERY_LAYOUT, EXTRACT_LAYOUTS, Layout
@@ -20,16 +21,8 @@ BAD_ROW = "bad_row"
 
 def inspect_chunks(chunks: DataFrame) -> DataFrame:
     """Replace each chunk's `content` by the little that the verdict and the loading need to know about it."""
-    text, records = F.col("text"), F.col("records")
-    split = chunks.withColumn("text", chunk_text()).withColumn("records", split_records(text))
-    findings = {
-        "digest": F.sha2("content", 256),
-        "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
-        "is_well_formed": _per_table(lambda layout: has_width(text, len(layout))),
-        "record_count": F.size(records),
-        "first_record": F.get(records, 0),
-    }
-    return split.withColumns(findings).drop("content", "text", "records")
+    split = chunks.withColumn("text", chunk_text()).withColumn("records", split_records(F.col("text")))
+    return split.withColumns(_chunk_findings()).drop("content", "text", "records")
 
 
 def judge_files(inspected: DataFrame) -> DataFrame:
@@ -38,27 +31,8 @@ def judge_files(inspected: DataFrame) -> DataFrame:
     `row_count` counts a sound file's data records; `missing_columns` and `extra_columns` explain a bad header.
     Cell values are not judged. The checksum of a file of one chunk is its SHA-256.
     """
-    digests = F.sort_array(F.collect_list(F.struct("start", "digest"))).getField("digest")
-    files = inspected.groupBy(*DELIVERY_LAYOUT).agg(
-        F.when(F.count("*") == 1, digests[0]).otherwise(F.sha2(F.array_join(digests, ""), 256)).alias("checksum"),
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.bool_and("is_well_formed").alias("is_well_formed"),
-        F.sum("record_count").alias("record_count"),
-        F.min_by("first_record", F.when(F.col("record_count") > 0, F.col("start"))).alias("first_record"),
-    )
-    header = F.coalesce(F.transform(split_cells(F.col("first_record")), unquote), F.array())
-    expected = _per_table(lambda layout: F.lit(list(layout)))
-    is_utf8 = F.col("is_utf8")
-    faults = {NOT_UTF8: ~is_utf8, BAD_HEADER: ~F.col("header").eqNullSafe(expected), BAD_ROW: ~F.col("is_well_formed")}
-    judged = files.withColumn("header", header).withColumn("verdict", first_label(faults, otherwise=OK))
-    return judged.select(
-        *DELIVERY_LAYOUT,
-        "checksum",
-        "verdict",
-        F.when(F.col("verdict") == OK, F.col("record_count") - 1).alias("row_count"),
-        F.when(is_utf8, F.array_except(expected, "header")).alias("missing_columns"),
-        F.when(is_utf8, F.filter("header", lambda cell: ~F.array_contains(expected, cell))).alias("extra_columns"),
-    )
+    files = inspected.groupBy(*DELIVERY_LAYOUT).agg(*named(_file_findings()))
+    return files.select(*DELIVERY_LAYOUT, "checksum", *named(_judgement()))
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -66,6 +40,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     return judge_files(inspect_chunks(files.withColumn("start", F.lit(0))))
 
 
+@reused
 def rejection_reason() -> Column:
     """A judged file's verdict in words for an alert; null if the file is sound."""
     return (
@@ -83,6 +58,45 @@ def rejection_reason() -> Column:
     )
 
 
+@reused
+def _chunk_findings() -> Mapping[str, Column]:
+    return {
+        "digest": F.sha2("content", 256),
+        "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
+        "is_well_formed": _per_table(lambda layout: has_width(F.col("text"), len(layout))),
+        "record_count": F.size("records"),
+        "first_record": F.get("records", 0),
+    }
+
+
+@reused
+def _file_findings() -> Mapping[str, Column]:
+    """Aggregates over a file's chunks. The list of digests grows by one per chunk, not per row."""
+    digests = F.sort_array(F.collect_list(F.struct("start", "digest"))).getField("digest")
+    first_record = F.min_by("first_record", F.when(F.col("record_count") > 0, F.col("start")))
+    return {
+        "checksum": F.when(F.count("*") == 1, digests[0]).otherwise(F.sha2(F.array_join(digests, ""), 256)),
+        "is_utf8": F.bool_and("is_utf8"),
+        "is_well_formed": F.bool_and("is_well_formed"),
+        "record_count": F.sum("record_count"),
+        "header": F.coalesce(F.transform(split_cells(first_record), unquote), F.array()),
+    }
+
+
+@reused
+def _judgement() -> Mapping[str, Column]:
+    header, is_utf8 = F.col("header"), F.col("is_utf8")
+    expected = _per_table(lambda layout: F.lit(list(layout)))
+    faults = {NOT_UTF8: ~is_utf8, BAD_HEADER: ~header.eqNullSafe(expected), BAD_ROW: ~F.col("is_well_formed")}
+    verdict = first_label(faults, otherwise=OK)
+    return {
+        "verdict": verdict,
+        "row_count": F.when(verdict == OK, F.col("record_count") - 1),
+        "missing_columns": F.when(is_utf8, F.array_except(expected, header)),
+        "extra_columns": F.when(is_utf8, F.filter(header, lambda cell: ~F.array_contains(expected, cell))),
+    }
+
+
 def _per_table(value_for: Callable[[Layout], Column]) -> Column:
     """The value that goes with the layout which the row's `table_name` names; null for an unknown table."""
     return F.coalesce(

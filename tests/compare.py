@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -36,8 +37,10 @@ def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The two hold the same rows equally often. Doubles may differ in their last digits."""
-    left, right = (_sorted(rows_of(side) if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    for found, wanted in zip(left, right, strict=False):
+    left, right = (rows_of(side) if isinstance(side, DataFrame) else list(side) for side in (actual, expected))
+    if Counter(map(repr, left)) == Counter(map(repr, right)):
+        return
+    for found, wanted in zip(_sorted(left), _sorted(right), strict=False):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
     assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"
 
