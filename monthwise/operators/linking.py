@@ -49,14 +49,25 @@ def connected_groups(memberships: DataFrame, member: str, key: str) -> DataFrame
     """Connect members that share a key, over chains of any length.
 
     Returns `member` and `group_id`, the least member of its group, for every member that is not itself the
-    least. This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    least.
+    """
+    # A shared key is a star around its least member.
+    hubs = memberships.groupBy(key).agg(F.min(member).alias("low"), F.max(member).alias("top")).where("low < top")
+    return linked_groups(look_up(salted(memberships), hubs.drop("top"), [key], "inner").select(member, "low"))
+
+
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """Connect the members that the two columns of `pairs` link, over chains of any length.
+
+    Returns the first column and `group_id`, the least member of its group, for every member that is not itself
+    the least. This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014): the number of passes grows with the logarithm of a chain's length, and the
     number of links never grows.
     """
-    # Each link points from a `high` to a `low` member. A shared key is a star around its least member.
-    hubs = memberships.groupBy(key).agg(F.min(member).alias("low"), F.max(member).alias("top")).where("low < top")
-    spokes = look_up(salted(memberships), hubs.drop("top"), [key], "inner").select(F.col(member).alias("high"), "low")
-    links = materialize(spokes.where(F.col("high") != F.col("low")).distinct(), "links")
+    member, other = pairs.columns
+    # Each link points from a `high` to a `low` member.
+    pointing = pairs.select(F.greatest(member, other).alias("high"), F.least(member, other).alias("low"))
+    links = materialize(pointing.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links.toDF(member, "group_id")

@@ -13,8 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.session import estimated_bytes
+
 SALT = "_salt"
 SALT_VALUES = 16
+MAX_HOT_KEYS = 10_000
 
 
 def salted(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +51,30 @@ def look_up(
     return rows.join(table.withColumnsRenamed(theirs), is_match, how).drop(*theirs.values())
 
 
+def join_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = 20_000
+) -> DataFrame:
+    """Join two large tables when one key may dominate `rows`.
+
+    Each key gets as many salt values as it needs to leave about `slice_rows` rows on each, and `table` is copied
+    only for keys that need several. That takes one more pass over the keys of `rows`, so give it a stored table.
+    At most `MAX_HOT_KEYS` hashes and counts are broadcast. Any other key has less than one row in `MAX_HOT_KEYS`,
+    and is joined whole.
+    """
+    key = F.xxhash64(*keys).alias("_key")
+    hot = rows.groupBy(key).count().where(F.col("count") > slice_rows).orderBy(F.desc("count"), "_key")
+    ways = F.broadcast(hot.limit(MAX_HOT_KEYS).select("_key", F.ceil(F.col("count") / slice_rows).alias("_ways")))
+
+    def with_ways(side: DataFrame) -> DataFrame:
+        return side.select("*", key).join(ways, "_key", "left").fillna({"_ways": 1})
+
+    plain = [field.name for field in rows.schema if field.dataType.typeName() not in ("array", "binary", "map")]
+    salt = F.pmod(F.xxhash64(*plain, F.spark_partition_id()), "_ways").cast("int")
+    copies = F.posexplode(F.array_repeat(F.struct(*table.columns), F.col("_ways").cast("int"))).alias(SALT, "copy")
+    sliced = with_ways(rows).select(*rows.columns, salt.alias(SALT))
+    return sliced.join(with_ways(table).select(copies).select(SALT, "copy.*"), [*keys, SALT], how).drop(SALT)
+
+
 def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, however skewed, whose key occurs in the smaller `table`."""
     return _filter_by(rows, table, keys, "left_semi")
@@ -63,6 +90,6 @@ def _filter_by(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which rests on file sizes, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit

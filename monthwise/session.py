@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -66,6 +66,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, which rests on file sizes. It runs no job."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that small ones do not leave the cluster idle. Results keep order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -60,11 +60,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create_bytes` for a UTF-8 file."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
         pending = self._path_type(self.child(f"_pending-{uuid4().hex}"))
         stream = self._fs.create(pending, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(pending, self._path_type(self.child(name))):

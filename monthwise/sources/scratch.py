@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.session import setting
 from monthwise.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -35,9 +37,34 @@ def scratch_table(spark: SparkSession, df: DataFrame, label: str) -> Iterator[Da
         yield _store(spark, df, folder)
 
 
-def _store(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+class Workspace(ExitStack):
+    """The scratch tables of a job with several large steps, for use in a `with` block.
+
+    A step's shuffle files go as soon as its table is written, and the tables go when the block ends. The job
+    therefore needs disk for its largest step, not for all of them together.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__()
+        self._spark, self._label = spark, label
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute `df` into a table that lasts until the block ends."""
+        shared = Folder(self._spark, _shared_folder(self._spark))
+        return self._write(df, self.enter_context(shared.borrowed(f"monthwise-{self._label}")))
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute `df` into a table that outlasts the block, as the job's result must."""
+        return self._write(df, scratch_folder(self._spark, self._label))
+
+    def _write(self, df: DataFrame, folder: str) -> DataFrame:
+        with setting(self._spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            return _store(self._spark, df, folder, "zstd")
+
+
+def _store(spark: SparkSession, df: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     path = f"{folder}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
