@@ -52,17 +52,23 @@ def look_up(
 
 
 def join_skewed(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = 20_000
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    slice_rows: int = 20_000,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join two large tables when one key may dominate `rows`.
 
     Each key gets as many salt values as it needs to leave about `slice_rows` rows on each, and `table` is copied
-    only for keys that need several. That takes one more pass over the keys of `rows`, so give it a stored table.
-    At most `MAX_HOT_KEYS` hashes and counts are broadcast. Any other key has less than one row in `MAX_HOT_KEYS`,
-    and is joined whole.
+    only for keys that need several. That takes one more pass over the keys of `rows`, unless the caller has their
+    `counts` already. At most `MAX_HOT_KEYS` hashes and counts are broadcast. Any other key has less than one row
+    in `MAX_HOT_KEYS`, and is joined whole.
     """
     key = F.xxhash64(*keys).alias("_key")
-    hot = rows.groupBy(key).count().where(F.col("count") > slice_rows).orderBy(F.desc("count"), "_key")
+    counts = rows.groupBy(key).count() if counts is None else counts.select(key, "count")
+    hot = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count"), "_key")
     ways = F.broadcast(hot.limit(MAX_HOT_KEYS).select("_key", F.ceil(F.col("count") / slice_rows).alias("_ways")))
 
     def with_ways(side: DataFrame) -> DataFrame:
