@@ -25,8 +25,9 @@ def reconcile(landing: LandingFolder, raw: RawLayer) -> DataFrame:
 
     The checksum is the sum of the cells' hashes: order does not matter, and any cell altered, lost or repeated does.
     """
-    sizes = landing.manifest().select("file_name", "size_bytes").distinct()
-    files = landing.open(raw.loaded_files().select("file_name", "table_name").join(sizes, "file_name"))
+    delivery = ["file_name", "delivered_at"]
+    sizes = landing.manifest().select(*delivery, "size_bytes").distinct()
+    files = landing.open(raw.loaded_files().select(*delivery, "table_name").join(sizes, delivery))
     chunks = materialize(inspect_chunks(files.read(files.chunks())), "chunks")
 
     compared = []

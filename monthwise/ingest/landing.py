@@ -21,15 +21,18 @@ from monthwise.functions.numbers import or_zero
 from monthwise.functions.reuse import reused
 from monthwise.ingest import transfer
 from monthwise.ingest.records import ends_in_quotes, without_byte_order_mark
-from monthwise.schemas import DELIVERY_LAYOUT, ddl
+from monthwise.operators.tables import spread
+from monthwise.schemas import DELIVERY_LAYOUT, Layout, ddl
 from monthwise.sources.files import Folder
 from monthwise.sources.scratch import scratch_folder
 
 MANIFEST_LAYOUT = {**DELIVERY_LAYOUT, "size_bytes": "bigint"}
 
-# The checksum of a larger file depends on this, so it must stay the same for the life of a raw layer.
 CHUNK_BYTES = 16 << 20
 
+# A file's checksum is made from blocks of this size, however the file is cut for reading. It is part of the format.
+DIGEST_BYTES = 16 << 20
+
 _TASK_BYTES = 128 << 20
 
 # The transfer functions travel with the tasks, so the executors need not have this package installed.
@@ -49,7 +52,7 @@ class LandingFolder:
     def deliver(self, files: DataFrame) -> None:
         """Land files that are held as rows, with the columns of `schemas.DELIVERY_LAYOUT` and their `content`."""
         sized = files.select(*DELIVERY_LAYOUT, F.length("content").cast("bigint").alias("size_bytes"), "content")
-        landed = sized.mapInArrow(partial(transfer.write_files, self._files), ddl(MANIFEST_LAYOUT))
+        landed = spread(sized).mapInArrow(partial(transfer.write_files, self._files), ddl(MANIFEST_LAYOUT))
         landed.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(self._manifest, mode="append")
 
     def manifest(self) -> DataFrame:
@@ -87,11 +90,18 @@ class OpenFiles:
         return whole.unionByName(self._cut_between_records(self._files.where(is_large)))
 
     def read(self, chunks: DataFrame) -> DataFrame:
-        """Add the bytes of each chunk as `content`."""
+        """Add the bytes of each chunk as `content`. A file that is missing, or has another size, fails the job."""
+        return self._read(chunks, None, {"content": "binary"})
+
+    def examine(self, chunks: DataFrame) -> DataFrame:
+        """Add `content` and the `digests` for the checksum. A file that is missing, or has another size, has none."""
+        return self._read(chunks, DIGEST_BYTES, {"content": "binary", "digests": "array<string>"})
+
+    def _read(self, chunks: DataFrame, digest_bytes: int | None, added: Layout) -> DataFrame:
         # The rows are tiny and the work behind them is not, so the number of tasks is not left to Spark.
-        spread = chunks.repartition(self._tasks, "file_name", "start")
-        layout = {**dict(chunks.dtypes), "content": "binary"}
-        return spread.mapInArrow(partial(transfer.read_ranges, self._folder), ddl(layout))
+        dealt = chunks.repartition(self._tasks, "file_name", "start")
+        layout = {**dict(chunks.dtypes), **added}
+        return dealt.mapInArrow(partial(transfer.read_ranges, self._folder, digest_bytes), ddl(layout))
 
     def _cut_between_records(self, files: DataFrame) -> DataFrame:
         """Cut at line starts, then drop the cuts that fall within a quoted cell.
@@ -101,7 +111,7 @@ class OpenFiles:
         """
         starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(self._chunk_bytes))
         blocks = files.withColumn("start", F.explode(starts))
-        scanned = self.read(blocks.withColumn("stop", F.col("start") + self._chunk_bytes)).select(
+        scanned = self.examine(blocks.withColumn("stop", F.col("start") + self._chunk_bytes)).select(
             *blocks.columns,
             ends_in_quotes(chunk_text(), starts_in_quotes=False).alias("opens"),
             ends_in_quotes(chunk_text(), starts_in_quotes=True).alias("stays_open"),

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.flags import first_label
+from monthwise.functions.flags import first_label, is_true
 from monthwise.functions.numbers import or_zero
 from monthwise.functions.reuse import reused
 from monthwise.functions.text import parse_literal
@@ -23,7 +23,7 @@ from monthwise.ingest.validation import OK, inspect_chunks, judge_files, rejecti
 from monthwise.operators.lookups import look_up, matching, salted
 from monthwise.operators.ordered import latest_per_key
 from monthwise.operators.tables import union_all
-from monthwise.schemas import EXTRACT_LAYOUTS
+from monthwise.schemas import EXTRACT_LAYOUTS, INPUT_LAYOUTS
 from monthwise.session import concurrently
 from monthwise.sources.scratch import materialize, scratch_table
 from monthwise.sources.warehouse import Draft, Release, Warehouse
@@ -53,15 +53,20 @@ def raw_table(table: str) -> str:
 
 
 def load_files(landing: LandingFolder, warehouse: Warehouse, deliveries: DataFrame | None = None) -> RawLayer:
-    """Load the delivered files that the ledger does not list yet, and return the raw layer afterwards.
+    """Load the deliveries that the ledger does not list yet, and return the raw layer afterwards.
 
-    Bad files are rejected whole, and files whose bytes are loaded already are skipped. `deliveries` are the
-    manifest rows to consider; by default all of them.
+    Bad, missing and cut-off files are rejected whole, and files whose bytes are loaded already are skipped. A name
+    that is delivered again at a later time is judged again. Raw rows are traced by that name, though, so once one
+    file has been loaded under it, others are rejected with an alert. `deliveries` are the manifest rows to
+    consider; by default all of them.
     """
     draft = warehouse.draft()
-    pending = (landing.manifest() if deliveries is None else deliveries).transform(_first_deliveries)
+    # The folder holds only the last file of each name.
+    pending = latest_per_key(landing.manifest() if deliveries is None else deliveries, ["file_name"], ["delivered_at"])
     if LEDGER in draft:
-        pending = pending.join(draft.read(LEDGER), "file_name", "left_anti")
+        seen = draft.read(LEDGER).selectExpr("file_name AS seen_name", "delivered_at AS seen_at")
+        is_seen = F.expr("file_name = seen_name AND (delivered_at > seen_at) IS NOT TRUE")
+        pending = pending.join(seen, is_seen, "left_anti")
     files = landing.open(pending)
     if LEDGER in draft and not files.count:
         return RawLayer(warehouse.current())
@@ -70,7 +75,7 @@ def load_files(landing: LandingFolder, warehouse: Warehouse, deliveries: DataFra
         records = read_records(files, chunks, table)
         draft.append(raw_table(table), records.selectExpr(*EXTRACT_LAYOUTS[table], *_PROVENANCE))
 
-    with scratch_table(draft.spark, inspect_chunks(files.read(files.chunks())), "chunks") as inspected:
+    with scratch_table(draft.spark, inspect_chunks(files.examine(files.chunks())), "chunks") as inspected:
         entries = draft.append(LEDGER, _ledger_entries(judge_files(inspected), draft))
         loading = entries.where(F.col("outcome") == LOADED).select("file_name", "checksum", "loaded_at")
         accepted = inspected.join(loading, "file_name")
@@ -84,7 +89,7 @@ def read_records(files: OpenFiles, chunks: DataFrame, table: str) -> DataFrame:
     `chunks` come from `inspect_chunks`, whose record counts let every task number its own rows.
     """
     so_far = Window.partitionBy("file_name").orderBy("start")
-    own = chunks.where(F.col("table_name") == table).drop("first_record")
+    own = chunks.where(F.col("table_name") == table).drop("first_record", "digests")
     counted = own.withColumn("records_before", F.sum("record_count").over(so_far) - F.col("record_count"))
     return (
         files.read(counted)
@@ -93,7 +98,7 @@ def read_records(files: OpenFiles, chunks: DataFrame, table: str) -> DataFrame:
         # The header is number 0.
         .where("row_number > 0")
         .withColumn("cells", split_cells(F.col("record")))
-        .withColumns({name: _cell_text(index) for index, name in enumerate(EXTRACT_LAYOUTS[table])})
+        .withColumns({name: _cell_text(index) for index, name in enumerate(INPUT_LAYOUTS[table])})
     )
 
 
@@ -103,29 +108,24 @@ def _cell_text(index: int) -> Column:
     return F.when(~cell.isin("", '""'), unquote(cell))
 
 
-def _first_deliveries(manifest: DataFrame) -> DataFrame:
-    details = [name for name in manifest.columns if name != "file_name"]
-    first = manifest.groupBy("file_name").agg(F.min_by(F.struct(*details), "delivered_at").alias("first"))
-    return first.select("file_name", "first.*")
-
-
 def _ledger_entries(judged: DataFrame, draft: Draft) -> DataFrame:
     """Decide each file's outcome. Of sound files with equal bytes, the one loaded or delivered first is loaded."""
     entries = judged.withColumns({"load_number": F.lit(draft.number), "loaded_at": F.lit(datetime.now(UTC))})
     precedence = ["load_number", "delivered_at", "file_name"]
-    is_sound = F.col("verdict") == OK
-    contenders = entries.where(is_sound).select("checksum", *precedence)
-    if LEDGER in draft:
-        contenders = contenders.union(RawLayer(draft).loaded_files().select(*contenders.columns))
-    contents = contenders.groupBy("checksum").agg(F.min(F.struct(*precedence)).alias("first"), F.count("*").alias("n"))
-    originals = contents.where("n > 1").selectExpr("checksum", "first.file_name AS original")
+    loaded = (RawLayer(draft).loaded_files() if LEDGER in draft else entries.limit(0)).select("checksum", *precedence)
+    named = entries.join(loaded.selectExpr("file_name", "checksum AS loaded_checksum"), "file_name", "left")
+    is_name_taken = is_true(F.col("checksum") != F.col("loaded_checksum"))
+    is_sound = (F.col("verdict") == OK) & ~is_name_taken
 
-    is_copy = is_sound & (F.col("original") != F.col("file_name"))
-    return look_up(salted(entries, ["file_name"]), originals, ["checksum"]).select(
+    contenders = named.where(is_sound).select(*loaded.columns).union(loaded)
+    contents = contenders.groupBy("checksum").agg(F.min(F.struct(*precedence)).alias("first"), F.count("*").alias("n"))
+    is_copy = is_sound & (F.col("first") != F.struct(*precedence))
+    name_alert = F.when(is_name_taken, "another file has been loaded under this name; send it under a new one")
+    return look_up(salted(named, ["file_name"]), contents.where("n > 1"), ["checksum"]).select(
         *entries.columns,
         first_label({REJECTED: ~is_sound, SKIPPED: is_copy}, otherwise=LOADED).alias("outcome"),
-        F.when(is_copy, F.col("original")).alias("duplicate_of"),
-        rejection_reason().alias("alert"),
+        F.when(is_copy, F.col("first.file_name")).alias("duplicate_of"),
+        F.coalesce(rejection_reason(), name_alert).alias("alert"),
     )
 
 
@@ -136,7 +136,7 @@ class RawLayer:
         self.release = release
 
     def ledger(self) -> DataFrame:
-        """One row per file seen: its delivery, verdict and `outcome`, and an `alert` if it was rejected."""
+        """One row per delivery seen: its file, verdict and `outcome`, and an `alert` if it was rejected."""
         return self.release.read(LEDGER)
 
     def loaded_files(self, table: str | None = None) -> DataFrame:
@@ -165,7 +165,8 @@ class RawLayer:
     def ledger_with_row_counts(self) -> DataFrame:
         """The ledger with `rows_loaded`, counted in the raw tables and not taken from the ledger's word."""
         counts = self.positions().groupBy(F.col("_file_name").alias("file_name")).agg(F.count("*").alias("rows_loaded"))
-        return self.ledger().join(counts, "file_name", "left").withColumn("rows_loaded", or_zero("rows_loaded"))
+        own_rows = or_zero(F.when(F.col("outcome") == LOADED, F.col("rows_loaded")))
+        return self.ledger().join(counts, "file_name", "left").withColumn("rows_loaded", own_rows)
 
     def extract_dates(self) -> list[date]:
         """The days for which a file has been loaded, oldest first."""

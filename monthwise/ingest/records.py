@@ -20,7 +20,9 @@ _CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!")){_UNQUOTED}'
 _CELL = rf'(?:"{_IN_QUOTES}"?)?+{_UNQUOTED}'
 _RECORD_END = r"(?:\r?\n|\z)"
 _QUOTELESS_RECORD = rf'[^"\r\n]++(?={_RECORD_END})'
-_NEXT_RECORD = rf"(?:\r?\n)*+({_QUOTELESS_RECORD}|{_CELL}(?:,{_CELL})*+)"
+_RECORD = rf"{_QUOTELESS_RECORD}|{_CELL}(?:,{_CELL})*+"
+_EMPTY_LINES = r"(?:\r?\n)*+"
+_NEXT_RECORD = rf"{_EMPTY_LINES}({_RECORD})"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -33,6 +35,16 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1), "")
 
 
+def first_record(text: Column) -> Column:
+    """The first record of `text`; null if there is none."""
+    return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
+
+
+def count_records(text: Column) -> Column:
+    """The number of records. Each is reduced to its first character, so that no array of them is built."""
+    return F.length(F.regexp_replace(text, rf"{_EMPTY_LINES}(?:\z|(?=((?s:.)))(?:{_RECORD}))", "$1"))
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a record, as an array, still in their quotes."""
     by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from uuid import uuid4
 
 import pyarrow as pa
@@ -38,22 +39,37 @@ def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield batch.drop_columns(["content"])
 
 
-def read_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add `content` to each row: the lines of its file that begin at or after byte `start` and before `stop`."""
+def read_ranges(folder: str, digest_bytes: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `content` to each row: the lines of its file that begin at or after byte `start` and before `stop`.
+
+    A file that is missing or lacks its `size_bytes` is an error, unless `digest_bytes` is given. Then such a file
+    has null content, and the rows also get the `digests` of the blocks of that size which begin in their range.
+    """
     system, root = _open(folder)
     for batch in batches:
-        contents, held = [], 0
+        found, held = [], 0
         for done, row in enumerate(batch.select(["file_name", "size_bytes", "start", "stop"]).to_pylist(), start=1):
-            with system.open_input_file(_path(root, row["file_name"])) as file:
-                if file.size() != row["size_bytes"]:
-                    raise OSError(f"{row['file_name']} has {file.size()} bytes; its manifest says {row['size_bytes']}")
-                start, stop = _next_line_start(file, row["start"]), _next_line_start(file, row["stop"])
-                contents.append(file.read_at(stop - start, start))
-            held += stop - start
+            found.append(_read_range(system, _path(root, row.pop("file_name")), digest_bytes, **row))
+            held += len(found[-1][0] or b"")
             if held >= _BATCH_BYTES or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+                contents, digests = zip(*found, strict=True)
+                rows = batch[done - len(found) : done].append_column("content", pa.array(contents, pa.binary()))
+                yield rows.append_column("digests", pa.array(digests, pa.list_(pa.string()))) if digest_bytes else rows
+                found, held = [], 0
+
+
+def _read_range(
+    system: fs.FileSystem, path: str, digest_bytes: int | None, size_bytes: int, start: int, stop: int
+) -> tuple[bytes | None, list[str]]:
+    if system.get_file_info(path).size != size_bytes:
+        if not digest_bytes:
+            raise OSError(f"{path} no longer has the {size_bytes} bytes that were validated")
+        return None, []
+    with system.open_input_file(path) as file:
+        blocks = range(start + -start % digest_bytes, min(stop, size_bytes), digest_bytes) if digest_bytes else ()
+        digests = [sha256(file.read_at(min(digest_bytes, size_bytes - at), at)).hexdigest() for at in blocks]
+        start, stop = _next_line_start(file, start), _next_line_start(file, stop)
+        return file.read_at(stop - start, start), digests
 
 
 def _next_line_start(file: pa.NativeFile, offset: int) -> int:

@@ -10,41 +10,48 @@ from pyspark.sql import functions as F
 from monthwise.functions.flags import first_label, named
 from monthwise.functions.reuse import reused
 from monthwise.ingest.landing import chunk_text
-from monthwise.ingest.records import has_width, split_cells, split_records, unquote
-from monthwise.schemas import DELIVERY_LAYOUT, EXTRACT_LAYOUTS, Layout
+from monthwise.ingest.records import count_records, first_record, has_width, split_cells, unquote
+from monthwise.operators.tables import spread
+from monthwise.schemas import DELIVERY_LAYOUT, EXTRACT_LAYOUTS, INPUT_LAYOUTS, Layout
 
 OK = "ok"
+INCOMPLETE = "incomplete"
 NOT_UTF8 = "not_utf8"
 BAD_HEADER = "bad_header"
 BAD_ROW = "bad_row"
 
+EXTRACT_TABLES = tuple(EXTRACT_LAYOUTS)
 
-def inspect_chunks(chunks: DataFrame) -> DataFrame:
+
+def inspect_chunks(chunks: DataFrame, tables: tuple[str, ...] = EXTRACT_TABLES) -> DataFrame:
     """Replace each chunk's `content` by the little that the verdict and the loading need to know about it."""
-    split = chunks.withColumn("text", chunk_text()).withColumn("records", split_records(F.col("text")))
-    return split.withColumns(_chunk_findings()).drop("content", "text", "records")
+    return chunks.withColumn("text", chunk_text()).withColumns(_chunk_findings(tables)).drop("content", "text")
 
 
-def judge_files(inspected: DataFrame) -> DataFrame:
-    """One row per file of the inspected chunks, with its `checksum` and `verdict`.
+def judge_files(inspected: DataFrame, tables: tuple[str, ...] = EXTRACT_TABLES) -> DataFrame:
+    """One row per file of the inspected chunks, with its `checksum` and `verdict`. Only `tables` can be sound.
 
     `row_count` counts a sound file's data records; `missing_columns` and `extra_columns` explain a bad header.
-    Cell values are not judged. The checksum of a file of one chunk is its SHA-256.
+    Cell values are not judged. The checksum chains the SHA-256 of blocks at fixed offsets, so it depends on the
+    file's bytes alone.
     """
-    files = inspected.groupBy(*DELIVERY_LAYOUT).agg(*named(_file_findings()))
-    return files.select(*DELIVERY_LAYOUT, "checksum", *named(_judgement()))
+    delivery = [name for name in DELIVERY_LAYOUT if name in inspected.columns]
+    files = inspected.groupBy(*delivery).agg(*named(_file_findings()))
+    return files.select(*delivery, "checksum", *named(_judgement(tables)))
 
 
 def validate_files(files: DataFrame) -> DataFrame:
-    """`judge_files` for files that are held as rows, with their `content`, and need not be landed."""
-    return judge_files(inspect_chunks(files.withColumn("start", F.lit(0))))
+    """The verdicts of `judge_files` for files that are held as rows, with their `content`, and need not be landed."""
+    chunks = spread(files).withColumns({"start": F.lit(0), "digests": F.array().cast("array<string>")})
+    return judge_files(inspect_chunks(chunks)).drop("checksum")
 
 
 @reused
 def rejection_reason() -> Column:
     """A judged file's verdict in words for an alert; null if the file is sound."""
     return (
-        F.when(F.col("verdict") == NOT_UTF8, "the file is not valid UTF-8")
+        F.when(F.col("verdict") == INCOMPLETE, "the file is missing or does not have the size in its manifest")
+        .when(F.col("verdict") == NOT_UTF8, "the file is not valid UTF-8")
         .when(F.col("verdict") == BAD_ROW, "a record has the wrong number of cells or an unclosed quote")
         .when(
             F.col("verdict") == BAD_HEADER,
@@ -59,35 +66,44 @@ def rejection_reason() -> Column:
 
 
 @reused
-def _chunk_findings() -> Mapping[str, Column]:
+def _chunk_findings(tables: tuple[str, ...]) -> Mapping[str, Column]:
+    text = F.col("text")
     return {
-        "digest": F.sha2("content", 256),
+        "is_complete": F.isnotnull("content"),
         "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
-        "is_well_formed": _per_table(lambda layout: has_width(F.col("text"), len(layout))),
-        "record_count": F.size("records"),
-        "first_record": F.get("records", 0),
+        "is_well_formed": _per_table(tables, lambda layout: has_width(text, len(layout))),
+        "record_count": count_records(text),
+        "first_record": first_record(text),
     }
 
 
 @reused
 def _file_findings() -> Mapping[str, Column]:
-    """Aggregates over a file's chunks. The list of digests grows by one per chunk, not per row."""
-    digests = F.sort_array(F.collect_list(F.struct("start", "digest"))).getField("digest")
-    first_record = F.min_by("first_record", F.when(F.col("record_count") > 0, F.col("start")))
+    """Aggregates over a file's chunks. The list of digests grows by one per block, not per row."""
+
+    def chain(so_far: Column, digest: Column) -> Column:
+        return F.coalesce(F.sha2(F.concat(so_far, digest), 256), digest)
+
+    digests = F.flatten(F.sort_array(F.collect_list(F.struct("start", "digests"))).getField("digests"))
+    header = F.min_by("first_record", F.when(F.col("record_count") > 0, F.col("start")))
     return {
-        "checksum": F.when(F.count("*") == 1, digests[0]).otherwise(F.sha2(F.array_join(digests, ""), 256)),
-        "is_utf8": F.bool_and("is_utf8"),
-        "is_well_formed": F.bool_and("is_well_formed"),
+        "checksum": F.aggregate(digests, F.lit(None).cast("string"), chain),
+        **{finding: F.bool_and(finding) for finding in ("is_complete", "is_utf8", "is_well_formed")},
         "record_count": F.sum("record_count"),
-        "header": F.coalesce(F.transform(split_cells(first_record), unquote), F.array()),
+        "header": F.coalesce(F.transform(split_cells(header), unquote), F.array()),
     }
 
 
 @reused
-def _judgement() -> Mapping[str, Column]:
+def _judgement(tables: tuple[str, ...]) -> Mapping[str, Column]:
     header, is_utf8 = F.col("header"), F.col("is_utf8")
-    expected = _per_table(lambda layout: F.lit(list(layout)))
-    faults = {NOT_UTF8: ~is_utf8, BAD_HEADER: ~header.eqNullSafe(expected), BAD_ROW: ~F.col("is_well_formed")}
+    expected = _per_table(tables, lambda layout: F.lit(list(layout)))
+    faults = {
+        INCOMPLETE: ~F.col("is_complete"),
+        NOT_UTF8: ~is_utf8,
+        BAD_HEADER: ~header.eqNullSafe(expected),
+        BAD_ROW: ~F.col("is_well_formed"),
+    }
     verdict = first_label(faults, otherwise=OK)
     return {
         "verdict": verdict,
@@ -97,8 +113,6 @@ def _judgement() -> Mapping[str, Column]:
     }
 
 
-def _per_table(value_for: Callable[[Layout], Column]) -> Column:
-    """The value that goes with the layout which the row's `table_name` names; null for an unknown table."""
-    return F.coalesce(
-        *(F.when(F.col("table_name") == table, value_for(layout)) for table, layout in EXTRACT_LAYOUTS.items())
-    )
+def _per_table(tables: tuple[str, ...], value_for: Callable[[Layout], Column]) -> Column:
+    """The value that goes with the layout which the row's `table_name` names; null if that is none of `tables`."""
+    return F.coalesce(*(F.when(F.col("table_name") == table, value_for(INPUT_LAYOUTS[table])) for table in tables))

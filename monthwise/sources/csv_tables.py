@@ -1,7 +1,7 @@
-"""Loading the build's inputs from CSV with declared types.
+"""Loading the build's inputs from CSV with declared types, without losing or altering a value.
 
-This is for files that a person keeps or exports by hand. Deliveries that need an audit trail, or single files
-too large for one task, go through `monthwise.ingest`.
+The files go through the same validation and parsing as delivered extracts, so a large one is read by many tasks. This
+is for files that a person keeps or exports by hand; deliveries that need an audit trail go through `monthwise.ingest`.
 """
 
 from __future__ import annotations
@@ -9,17 +9,24 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.numbers import or_zero
+from monthwise.functions.text import parse_literal
+from monthwise.ingest.landing import CHUNK_BYTES, OpenFiles
+from monthwise.ingest.raw_layer import read_records
+from monthwise.ingest.validation import inspect_chunks, judge_files, rejection_reason
 from monthwise.operators.tables import union_all
-from monthwise.schemas import BUILD_INPUT_LAYOUTS, INPUT_LAYOUTS, Layout, ddl
+from monthwise.schemas import BUILD_INPUT_LAYOUTS, INPUT_LAYOUTS
 from monthwise.session import concurrently
+from monthwise.sources.files import Folder
 from monthwise.sources.literals import literal_table
+from monthwise.sources.scratch import materialize, scratch_table
 from monthwise.sources.warehouse import Release, Warehouse
 
-# UTF-8 with a header, ISO dates, and quotes doubled inside quoted cells. Padding belongs to the value.
+# The options under which Spark's CSV writer produces what this module reads: UTF-8 with a header, ISO dates, and
+# quotes doubled inside quoted cells. Padding belongs to the value.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -29,35 +36,44 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_LISTING_LAYOUT = {"table_name": "string", "file_name": "string", "size_bytes": "bigint"}
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, line_breaks_in_cells: bool = True) -> DataFrame:
-    """A CSV file, or a folder of them, as a typed table. Empty cells are null; a malformed record fails the read.
 
-    Spark can split a single file among tasks only if `line_breaks_in_cells` is false.
+class CsvError(ValueError):
+    """A CSV file cannot be loaded without losing or altering something."""
+
+
+def read_csv(spark: SparkSession, folder: str, table: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """`<folder>/<table>.csv`, a file or a folder of them, as a typed table. Empty cells are null.
+
+    Raises `CsvError` for invalid UTF-8, a missing or wrong header, a malformed record, and any filled cell that is
+    not a plain literal of its column's type.
     """
-    reader = spark.read.schema(ddl(layout)).options(**CSV_DIALECT)
-    return reader.csv(path, multiLine=line_breaks_in_cells, enforceSchema=False, mode="FAILFAST")
+    files, layout = _open(spark, folder, table, chunk_bytes), INPUT_LAYOUTS[table]
+    with scratch_table(spark, inspect_chunks(files.examine(files.chunks()), (table,)), "chunks") as chunks:
+        _refuse(table, judge_files(chunks, (table,)), F.concat("file_name", F.lit(": "), rejection_reason()))
+        values = F.struct(*(parse_literal(F.col(name), kind).alias(name) for name, kind in layout.items()))
+        lost = (F.when(F.isnotnull(name) & F.isnull(f"typed.{name}"), name) for name in layout)
+        fault = F.concat("file_name", F.lit(": row "), "row_number", F.lit(" has an unreadable "), F.coalesce(*lost))
+        records = read_records(files, chunks, table).withColumn("typed", values)
+        rows = materialize(records.select("typed.*", fault.alias("fault")), table)
+    _refuse(table, rows, F.col("fault"))
+    return rows.drop("fault")
 
 
 def load_csv_tables(
-    folder: str,
-    warehouse: Warehouse,
-    tables: Iterable[str] = BUILD_INPUT_LAYOUTS,
-    line_breaks_in_cells: bool = True,
+    folder: str, warehouse: Warehouse, tables: Iterable[str] = BUILD_INPUT_LAYOUTS, chunk_bytes: int = CHUNK_BYTES
 ) -> Release:
     """Load `<folder>/<table>.csv`, by default for the seven inputs of a build, in place of an earlier load.
 
-    A wrong header or a malformed record in any file fails the load and leaves the earlier one standing.
+    A fault in any file raises `CsvError` and leaves the earlier load standing.
     """
-    # The reader compares headers exactly only in a case-sensitive session, so it gets one of its own.
-    strict = warehouse.spark.newSession()
-    strict.conf.set("spark.sql.caseSensitive", "true")
     draft = warehouse.draft()
 
-    def load(name: str) -> None:
-        draft.replace(name, read_csv(strict, f"{folder}/{name}.csv", INPUT_LAYOUTS[name], line_breaks_in_cells))
+    def load(table: str) -> None:
+        draft.replace(table, read_csv(warehouse.spark, folder, table, chunk_bytes))
 
-    concurrently(warehouse.spark, [partial(load, name) for name in tables])
+    concurrently(warehouse.spark, [partial(load, table) for table in tables])
     return draft.commit()
 
 
@@ -91,3 +107,18 @@ def column_census(loaded: Release) -> DataFrame:
         *(or_zero(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
         F.when(F.col("kind") == "string", or_zero("text_bytes")).alias("text_bytes"),
     )
+
+
+def _open(spark: SparkSession, folder: str, table: str, chunk_bytes: int) -> OpenFiles:
+    parent, name = Folder(spark, folder), f"{table}.csv"
+    sizes = parent.entries(name)
+    if not sizes or None in sizes.values():
+        raise CsvError(f"{name} must be a file, or a folder of files")
+    listing = literal_table(spark, _LISTING_LAYOUT, ((table, *file) for file in sizes.items()))
+    return OpenFiles(listing, parent.child(name) if parent.is_folder(name) else parent.uri, chunk_bytes)
+
+
+def _refuse(table: str, rows: DataFrame, fault: Column) -> None:
+    count, example = rows.agg(F.count(fault), F.min(fault)).first()
+    if count:
+        raise CsvError(f"{table}.csv has {count} fault(s), such as {example}")

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this application has named for itself. No others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -46,6 +49,40 @@ class Folder:
         finally:
             self._fs.delete(self._path_type(address), True)
 
+    def claim(self, parent: str) -> str:
+        """The name of a new subfolder of `parent`, which this application may later `discard`."""
+        name = f"{parent}/{uuid4().hex}"
+        _OWN_FOLDERS.add(self.child(name))
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove a subfolder if this application claimed it, and say whether it did."""
+        if self.child(name) not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(self.child(name))
+        return self._fs.delete(self._path_type(self.child(name)), True)
+
+    def is_folder(self, name: str) -> bool:
+        """Whether `name` exists here and is a folder."""
+        return self._fs.isDirectory(self._path_type(self.child(name)))
+
+    def entries(self, name: str) -> dict[str, int | None]:
+        """The size of each file in a subfolder, or of the one file `name`, and None for each folder in it.
+
+        As in Spark's readers, names that begin with a dot or an underscore do not count.
+        """
+        found = self._fs.listStatus(self._path_type(self.child(name)))
+        sizes = {entry.getPath().getName(): entry.getLen() if entry.isFile() else None for entry in found}
+        return {entry: size for entry, size in sizes.items() if not entry.startswith((".", "_"))}
+
+    def file_sizes(self, name: str) -> list[int]:
+        """The sizes of the files among the `entries` of a subfolder, at any depth."""
+        return [
+            size
+            for entry, own_size in self.entries(name).items()
+            for size in (self.file_sizes(f"{name}/{entry}") if own_size is None else [own_size])
+        ]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches the glob `pattern`, if any does."""
         found = self._fs.globStatus(self._path_type(self.child(pattern)))

@@ -110,6 +110,45 @@ def test_files_load_the_same_however_they_are_cut(spark, tmp_path, warehouse, fi
         assert chunks.groupBy("file_name").count().agg(F.min("count")).first()[0] > 3
 
 
+def test_equal_bytes_are_skipped_however_each_load_cuts_them(spark, tmp_path, monkeypatch, warehouse, files_of):
+    monkeypatch.setattr("monthwise.ingest.landing.DIGEST_BYTES", 64)
+    rates = [rate("2025-01", "EUR", float(n)) for n in range(20)]
+    for name, chunk_bytes, rows in (("a", 50, rates), ("b", CHUNK_BYTES, rates), ("c", 170, rates[::-1])):
+        landing = LandingFolder(spark, str(tmp_path / "landing"), chunk_bytes)
+        landing.deliver(files_of(delivery(name, RATES, rows)))
+        raw = load_files(landing, warehouse)
+    assert_same_rows(raw.ledger().select("file_name", "outcome"), [("a", "loaded"), ("b", "skipped"), ("c", "loaded")])
+
+
+def test_cut_off_and_resent_files_load_or_alert(tmp_path, landing, warehouse, files_of):
+    folder = tmp_path / "landing zone" / "files"
+    names = ["mended", "same", "changed", "short", "lost"]
+    contents = {name: csv_bytes(RATES, [rate("2025-01", "EUR", 0.8, rate_source=name)]) for name in names}
+    landing.deliver(files_of(*(delivery(name, RATES, file) for name, file in (contents | {"mended": b"bad"}).items())))
+    (folder / "short").write_bytes(HEADER)
+    (folder / "lost").unlink()
+    load_files(landing, warehouse)
+
+    contents["changed"] += b"2025-02,EUR,GBP,0.9,x\n"
+    for name in names[:3]:
+        (folder / name).write_bytes(contents[name])
+    landing.deliver(files_of(*(delivery(name, RATES, contents[name], "2026-09-11") for name in names[:3])))
+    ledger = load_files(landing, warehouse).ledger_with_row_counts()
+    assert_same_rows(
+        ledger.select("load_number", "file_name", "verdict", "outcome", F.isnotnull("alert"), "rows_loaded"),
+        [
+            (1, "mended", "bad_header", "rejected", True, 0),
+            (1, "same", "ok", "loaded", False, 1),
+            (1, "changed", "ok", "loaded", False, 1),
+            (1, "short", "incomplete", "rejected", True, 0),
+            (1, "lost", "incomplete", "rejected", True, 0),
+            (2, "mended", "ok", "loaded", False, 1),
+            (2, "same", "ok", "skipped", False, 0),
+            (2, "changed", "ok", "rejected", True, 0),
+        ],
+    )
+
+
 def test_any_file_name_can_be_landed(tmp_path, landing, warehouse, files_of):
     names = ["_hidden.csv", ".dot.csv", "a b%20c.csv", "10:30.csv", "x[1]*.csv", "räte.csv.gz"]
     contents = {name: csv_bytes(RATES, [rate("2025-01", "EUR", 0.8, rate_source=name)]) for name in names}
