@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from calendar import monthrange
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, timedelta
+from itertools import count, islice
 
 BASE_CURRENCY = "GBP"
 
@@ -16,7 +18,7 @@ class ReportingConfig:
     Attributes:
         as_of_date: The day the report speaks for. It ends the calendar and tells pending from missing.
         history_start: First day of the first month reported.
-        submission_due_days: Calendar days after month end until a submission is due.
+        submission_due_days: Days after month end until a submission is due.
         churn_pct_min: Least plausible non-zero churn, in percentage points.
         churn_pct_max: Greatest plausible churn, in percentage points.
         outlier_multiple: How many times above or below its trailing median a value may lie.
@@ -25,6 +27,8 @@ class ReportingConfig:
         rate_move_limit: Largest believable move of an exchange rate, as a fraction.
         reconcile_tolerance: Largest difference in GBP between totals that should agree.
         usual_lag_days: First and last day after month end on which submissions normally arrive.
+        due_in_working_days: Whether only Mondays to Fridays that are no `holidays` count towards the due date.
+        holidays: Days on which the finance team is closed.
     """
 
     as_of_date: date
@@ -38,6 +42,8 @@ class ReportingConfig:
     rate_move_limit: float = 0.10
     reconcile_tolerance: float = 0.01
     usual_lag_days: tuple[int, int] = (6, 10)
+    due_in_working_days: bool = False
+    holidays: tuple[date, ...] = ()
 
     def __post_init__(self) -> None:
         if self.history_start.day != 1:
@@ -54,6 +60,20 @@ class ReportingConfig:
         """First day of the last complete month. The as-of month is never complete, even on its last day."""
         return self.reporting_day(-1).replace(day=1)
 
+    @property
+    def months(self) -> list[date]:
+        """The first days of the months reported."""
+        first, last = (day.year * 12 + day.month - 1 for day in (self.history_start, self.last_month))
+        return [date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+
+    def due_date(self, month: date) -> date:
+        """The last day on which a submission for `month` is on time."""
+        month_end = month.replace(day=monthrange(month.year, month.month)[1])
+        days = (month_end + timedelta(later) for later in count(1))
+        if self.due_in_working_days:
+            days = (day for day in days if day.weekday() < 5 and day not in self.holidays)
+        return max(islice(days, self.submission_due_days), default=month_end)
+
     def reporting_day(self, months_later: int) -> date:
         """The as-of date moved by whole months; in a shorter month, its last day."""
         years, month = divmod(self.as_of_date.month - 1 + months_later, 12)
@@ -66,15 +86,17 @@ class ReportingConfig:
 
     def to_json(self) -> dict:
         """The parameters as JSON values, to be stored beside what was built with them."""
-        return {name: str(value) if isinstance(value, date) else value for name, value in asdict(self).items()}
+        return json.loads(json.dumps(asdict(self), default=str))
 
     @classmethod
     def from_json(cls, stored: dict) -> ReportingConfig:
         """The inverse of `to_json`."""
         dates = {name: date.fromisoformat(stored[name]) for name in ("as_of_date", "history_start")}
         lists = {name: tuple(stored[name]) for name in ("accepted_currencies", "usual_lag_days")}
-        return cls(**{**stored, **dates, **lists})
+        holidays = tuple(map(date.fromisoformat, stored.get("holidays", ())))
+        return cls(**{**stored, **dates, **lists, "holidays": holidays})
 
 
 # The reporting day of the ready-made queries when the caller names none.
 DEFAULT_CONFIG = ReportingConfig(as_of_date=date(2026, 9, 10))
+WORKING_DAY_CONFIG = replace(DEFAULT_CONFIG, submission_due_days=12, due_in_working_days=True)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from monthwise.functions.reuse import reused
+from monthwise.functions.text import matches
 
 # Keys that sort before and after every real month, for the open ends of a validity range.
 BEFORE_ALL_MONTHS = "0000-00"
 AFTER_ALL_MONTHS = "9999-99"
 
+_A_MONDAY = date(2024, 1, 1)
+
 
 @reused
 def month_start(key: str) -> Column:
@@ -18,6 +24,11 @@ def month_start(key: str) -> Column:
     return F.col(key).try_cast("date")
 
 
+def is_month_key(key: str) -> Column:
+    """Whether column `key` holds exactly a valid `YYYY-MM`; null for null."""
+    return matches(F.col(key), "(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])")
+
+
 def month_end(key: str) -> Column:
     """Last day of the month whose key is in column `key`."""
     return F.last_day(month_start(key))
@@ -38,6 +49,18 @@ def month_range(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
+def working_days_between(after: Column, until: Column, holidays: Iterable[date]) -> Column:
+    """The Mondays to Fridays after one day and up to another that are no holidays, however far apart the two are."""
+
+    def weekdays_until(day: Column) -> Column:
+        mondays_before = F.floor(F.datediff(day, F.lit(_A_MONDAY)) / 7)
+        return mondays_before * 5 + F.least(F.weekday(day), F.lit(4))
+
+    closed = F.array(*map(F.lit, sorted({day for day in holidays if day.weekday() < 5}))).cast("array<date>")
+    closed_between = F.size(F.filter(closed, lambda day: (day > after) & (day <= until)))
+    return (weekdays_until(until) - weekdays_until(after) - closed_between).cast("int")
+
+
 def validity_bounds() -> tuple[Column, Column]:
     """The inclusive month keys `valid_from` and `valid_to`, with open ends made comparable."""
     return F.coalesce("valid_from", F.lit(BEFORE_ALL_MONTHS)), F.coalesce("valid_to", F.lit(AFTER_ALL_MONTHS))

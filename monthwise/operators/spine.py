@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.config import ReportingConfig
-from monthwise.functions.dates import month_range
+from monthwise.functions.dates import month_number, month_range
 from monthwise.functions.flags import first_label
 from monthwise.functions.reuse import reused
 from monthwise.schemas import COMPANY_MONTH
@@ -38,6 +40,20 @@ def holding_period(config: ReportingConfig) -> tuple[Column, Column]:
     return F.greatest("investment_month", F.lit(config.history_start)), F.least("exit_month", F.lit(config.last_month))
 
 
+def with_holidays(config: ReportingConfig, holidays: DataFrame) -> ReportingConfig:
+    """The same parameters with the days of a holiday table, of which the calendar allows only so many."""
+    (days,) = holidays.agg(F.collect_set("holiday_date")).first()
+    return replace(config, holidays=tuple(sorted({*days, *config.holidays})))
+
+
+def due_date(config: ReportingConfig) -> Column:
+    """The day on which a reported `period_month` is due."""
+    if not config.due_in_working_days:
+        return F.date_add(F.last_day("period_month"), config.submission_due_days)
+    deadlines = F.array(*(F.lit(config.due_date(month)) for month in config.months)).cast("array<date>")
+    return F.get(deadlines, month_number("period_month") - month_number(F.lit(config.history_start)))
+
+
 def expected_months(companies: DataFrame, config: ReportingConfig) -> DataFrame:
     """Each staged company once per month of its holding period, with `SPINE_COLUMNS` beside its own.
 
@@ -48,7 +64,7 @@ def expected_months(companies: DataFrame, config: ReportingConfig) -> DataFrame:
     return companies.repartition("company_id").withColumn("period_month", months).withColumns(
         {
             "period_end_date": last_day,
-            "submission_due_date": F.date_add(last_day, config.submission_due_days),
+            "submission_due_date": due_date(config),
             "is_exit_month": F.col("period_month").eqNullSafe(F.col("exit_month")),
             "as_of_date": F.lit(config.as_of_date),
         }

@@ -46,7 +46,8 @@ RESTATEMENT_COLUMNS = {
     "headcount": ("is_headcount_restated", "original_headcount", "headcount_restatement_delta"),
 }
 
-# What the restatement log calls each metric.
+# The staged columns that the restatement log reads, and what it calls each metric.
+LOGGED_COLUMNS = [*COMPANY_MONTH, *VERSION_ORDER, *METRICS]
 LOG_NAMES = {"revenue": "revenue", "arr": "arr", "gross_churn_pct": "churn", "headcount": "headcount"}
 
 

@@ -44,19 +44,36 @@ class Models:
         inputs = self.inputs.replace(kpi_monthly=self.inputs.kpi_monthly.where(is_known))
         return Models(inputs, self.config.as_of(day), None if self._staged is None else self._staged.where(is_known))
 
+    def identify(self, submissions: DataFrame) -> DataFrame:
+        """Find out which company, month and currency some submissions are about. Further columns are kept."""
+        aliases = self.inputs.company_code_aliases, self.inputs.currency_aliases
+        return staging.identify_submissions(submissions, self.staged_companies, *aliases)
+
     def stage(self, submissions: DataFrame) -> DataFrame:
         """Cleanse some submissions, free of exact repeats, against this run's master and reviewed tables."""
-        completed = staging.complete_staging(self._identify(submissions), self.inputs.kpi_overrides)
+        completed = staging.complete_staging(self.identify(submissions), self.inputs.kpi_overrides)
         return completed.selectExpr(*staging.STAGED_COLUMNS)
 
     def summarise(self, submissions: DataFrame) -> DataFrame:
         """The version summaries of some submissions that are free of exact repeats."""
-        return versions.summarise_versions(self._identify(submissions))
+        return versions.summarise_versions(self.identify(submissions))
 
     def latest_of(self, summaries: DataFrame) -> DataFrame:
         """The latest versions that some version summaries stand for, under this run's master and corrections."""
         return versions.latest_versions(summaries, self.staged_companies, self.inputs.kpi_overrides)
 
+    def assess(self, latest: DataFrame) -> DataFrame:
+        """`monthly_latest` from some latest versions."""
+        return fact.assess_latest(latest, self.staged_fx_rates, self.config)
+
+    def fact_of(self, assessed: DataFrame) -> DataFrame:
+        """`company_kpi_monthly` from `monthly_latest`."""
+        return fact.company_fact(self.staged_companies, assessed, self.config)
+
+    def rollup_of(self, company_fact: DataFrame) -> DataFrame:
+        """`portfolio_kpi_monthly` from `company_kpi_monthly`."""
+        return rollup.portfolio_rollup(company_fact)
+
     def view(self, name: str) -> DataFrame:
         """Expose a model to Spark SQL under its name, and return it."""
         model = getattr(self, name)
@@ -114,18 +131,14 @@ class Models:
     @cached_property
     def monthly_latest(self) -> DataFrame:
         """One row per submitted company-month, with its exchange rate and outlier flags."""
-        return fact.assess_latest(self.latest_versions, self.staged_fx_rates, self.config)
+        return self.assess(self.latest_versions)
 
     @cached_property
     def company_kpi_monthly(self) -> DataFrame:
         """The company fact: one row per expected company-month."""
-        return fact.company_fact(self.staged_companies, self.monthly_latest, self.config)
+        return self.fact_of(self.monthly_latest)
 
     @cached_property
     def portfolio_kpi_monthly(self) -> DataFrame:
         """The headline figures: one row per month for the portfolio and for each fund."""
-        return rollup.portfolio_rollup(self.company_kpi_monthly)
-
-    def _identify(self, submissions: DataFrame) -> DataFrame:
-        aliases = self.inputs.company_code_aliases, self.inputs.currency_aliases
-        return staging.identify_submissions(submissions, self.staged_companies, *aliases)
+        return self.rollup_of(self.company_kpi_monthly)

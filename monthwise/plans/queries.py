@@ -12,15 +12,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.config import DEFAULT_CONFIG, ReportingConfig
+from monthwise.config import DEFAULT_CONFIG, WORKING_DAY_CONFIG, ReportingConfig
 from monthwise.ingest.landing import LandingFolder
 from monthwise.operators.fx import rates_with_base
 from monthwise.operators.tables import diff_by_key
 from monthwise.plans.build import run_build
 from monthwise.plans.from_raw import build_from_landing
 from monthwise.plans.models import Models
+from monthwise.plans.reviewed import ReviewedModels
 from monthwise.plans.snapshots import ROLLUP_SNAPSHOTS, store_snapshots
-from monthwise.schemas import COMPANY_MONTH
+from monthwise.plans.strict import RELEASE_REPORT, release_strictly
+from monthwise.reports.review import HOLD_OUT
+from monthwise.schemas import COMPANY_MONTH, ROLLUP_LAYOUT
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
 
@@ -116,8 +119,35 @@ def build_from_raw(
     landing.deliver(inputs.extract_files)
     warehouse = Warehouse(spark, output_dir)
     run = build_from_landing(landing, inputs, config, warehouse)
-    rollup = warehouse.read("portfolio_kpi_monthly") if run.is_publishable else run.models["portfolio_kpi_monthly"]
-    return rollup.withColumns({"as_of_date": F.lit(run.config.as_of_date), "published": F.lit(run.is_publishable)})
+    return run.rollup(warehouse).select(*ROLLUP_LAYOUT, F.lit(run.config.as_of_date).alias("as_of_date"), "published")
+
+
+def reviewed_build(
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportingConfig = WORKING_DAY_CONFIG,
+    policy: str = HOLD_OUT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The gated build with confirmed months and values applied, under an outlier policy. Returns its roll-up."""
+    inputs, warehouse = Inputs.from_folder(spark, data_dir), Warehouse(spark, output_dir)
+    return run_build(ReviewedModels(inputs, config, policy), warehouse).rollup(warehouse)
+
+
+def strict_release(
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportingConfig = WORKING_DAY_CONFIG,
+    policy: str = HOLD_OUT,
+    run_dates: Sequence[date] = (date(2026, 9, 30), date(2026, 10, 13)),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Try on each of `run_dates` to release reviewed marts from the delivered files. Returns each rule's outcome."""
+    inputs, landing, warehouse = Inputs.from_folder(spark, data_dir), LandingFolder(spark), Warehouse(spark, output_dir)
+    landing.deliver(inputs.extract_files)
+    for run_date in run_dates:
+        release_strictly(landing, inputs, config, policy, run_date, warehouse)
+    return warehouse.current().read(RELEASE_REPORT, run_dates).drop("alert")
 
 
 def mart_snapshots(

@@ -11,6 +11,7 @@ from monthwise.plans.models import Models
 from monthwise.quality import assertions, audits
 from monthwise.quality.accounting import account_for_submissions
 from monthwise.quality.checks import REPORT_TABLE, CheckRun
+from monthwise.quality.impact import totals_by_stage
 from monthwise.quality.suites import business_rule_violations
 from monthwise.schemas import COMPANY_MONTH
 from monthwise.sources.inputs import Inputs
@@ -89,6 +90,11 @@ def rate_override_audit(spark: SparkSession, data_dir: str, config: ReportingCon
     return audits.audit_rate_overrides(overrides, models.staged_fx_rates, models.company_kpi_monthly)
 
 
+def cleansing_impact(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each cleansing rule changes between a plain sum of the submissions and the published totals."""
+    return totals_by_stage(Models.from_folder(spark, data_dir, config))
+
+
 def submission_funnel(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per month, what became of every row received: a repeat, unresolved, superseded, unexpected, or shown."""
     return account_for_submissions(Models.from_folder(spark, data_dir, config))

@@ -11,7 +11,11 @@ WITH entries AS (
 )
 SELECT entries.* EXCLUDE (day, ccy),
        CASE WHEN rate IS NULL OR entries.ccy = 'GBP' THEN 'ignored' WHEN published_rate IS NULL THEN 'unmatched'
-            WHEN rate < published_rate THEN 'outranked' ELSE 'applied' END AS outcome,
+            WHEN rate < max(rate) OVER (PARTITION BY day, ccy) THEN 'outranked'
+            WHEN rate < published_rate THEN 'defeated' WHEN rate = source_rate THEN 'no_change'
+            WHEN row_number() OVER (PARTITION BY day, ccy, rate ORDER BY from_ccy, reason, approved_by) > 1
+                THEN 'repeated'
+            ELSE 'applied' END AS outcome,
        source_rate, published_rate, ifnull(companies, 0) AS companies_converted,
        if(outcome = 'applied', ifnull(arr, 0) * (rate - ifnull(source_rate, 0)), NULL) AS arr_effect_gbp
 FROM entries LEFT JOIN rates USING (day, ccy) LEFT JOIN converted USING (day, ccy)

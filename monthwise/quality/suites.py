@@ -85,6 +85,16 @@ def model_suite(models: Mapping[str, DataFrame], config: ReportingConfig) -> Sui
     }
 
 
+def rate_not_positive() -> Column:
+    """Whether a staged rate is zero or less."""
+    return F.col("rate") <= 0
+
+
+def exit_status_mismatch() -> Column:
+    """Whether a staged company has exited without an exit date, or has one without having exited."""
+    return F.col("status").eqNullSafe(EXITED) == F.isnull("exit_date")
+
+
 def business_rule_violations(
     rates: DataFrame, companies: DataFrame, staged: DataFrame, latest: DataFrame
 ) -> DataFrame:
@@ -101,9 +111,9 @@ def business_rule_violations(
         "period_inconsistent": F.col("is_period_end_derived") | F.col("is_period_under_query"),
         "currency_differs": F.col("currency") != F.col("reporting_currency"),
     }
-    company_rules = {"exit_status_mismatch": F.col("status").eqNullSafe(EXITED) == F.isnull("exit_date")}
+    company_rules = {"exit_status_mismatch": exit_status_mismatch()}
     broken = [
-        _broken(rates, F.col("from_ccy"), F.col("rate_month"), ERROR, {"rate_not_positive": F.col("rate") <= 0}),
+        _broken(rates, F.col("from_ccy"), F.col("rate_month"), ERROR, {"rate_not_positive": rate_not_positive()}),
         _broken(companies, company, F.lit(None).cast("date"), ERROR, company_rules),
         _broken(versions, company, month, WARN, version_rules),
         _broken(latest, company, month, WARN, {"rate_missing": F.isnull("fx_rate")}),

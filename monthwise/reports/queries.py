@@ -5,15 +5,20 @@ These compute the models they need. Over published marts, call the underlying fu
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_CONFIG, ReportingConfig
 from monthwise.functions.flags import named
 from monthwise.operators import versions
+from monthwise.operators.spine import with_holidays
 from monthwise.plans.models import Models
 from monthwise.reports import performance, review, timeliness
 from monthwise.schemas import COMPANY_MONTH
+from monthwise.sources.inputs import Inputs
+from monthwise.sources.scratch import materialize
 from monthwise.sources.warehouse import Warehouse
 
 
@@ -58,9 +63,9 @@ def restatement_log(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
 ) -> DataFrame:
     """Every superseded version with its old and new figures, the size of the change and when it came."""
-    staged = Models.from_folder(spark, data_dir, config).staged_once().staged_submissions
-    log = versions.restatement_log(staged).drop("restating_code")
-    return Warehouse(spark, output_dir).publish("restatement_log", log)
+    staged = Models.from_folder(spark, data_dir, config).staged_submissions
+    log = versions.restatement_log(materialize(staged.selectExpr(*versions.LOGGED_COLUMNS), "staged"))
+    return Warehouse(spark, output_dir).publish("restatement_log", log.drop("restating_code"))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -76,9 +81,10 @@ def company_month_status(spark: SparkSession, data_dir: str, config: ReportingCo
 
 def working_day_deadlines(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every expected month judged against a deadline in working days instead of calendar days."""
-    models = Models.from_folder(spark, data_dir, config)
-    (last_receipt,) = models.inputs.kpi_monthly.agg(F.max("source_extract_date")).first()
-    return timeliness.judge_in_working_days(models.arrivals, models.inputs.finance_holidays, config, last_receipt)
+    inputs = Inputs.from_folder(spark, data_dir)
+    rule = replace(config, submission_due_days=timeliness.DUE_WORKING_DAYS, due_in_working_days=True)
+    rule = with_holidays(rule, inputs.finance_holidays)
+    return timeliness.judge_in_working_days(Models(inputs, rule).arrivals, rule.holidays)
 
 
 def reporting_progress(spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG) -> DataFrame:

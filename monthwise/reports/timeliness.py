@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.config import ReportingConfig
-from monthwise.functions.dates import month_number
+from monthwise.functions.dates import month_number, working_days_between
 from monthwise.functions.flags import first_label, is_true
 from monthwise.functions.numbers import ratio
-from monthwise.operators.spine import (
-    MISSING,
-    NOT_YET_REPORTED,
-    absence_status,
-    company_history,
-    has_status,
-    reporting_months,
-)
+from monthwise.operators.spine import MISSING, NOT_YET_REPORTED, absence_status, company_history, has_status
 from monthwise.schemas import COMPANY_MONTH
 
 DUE_WORKING_DAYS = 12
@@ -40,49 +33,16 @@ def progress_by_day(arrived: DataFrame, days: int = PROGRESS_DAYS) -> DataFrame:
     )
 
 
-def working_days_after_month_end(holidays: DataFrame, config: ReportingConfig, until: date) -> DataFrame:
-    """For each reporting month and each later `day` up to `until`: the `working_days` since that month ended.
-
-    A working day is a Monday to Friday that is no holiday.
-    """
-    days = F.sequence(F.add_months("period_month", 1), F.lit(until))
-    closed = holidays.selectExpr("holiday_date AS day", "true AS is_holiday").distinct()
-    calendar = reporting_months(holidays.sparkSession, config).withColumn("day", F.explode(days))
-    is_working_day = (F.weekday("day") < 5) & F.isnull("is_holiday")
-    so_far = Window.partitionBy("period_month").orderBy("day")
-    return calendar.join(closed, "day", "left").select(
-        "period_month", "day", F.count_if(is_working_day).over(so_far).cast("int").alias("working_days")
-    )
-
-
-def judge_in_working_days(
-    arrived: DataFrame,
-    holidays: DataFrame,
-    config: ReportingConfig,
-    last_receipt: date | None,
-    due_working_days: int = DUE_WORKING_DAYS,
-) -> DataFrame:
-    """Judge every expected month against a deadline in working days. No submission came after `last_receipt`."""
-    # Every week that is added to the calendar brings five more weekdays, of which a holiday takes at most one.
-    surely_due = config.as_of_date + timedelta(weeks=(due_working_days + holidays.count()) // 5 + 1)
-    calendar = working_days_after_month_end(holidays, config, max(surely_due, last_receipt or surely_due))
-    due = calendar.where(F.col("working_days") == due_working_days)
-    deadlines = due.groupBy("period_month").agg(F.min("day").alias("submission_due_date"))
-
-    is_late = F.col("first_received") > F.col("submission_due_date")
-    timeliness = F.coalesce(first_label({"late": is_late, "on_time": ~is_late}), absence_status())
-    return (
-        arrived.drop("submission_due_date")
-        # One row per reporting month, whatever the data.
-        .join(F.broadcast(deadlines), "period_month")
-        .join(calendar.withColumnRenamed("day", "first_received"), ["period_month", "first_received"], "left")
-        .select(
-            *COMPANY_MONTH,
-            "submission_due_date",
-            "first_received",
-            timeliness.alias("timeliness"),
-            F.when(is_late, F.col("working_days") - due_working_days).alias("working_days_late"),
-        )
+def judge_in_working_days(arrived: DataFrame, holidays: Iterable[date]) -> DataFrame:
+    """Judge every expected month against its due date, and count a late one's delay in working days."""
+    due, received = F.col("submission_due_date"), F.col("first_received")
+    timeliness = F.coalesce(first_label({"late": received > due, "on_time": received <= due}), absence_status())
+    return arrived.select(
+        *COMPANY_MONTH,
+        due,
+        received,
+        timeliness.alias("timeliness"),
+        F.when(received > due, working_days_between(due, received, holidays)).alias("working_days_late"),
     )
 
 

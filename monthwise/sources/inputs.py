@@ -1,4 +1,4 @@
-"""The input tables of a run, read with declared schemas."""
+"""The input tables of a run, held against their declared layouts."""
 
 from __future__ import annotations
 
@@ -7,22 +7,24 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.schemas import INPUT_LAYOUTS, ddl
+from monthwise.schemas import INPUT_LAYOUTS
 from monthwise.session import tune
-from monthwise.sources.csv_tables import load_csv_tables
+from monthwise.sources.csv_tables import read_csv
 from monthwise.sources.files import Folder
-from monthwise.sources.warehouse import Warehouse
+from monthwise.sources.layouts import in_layout
 
 
 class Inputs:
     """The tables of `schemas.INPUT_LAYOUTS` as attributes, such as `inputs.kpi_monthly`.
 
-    A table is opened on first use, so a job needs only the tables that it reads to exist.
+    A table is opened on first use, so a job needs only the tables that it reads to exist. Using one that lacks a
+    column, or has it with another type, raises `LayoutError`. `stored` gives a table just as it is.
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = tune(spark)
-        self.table = cache(open_table)
+        self.stored = cache(open_table)
+        self.table = cache(lambda name: in_layout(name, self.stored(name)))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
@@ -31,8 +33,8 @@ class Inputs:
 
         def open_table(name: str) -> DataFrame:
             if files.last_name(f"{name}.csv"):
-                return load_csv_tables(folder, Warehouse(spark), [name]).read(name)
-            return spark.read.schema(ddl(INPUT_LAYOUTS[name])).parquet(f"{folder}/{name}.parquet")
+                return read_csv(spark, folder, name)
+            return spark.read.parquet(f"{folder}/{name}.parquet", mergeSchema=True)
 
         return cls(spark, open_table)
 
@@ -45,4 +47,4 @@ class Inputs:
         """The same inputs with some tables exchanged."""
         if unknown := tables.keys() - INPUT_LAYOUTS.keys():
             raise ValueError(f"not input tables: {sorted(unknown)}")
-        return Inputs(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Inputs(self.spark, lambda name: tables[name] if name in tables else self.stored(name))

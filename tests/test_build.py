@@ -105,7 +105,8 @@ def test_coverage_checks_pass_the_true_fact_and_catch_a_faulty_one(sound):
         [("alphaa", 24, 25, 0, 1, 0), ("bravos", 24, 1, 23, 0, 0), ("ghost", 0, 2, 0, 1, 1)],
     )
     assert_same_rows(
-        month_count_faults(companies, faulty, DEFAULT_CONFIG), [("alphaa", 24, 25), ("bravos", 24, 1), ("ghost", 0, 2)]
+        month_count_faults(companies, faulty, DEFAULT_CONFIG),
+        [("alphaa", 24, 25, 1), ("bravos", 24, 1, 0), ("ghost", 0, 2, 1)],
     )
 
 
