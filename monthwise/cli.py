@@ -21,13 +21,17 @@ from monthwise.plans import refresh
 from monthwise.plans.build import Candidate, run_build
 from monthwise.plans.from_raw import build_from_landing, replay_builds, run_outcomes
 from monthwise.plans.models import Models
+from monthwise.plans.reviewed import ReviewedModels
 from monthwise.plans.snapshots import store_snapshots
+from monthwise.plans.strict import release_strictly
 from monthwise.profiling import queries as profiling_queries
 from monthwise.profiling.extract import run_profiles
 from monthwise.quality import queries as quality_queries
 from monthwise.reports import queries as report_queries
+from monthwise.reports.review import HOLD_OUT, POLICIES
 from monthwise.schemas import BUILD_INPUT_LAYOUTS
 from monthwise.session import build_session
+from monthwise.sources.compaction import compact
 from monthwise.sources.csv_tables import column_census, load_csv_tables
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
@@ -75,6 +79,21 @@ class Command:
         """Rebuild all models, run the checks, and publish unless one blocks."""
         return _report(run_build(self._models(), self.warehouse))
 
+    def build_reviewed(self) -> int:
+        """Build as `build` does, with confirmed months and values applied and under an outlier policy."""
+        return _report(run_build(ReviewedModels(self._inputs(), self._config(), self.options.policy), self.warehouse))
+
+    def release(self) -> int:
+        """Load a landing folder and publish reviewed marts, only if every error-level rule holds on the run date."""
+        policy, run_date = self.options.policy, self.options.run_date
+        run = release_strictly(self._landing(), self._inputs(), self._config(), policy, run_date, self.warehouse)
+        return _report(run)
+
+    def compact(self) -> None:
+        """Merge a stored table's small files, and list the folders that can then be removed."""
+        for folder in compact(self.warehouse, self.options.table).obsolete:
+            print(folder)
+
     def profile(self) -> None:
         """Profile a raw extract and store the findings."""
         run_profiles(self._inputs(), self._config(), self.warehouse).show(truncate=False)
@@ -140,7 +159,7 @@ class Command:
 
     def _config(self) -> ReportingConfig:
         given = {name: value for name in PARAMETER_TYPES if (value := getattr(self.options, name)) is not None}
-        return ReportingConfig(self.options.as_of, **given)
+        return ReportingConfig(self.options.as_of, due_in_working_days=self.options.working_days, **given)
 
     def _inputs(self) -> Inputs:
         return Inputs.from_folder(self.spark, self.options.input)
@@ -168,12 +187,15 @@ def _report(run: Candidate) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, landing, day, rules, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, landing, day, rules, review, stream = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--input", required=True, help="folder that holds <table>.parquet or <table>.csv per input")
     landing.add_argument("--landing", required=True, help="folder with files/ and manifest/")
     day.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting day, YYYY-MM-DD")
     for name, kind in PARAMETER_TYPES.items():
         rules.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"default: {getattr(ReportingConfig, name)}")
+    rules.set_defaults(working_days=False)
+    review.add_argument("--policy", choices=POLICIES, default=HOLD_OUT, help="for doubtful values; default: %(default)s")
+    review.add_argument("--working-days", action="store_true", help="count only working days towards the due date")
     stream.add_argument("--every", help='an interval such as "5 minutes" to keep running; default: catch up and stop')
 
     parser = argparse.ArgumentParser(prog="monthwise", description=__doc__)
@@ -188,6 +210,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in (Command.build, Command.profile, Command.snapshot, Command.initialise):
         command(run, source, day, rules)
+    command(Command.build_reviewed, source, day, rules, review)
+    strict = command(Command.release, landing, source, rules, review)
+    strict.add_argument("--run-date", required=True, type=date.fromisoformat, help="decides which extracts are due")
+    strict.set_defaults(as_of=ReportingConfig.history_start)
+    command(Command.compact).add_argument("table")
     command(Command.add, source, day)
     command(Command.correct, source)
     command(Command.load_csv, source)

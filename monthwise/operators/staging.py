@@ -110,6 +110,15 @@ def drop_exact_repeats(submissions: DataFrame) -> DataFrame:
     return submissions.select(*SUBMISSION_COLUMNS).distinct()
 
 
+def unseen_submissions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's distinct rows that are not stored yet."""
+    # A repeat was received on the same day as its original, so stored files of other days are skipped unread.
+    received, row = F.col("source_extract_date"), F.struct(*SUBMISSION_COLUMNS)
+    first_day, last_day = batch.agg(F.min(received), F.max(received)).first()
+    seen = stored.where(received.between(first_day, last_day) | received.isNull()).select(row.alias("_seen"))
+    return drop_exact_repeats(batch).join(seen, row == F.col("_seen"), "left_anti")
+
+
 def normalise_codes(submissions: DataFrame) -> DataFrame:
     """Keep the supplied values as `raw_` columns, and add the clean code and currency. Blank currency is null."""
     supplied = submissions.withColumnsRenamed({name.removeprefix("raw_"): name for name in SUPPLIED_COLUMNS})

@@ -1,56 +1,97 @@
-"""Changing some companies' rows in a stored table without rewriting the others.
+"""Changing some rows of a stored table that has one per company-month, without rewriting the others.
 
-Such a table has one part per hash bucket of `company_id`, and a change rewrites only the buckets it touches.
-Tables kept this way have one row per company-month, so the buckets stay even however much one company sends.
+Such a table has one part per month and hash bucket of `company_id`, and a change rewrites only the parts that hold
+a changed row. The parts stay even however much one company sends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.versions import merge_summaries
 from monthwise.schemas import COMPANY_MONTH
-from monthwise.sources.warehouse import Draft
+from monthwise.sources.scratch import scratch_table
+from monthwise.sources.warehouse import Draft, Release
 
-# The number of buckets of a new warehouse, which then keeps it. Unset, it is the session's default parallelism.
+# The number of buckets of a new warehouse, which then keeps it. Unset, it follows from the number of companies.
 BUCKETS_SETTING = "spark.monthwise.companyBuckets"
+COMPANIES_PER_BUCKET = 250_000
 
+_BUCKETS_NOTE = "buckets_per_month"
+# A part's number is its month as YYYYMM, followed by this many digits of its bucket.
+_BUCKET_RANGE = 10**7
 
-def all_buckets(draft: Draft) -> range:
-    """The bucket numbers of the draft's warehouse."""
-    spark = draft.spark
-    count = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    return range(draft.notes.setdefault("company_buckets", count))
 
+def choose_buckets(draft: Draft, companies: DataFrame) -> None:
+    """Fix the number of buckets, unless the warehouse has one. This comes before anything else here."""
+    if _BUCKETS_NOTE not in draft.notes:
+        chosen = draft.spark.conf.get(BUCKETS_SETTING, None)
+        draft.notes[_BUCKETS_NOTE] = int(chosen or companies.count() // COMPANIES_PER_BUCKET + 1)
 
-def buckets_of(draft: Draft, rows: DataFrame) -> list[int]:
+
+def has_buckets(release: Release) -> bool:
+    """Whether `choose_buckets` has been applied to the warehouse."""
+    return _BUCKETS_NOTE in release.notes
+
+
+def buckets_of(draft: Draft, rows: DataFrame) -> set[int]:
     """The buckets that hold the companies of `rows`."""
-    return [bucket for (bucket,) in rows.select(_bucket(draft)).distinct().collect()]
+    return set(rows.agg(F.collect_set(_bucket(draft))).first()[0])
+
+
+def parts_of(draft: Draft, rows: DataFrame) -> list[int]:
+    """The parts that hold the company-months of `rows`."""
+    return rows.agg(F.collect_set(_part(draft))).first()[0]
+
+
+def month_of(part: int) -> date:
+    """The first day of a part's month."""
+    return date(*divmod(part // _BUCKET_RANGE, 100), 1)
 
 
-def rewrite_buckets(draft: Draft, table: str, buckets: Sequence[int], rows: DataFrame) -> None:
-    """Make `rows` the whole content of `buckets`."""
-    draft.put_many(table, buckets, rows, _bucket(draft))
+def stored_parts(draft: Draft, table: str, buckets: Collection[int] | None = None) -> list[int]:
+    """The parts that a table has: all, or those of some buckets."""
+    return [part for part in map(int, draft.folders(table)) if buckets is None or part % _BUCKET_RANGE in buckets]
 
 
-def upsert(draft: Draft, table: str, buckets: Sequence[int], keys: DataFrame, rows: DataFrame) -> None:
-    """Put `rows` in place of the stored rows that match `keys` on all its columns. Both lie within `buckets`."""
+def upsert(draft: Draft, table: str, parts: Sequence[int], keys: DataFrame, rows: DataFrame) -> None:
+    """Put `rows` in place of the stored rows with the company-months of `keys`. Both lie within `parts`."""
     if table in draft:
-        rows = rows.unionByName(draft.read(table, buckets).join(keys, keys.columns, "left_anti"))
-    rewrite_buckets(draft, table, buckets, rows)
+        rows = rows.unionByName(draft.read(table, parts).join(keys, COMPANY_MONTH, "left_anti"))
+    draft.put_many(table, parts, rows, _part(draft))
 
 
-def upsert_summaries(draft: Draft, table: str, buckets: Sequence[int], arrivals: DataFrame) -> None:
+def store_whole(draft: Draft, table: str, rows: DataFrame) -> None:
+    """Make `rows` all of the table."""
+    draft.put_many(table, stored_parts(draft, table) if table in draft else [], rows, _part(draft))
+
+
+def upsert_changes(draft: Draft, table: str, old: DataFrame, new: DataFrame) -> list[int]:
+    """Replace the stored rows `old` by `new`, and return the parts rewritten: those in which the two differ."""
+    before, after = (rows.select(*COMPANY_MONTH, F.struct(*new.columns)) for rows in (old, new))
+    paired = before.toDF(*COMPANY_MONTH, "old").join(after.toDF(*COMPANY_MONTH, "new"), COMPANY_MONTH, "full")
+    with scratch_table(draft.spark, paired.where("NOT old <=> new").drop("old"), "changes") as changes:
+        if parts := parts_of(draft, changes):
+            upsert(draft, table, parts, changes.drop("new"), changes.where("new IS NOT NULL").select("new.*"))
+    return parts
+
+
+def upsert_summaries(draft: Draft, table: str, parts: Sequence[int], arrivals: DataFrame) -> None:
     """Fold the version summaries of submissions not seen before into the stored summaries."""
     keys = arrivals.select(*COMPANY_MONTH)
     if table in draft:
-        earlier = draft.read(table, buckets).join(keys, COMPANY_MONTH, "left_semi")
+        earlier = draft.read(table, parts).join(keys, COMPANY_MONTH, "left_semi")
         arrivals = merge_summaries(arrivals.unionByName(earlier)).selectExpr(*arrivals.columns)
-    upsert(draft, table, buckets, keys, arrivals)
+    upsert(draft, table, parts, keys, arrivals)
 
 
 def _bucket(draft: Draft) -> Column:
-    return F.pmod(F.xxhash64("company_id"), F.lit(len(all_buckets(draft))))
+    return F.pmod(F.xxhash64("company_id"), F.lit(draft.notes[_BUCKETS_NOTE]))
+
+
+def _part(draft: Draft) -> Column:
+    return (F.year("period_month") * 100 + F.month("period_month")).cast("bigint") * _BUCKET_RANGE + _bucket(draft)

@@ -6,19 +6,19 @@ to new folders, and its last act is to create one small manifest that says which
     <root>/data/<table>/<unique name>/   Parquet files, never changed once written
     <root>/releases/0000000007.json      the manifests; the highest number is current
 
-A run that stops earlier leaves only folders that no manifest names. Nothing is ever deleted here.
+A run that stops earlier leaves only folders that no manifest names; `compaction` finds them.
 One job writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.schemas import ddl, require_layout
 from monthwise.sources.files import Folder
@@ -69,7 +69,7 @@ class Warehouse:
 
     def write(self, table: str, df: DataFrame, partition_by: Iterable[str] = ()) -> Written:
         """Write rows meant for `table` where no reader looks. A draft can adopt them later."""
-        path = f"data/{table}/{uuid4().hex}"
+        path = self.root.claim(f"data/{table}")
         df.write.parquet(self.root.child(path), partitionBy=list(partition_by))
         return Written(path, self.spark.read.schema(df.schema).parquet(self.root.child(path)))
 
@@ -107,12 +107,18 @@ class Release:
             raise KeyError(f"{table} has not been published to {self._warehouse.root.uri}")
         return {part: self._warehouse.root.child(path) for part, path in self._tables[table]["parts"].items()}
 
+    def is_appended(self, table: str) -> bool:
+        """Whether the table only ever grows. Its parts are then named by release: `7`, or `3..7` once merged."""
+        return self._tables[table].get("appended", False)
+
     def read(self, table: str, parts: Iterable[object] | None = None) -> DataFrame:
-        """A table, or only the named parts of it."""
-        folders = self.folders(table)
-        wanted = folders.keys() if parts is None else folders.keys() & map(str, parts)
-        reader = self.spark.read.schema(ddl(self._tables[table]["layout"]))
-        return reader.parquet(*(folders[part] for part in sorted(wanted)))
+        """A table, or only the named parts of it and any that they have been merged with."""
+        folders, stored = self.folders(table), self._tables[table]
+        names = None if parts is None else set(map(str, parts))
+        wanted = [part for part in sorted(folders) if names is None or not names.isdisjoint(_names_of(part))]
+        rows = self.spark.read.schema(ddl(stored["layout"])).parquet(*map(folders.get, wanted))
+        constants = stored.get("constants", {}).items()
+        return rows.withColumns({name: F.lit(value).cast(stored["layout"][name]) for name, value in constants})
 
     def create_views(self) -> None:
         """Expose every table to Spark SQL under its own name."""
@@ -130,7 +136,9 @@ class Draft(Release):
 
     def append(self, table: str, rows: DataFrame | Written) -> DataFrame:
         """Make `rows` this release's addition to the table, a part named by the release's number."""
-        return self.put(table, self.number, rows)
+        added = self.put(table, self.number, rows)
+        self._tables[table]["appended"] = True
+        return added
 
     def put(self, table: str, part: object, rows: DataFrame | Written) -> DataFrame:
         """Make `rows` one part of the table, in place of any part of that name, and return them as read back."""
@@ -139,14 +147,25 @@ class Draft(Release):
         return written.rows
 
     def put_many(self, table: str, parts: Iterable[int], rows: DataFrame, part_of_row: Column) -> None:
-        """Rewrite the numbered `parts` in one job. `rows` are all their rows; `part_of_row` says whose each is."""
+        """Drop the numbered `parts`, and store `rows` in the parts that `part_of_row` numbers, in one job."""
         stored = self._parts(table, rows)
         numbered = rows.withColumn("part", part_of_row).hint("rebalance", "part")
         path = self._warehouse.write(table, numbered, ["part"]).path
         for part in map(str, parts):
             stored.pop(part, None)
-            if self._warehouse.root.has(f"{path}/part={part}"):
-                stored[part] = f"{path}/part={part}"
+        stored.update({name.removeprefix("part="): f"{path}/{name}" for name in self._warehouse.root.entries(path)})
+
+    def merge(self, table: str, parts: Sequence[str], n_files: int) -> None:
+        """Rewrite one part, or consecutive parts of an appended table, as one part of `n_files` files."""
+        rows = self.spark.read.schema(self.read(table, []).schema).parquet(*map(self.folders(table).get, parts))
+        path, stored = self._warehouse.write(table, rows.coalesce(n_files)).path, self._tables[table]["parts"]
+        for part in parts:
+            del stored[part]
+        stored["..".join(dict.fromkeys([parts[0].split("..")[0], parts[-1].split("..")[-1]]))] = path
+
+    def set_constant(self, table: str, column: str, value: object) -> None:
+        """Have `read` give a column one value in all rows, so that changing it rewrites no file."""
+        self._tables[table].setdefault("constants", {})[column] = str(value)
 
     def commit(self) -> Release:
         """Publish everything in the draft at once."""
@@ -158,5 +177,10 @@ class Draft(Release):
         return stored["parts"]
 
 
+def _names_of(part: str) -> list[str]:
+    first, is_merged, last = part.partition("..")
+    return [part, *map(str, range(int(first), int(last) + 1) if is_merged else ())]
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
 from monthwise.plans.models import Models
-from monthwise.plans.refresh import FACT, ROLLUP, add_submissions, apply_corrections, initialise_marts
+from monthwise.plans.refresh import FACT, ROLLUP, SUMMARIES, add_submissions, apply_corrections, initialise_marts
+from monthwise.plans.upserts import BUCKETS_SETTING, month_of
 from monthwise.reports.performance import beside_earlier_figures
+from monthwise.session import setting
 from monthwise.sources.inputs import Inputs
-from tests.builders import alias, company, rate, review, submission, write_tables
+from tests.builders import alias, company, months, rate, review, submission, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.messy import messy_tables
 
@@ -26,13 +28,14 @@ def assert_equal_to_a_rebuild(warehouse, folder: str) -> None:
 def test_batches_add_up_and_touch_only_their_own_buckets(spark, messy_folder, warehouse):
     models = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG)
     raw, is_straggler = models.inputs.kpi_monthly, F.col("company_code").eqNullSafe("ALPHAA")
-    initialise_marts(models.as_known_on(date(2025, 6, 7)), warehouse)
+    with setting(spark, BUCKETS_SETTING, "3"):
+        initialise_marts(models.as_known_on(date(2025, 6, 7)), warehouse)
     add_submissions(raw.where(~is_straggler), warehouse, DEFAULT_CONFIG.as_of_date)
 
     before = warehouse.current().folders(FACT)
     add_submissions(raw.where(is_straggler), warehouse)
     settled = warehouse.current()
-    assert len(settled.folders(FACT).items() - before.items()) == 1
+    assert len({part[-1] for part, _ in settled.folders(FACT).items() - before.items()}) == 1
     assert_equal_to_a_rebuild(warehouse, messy_folder)
 
     add_submissions(raw, warehouse, DEFAULT_CONFIG.as_of_date)
@@ -40,6 +43,28 @@ def test_batches_add_up_and_touch_only_their_own_buckets(spark, messy_folder, wa
     assert warehouse.current().number == settled.number
 
 
+def test_a_new_month_leaves_the_files_of_older_months_alone(spark, tmp_path, warehouse):
+    sent = [submission(code, month) for code in ("ALPHAA", "BRAVOS") for month in months("2025-06", "2026-08")]
+    companies = [company(code) for code in ("ALPHAA", "BRAVOS", "SILENT")]
+    folder = write_tables(tmp_path / "inputs", companies=companies, kpi_monthly=sent)
+    models, august = Models.from_folder(spark, folder, DEFAULT_CONFIG), date(2026, 8, 10)
+    initialise_marts(models.as_known_on(august), warehouse)
+    before = warehouse.current()
+    add_submissions(models.inputs.kpi_monthly.where("period_month = '2026-08'"), warehouse, DEFAULT_CONFIG.as_of_date)
+    assert_equal_to_a_rebuild(warehouse, folder)
+
+    def rewritten(table: str) -> set[date]:
+        new_parts = warehouse.current().folders(table).items() - before.folders(table).items()
+        return {month_of(int(part)) for part, _ in new_parts}
+
+    # The silent company's July has fallen due.
+    assert (rewritten(SUMMARIES), rewritten(FACT)) == ({date(2026, 8, 1)}, {date(2026, 7, 1), date(2026, 8, 1)})
+
+    add_submissions(models.inputs.kpi_monthly.limit(0), warehouse, august)
+    for table in (FACT, ROLLUP):
+        assert_same_rows(warehouse.read(table), before.read(table))
+
+
 def test_each_kind_of_correction_reaches_its_company(spark, tmp_path, warehouse):
     codes = ["ALIASD", "ROBBED", "TAKING", "SYMBOL", "FIGURE", "LATERT", "MOVING", "BYGONE", "STEADY"]
     currencies = {"SYMBOL": "STG", "LATERT": None}

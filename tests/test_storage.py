@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from monthwise.schemas import BUILD_INPUT_LAYOUTS, LayoutError
-from monthwise.sources.csv_tables import column_census, load_csv_tables
-from monthwise.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_table
-from tests.builders import company, submission, write_csv_inputs
+from monthwise.sources.compaction import compact
+from monthwise.sources.csv_tables import CsvError, column_census, load_csv_tables, read_csv
+from monthwise.sources.scratch import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder, scratch_table
+from tests.builders import Crash, CrashingWarehouse, company, csv_bytes, rate, submission, write_csv_inputs
 from tests.compare import assert_same_rows
 from tests.messy import messy_tables
 
@@ -87,17 +88,67 @@ def test_csv_values_survive_loading(warehouse, tmp_path):
 
 
 # These files are corrupted on purpose.
-@pytest.mark.parametrize(
-    ("sound", "broken"),
-    [(b"revenue,arr", b"arr,revenue"), (b"revenue,", b"REVENUE,"), (b",1200,", b",n/a,"), (b",1200,", b",1,200,")],
-    ids=["swapped columns", "header in capitals", "text for a number", "extra cell"],
-)
-def test_a_bad_csv_file_fails_the_load_and_keeps_the_earlier_one(warehouse, tmp_path, sound, broken):
+CORRUPTIONS = {
+    "swapped columns": lambda file: file.replace(b"revenue,arr", b"arr,revenue"),
+    "header in capitals": lambda file: file.replace(b"revenue,", b"REVENUE,"),
+    "text for a number": lambda file: file.replace(b",1200,", b",n/a,"),
+    "extra cell": lambda file: file.replace(b",1200,", b",1,200,"),
+    "unclosed quote": lambda file: file.replace(b",2025-02-07", b',"2025-02-07'),
+    "zero bytes": lambda file: b"",
+    "invalid byte": lambda file: file.replace(b"GBP", b"\xa3"),
+    "not a number": lambda file: file.replace(b",1.0,", b",NaN,"),
+    "number with a suffix": lambda file: file.replace(b",1.0,", b",1d,"),
+}
+
+
+@pytest.mark.parametrize("corruption", CORRUPTIONS)
+def test_a_bad_csv_file_fails_the_load_and_keeps_the_earlier_one(warehouse, tmp_path, corruption):
     folder = write_csv_inputs(tmp_path, kpi_monthly=[submission("ALPHAA", "2025-01")])
     load_csv_tables(folder, warehouse, ["kpi_monthly"])
     file = tmp_path / "kpi_monthly.csv"
-    file.write_bytes(file.read_bytes().replace(sound, broken))
-    with pytest.raises(Py4JJavaError, match="kpi_monthly.csv"):
+    file.write_bytes(CORRUPTIONS[corruption](file.read_bytes()))
+    with pytest.raises(CsvError, match="kpi_monthly.csv"):
         load_csv_tables(folder, warehouse, ["companies", "kpi_monthly"])
     assert warehouse.read("kpi_monthly").first().arr == 1200
     assert "companies" not in warehouse.current()
+
+
+def test_a_large_csv_file_is_read_by_several_tasks_and_keeps_its_line_breaks(spark, tmp_path):
+    rates = [rate("2025-01", "EUR", float(n), rate_source=f"one\r\ntwo\n{'x' * 1000}") for n in range(3500)]
+    (tmp_path / "fx_rates_monthly.csv").write_bytes(csv_bytes("fx_rates_monthly", rates, lineterminator="\r\n"))
+    loaded = read_csv(spark, str(tmp_path), "fx_rates_monthly", chunk_bytes=200_000)
+    assert_same_rows(loaded, [tuple(row.values()) for row in rates])
+    assert len(loaded.inputFiles()) > 1
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster, "test")
+
+
+def test_a_workspace_removes_all_but_what_it_was_told_to_keep(spark):
+    with Workspace(spark, "test") as work:
+        step = work.store(spark.range(3))
+        files, result = step.inputFiles(), work.keep(step.distinct())
+    assert not any(Path(path.removeprefix("file://")).exists() for path in files)
+    assert numbers(result) == [0, 1, 2]
+
+
+def test_compaction_survives_a_crash_and_removes_only_what_this_run_wrote(spark, warehouse, tmp_path):
+    for number in range(5):
+        draft = warehouse.draft()
+        draft.append("table", spark.range(number, number + 1, numPartitions=1))
+        draft.commit()
+    foreign = tmp_path / "ware house" / "data" / "table" / "of-an-earlier-run"
+    spark.range(1, numPartitions=1).write.parquet(str(foreign))
+    with pytest.raises(Crash):
+        compact(CrashingWarehouse(warehouse), "table")
+    assert numbers(warehouse.read("table")) == [0, 1, 2, 3, 4]
+
+    assert compact(warehouse, "table") == (7, 2, [f"file:{foreign}"])
+    compacted = warehouse.current()
+    assert foreign.exists() and list(compacted.folders("table")) == ["1..5"]
+    assert numbers(compacted.read("table")) == numbers(compacted.read("table", [3])) == [0, 1, 2, 3, 4]
+    assert compact(warehouse, "table").files_after == 2 and warehouse.current().number == compacted.number
