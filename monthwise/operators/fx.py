@@ -10,7 +10,9 @@ from monthwise.functions.dates import month_start
 from monthwise.functions.flags import is_true
 from monthwise.functions.numbers import growth
 from monthwise.functions.text import clean_code
+from monthwise.operators.lookups import look_up, salted
 from monthwise.operators.spine import reporting_months
+from monthwise.sources.scratch import materialize
 
 RATE_KEY = ["rate_month", "from_ccy"]
 
@@ -48,8 +50,10 @@ def attach_fx_rate(rows: DataFrame, staged_rates: DataFrame) -> DataFrame:
         "is_fx_rate_overridden": is_true("is_fx_rate_overridden"),
     }
     key = ["period_month", "currency"]
-    rates = one_rate_per_month(staged_rates).toDF(*key, *attached)
-    return rows.join(rates, key, "left").withColumns(attached).selectExpr(*rows.columns, *attached)
+    # Stored, the rates have a known size. Spark's estimate of their plan is a thousand times too high.
+    rates = materialize(one_rate_per_month(staged_rates).toDF(*key, *attached), "rates")
+    converted = look_up(salted(rows, ["company_id"]), rates, key)
+    return converted.withColumns(attached).selectExpr(*rows.columns, *attached)
 
 
 def rates_with_base(staged_rates: DataFrame, config: ReportingConfig) -> DataFrame:

@@ -36,7 +36,7 @@ def look_up(
     """Join `table` to `rows` on equal `keys` and, if given, the condition `where`. Unsalted rows join plainly."""
     keys = list(keys)
     if SALT in rows.columns:
-        if _fits_broadcast(table):
+        if fits_broadcast(table):
             table = table.hint("broadcast")
         else:
             keys.append(SALT)
@@ -95,7 +95,7 @@ def _filter_by(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str)
     return look_up(salted(rows), table.select(*keys), keys, how).selectExpr(*rows.columns)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit

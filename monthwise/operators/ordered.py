@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.flags import named
-from monthwise.operators.lookups import matching, not_matching
+from monthwise.operators.lookups import fits_broadcast, matching, not_matching
+from monthwise.operators.tables import union_all
 from monthwise.sources.scratch import materialize
 
 # Groups with more rows than this setting are cut into slices that different tasks sort.
@@ -45,17 +46,23 @@ def sequence_rows(
 
     The groups are counted when this is called, so `df` is read more than once and should be cheap to read.
     """
-    weight = F.lit(1) if weight is None else weight
+    weight = (F.lit(1) if weight is None else weight).cast("bigint")
     limit = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     group = F.struct(*keys).alias("_group")
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = materialize(sizes.where(F.col("_rows") > limit).select(group), "hot-groups")
-    if hot.isEmpty():
-        return _sequence_in_window(df, keys, order, carry, weight)
-
-    grouped = df.select("*", group)
-    ordinary = _sequence_in_window(not_matching(grouped, hot, ["_group"]).drop("_group"), keys, order, carry, weight)
-    return ordinary.unionByName(_sequence_in_slices(matching(grouped, hot, ["_group"]), order, carry, weight))
+    several = materialize(sizes.where("_rows > 1").select(group, "_rows"), "groups")
+    hot, rest, done = several.where(F.col("_rows") > limit), df.select("*", group), []
+    # A row that is alone in its group needs no shuffle and no sort, if it can be told apart without either.
+    if fits_broadcast(several):
+        carried = F.struct(*carry)
+        own = {"position": weight, "group_size": weight, "previous": F.when(F.lit(False), carried), "final": carried}
+        done.append(not_matching(rest, several, ["_group"]).drop("_group").withColumns(own))
+        rest = matching(rest, several, ["_group"])
+    if not hot.isEmpty():
+        hot = materialize(hot, "hot-groups")
+        done.append(_sequence_in_slices(matching(rest, hot, ["_group"]), order, carry, weight))
+        rest = not_matching(rest, hot, ["_group"])
+    return union_all([_sequence_in_window(rest.drop("_group"), keys, order, carry, weight), *done])
 
 
 def _sequence_in_window(

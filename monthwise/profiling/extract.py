@@ -11,28 +11,41 @@ from monthwise.operators.tables import union_all
 from monthwise.profiling import rates, submissions
 from monthwise.session import concurrently
 from monthwise.sources.inputs import Inputs
+from monthwise.sources.scratch import materialize
 from monthwise.sources.warehouse import Warehouse
 
 
 def run_profiles(inputs: Inputs, config: ReportingConfig, warehouse: Warehouse) -> DataFrame:
-    """Store the findings of all 14 profiles, a table each and in place of an earlier run's, and count them."""
-    raw, companies, quotes = inputs.kpi_monthly, inputs.companies, inputs.fx_rates_monthly
-    recoded = submissions.with_current_code(raw, companies, inputs.company_code_aliases)
+    """Store the findings of all 14 profiles, a table each and in place of an earlier run's, and count them.
+
+    The submissions are read once, into a table of distinct rows with their copy counts. Five profiles aggregate a
+    few columns of that. The seven that report single rows share one pass over it, and then read only its suspects.
+    """
+    companies, quotes = inputs.companies, inputs.fx_rates_monthly
+    counted = materialize(submissions.with_copy_counts(inputs.kpi_monthly), "submissions")
+    recoded, suspects = concurrently(
+        inputs.spark,
+        [
+            lambda: submissions.with_current_code(counted, companies, inputs.company_code_aliases),
+            lambda: materialize(submissions.suspects(counted, companies, quotes, config), "suspects"),
+        ],
+    )
+    rows = submissions.each_copy(suspects)
     profiles = {
-        "profile_restatements": partial(submissions.restatements, raw),
+        "profile_restatements": partial(submissions.restatements, counted),
         "profile_revenue_arr_ratio": partial(submissions.revenue_arr_ratio, recoded),
-        "profile_churn_units": partial(submissions.churn_units, raw, config),
+        "profile_churn_units": partial(submissions.churn_units, counted, config),
         "profile_headcount_jumps": partial(submissions.headcount_jumps, recoded),
         "profile_missing_months": partial(submissions.missing_months, recoded, companies, config),
-        "profile_duplicates": partial(submissions.duplicates, raw),
-        "profile_orphan_codes": partial(submissions.orphan_codes, raw, companies),
-        "profile_currency": partial(submissions.currency_problems, raw, companies),
-        "profile_period_end": partial(submissions.wrong_period_ends, raw),
-        "profile_submission_lag": partial(submissions.unusual_lags, raw, config),
-        "profile_out_of_lifecycle": partial(submissions.out_of_lifecycle, raw, companies),
+        "profile_duplicates": partial(submissions.duplicates, suspects),
+        "profile_orphan_codes": partial(submissions.orphan_codes, rows, companies),
+        "profile_currency": partial(submissions.currency_problems, rows, companies),
+        "profile_period_end": partial(submissions.wrong_period_ends, rows),
+        "profile_submission_lag": partial(submissions.unusual_lags, rows, config),
+        "profile_out_of_lifecycle": partial(submissions.out_of_lifecycle, rows, companies),
         "profile_rate_jumps": partial(rates.rate_jumps, quotes, config),
         "profile_rate_gaps": partial(rates.rate_gaps, quotes),
-        "profile_unconvertible": partial(rates.unconvertible, raw, quotes),
+        "profile_unconvertible": partial(rates.unconvertible, rows, quotes),
     }
     draft = warehouse.draft()
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.config import ReportingConfig
+from monthwise.config import BASE_CURRENCY, ReportingConfig
 from monthwise.functions.dates import is_valid_in, month_end, month_key, month_start
-from monthwise.functions.flags import first_label, named
+from monthwise.functions.flags import first_label, is_true, named
 from monthwise.functions.numbers import difference, rounded, rounded_change, whole
 from monthwise.functions.text import fold_code, is_capitals, unpadded
 from monthwise.operators.lookups import look_up, matching, salted
@@ -21,6 +21,7 @@ from monthwise.sources.scratch import materialize
 
 CODE_MONTH = ["company_code", "period_month"]
 CURRENT_CODE = "company_code_clean"
+COPIES = "n_copies"
 
 # A move of headcount between two submitted months above this fraction is a finding.
 HEADCOUNT_JUMP = 0.5
@@ -50,10 +51,42 @@ def orphan_codes(submissions: DataFrame, companies: DataFrame) -> DataFrame:
     return without_parent(submissions, companies, "company_code")
 
 
+def with_copy_counts(submissions: DataFrame) -> DataFrame:
+    """Each distinct submission with its `n_copies`. The profiles that count rows also accept this form."""
+    return submissions.groupBy(*SUBMISSION_COLUMNS).agg(_rows(submissions).alias(COPIES))
+
+
+def suspects(counted: DataFrame, companies: DataFrame, rates: DataFrame, config: ReportingConfig) -> DataFrame:
+    """Those rows of `with_copy_counts` that any profile of single rows could report, found in one pass."""
+    master = companies.groupBy(F.col("company_code").alias("folded_code")).agg(
+        F.min("reporting_currency").alias("least_currency"),
+        F.max("reporting_currency").alias("greatest_currency"),
+        F.max("investment_date").alias("investment_date"),
+        F.min("exit_date").alias("exit_date"),
+        F.min("company_code").alias("known_code"),
+    )
+    quotes = rates.groupBy(F.col("month").alias("period_month"), F.col("from_ccy").alias("currency")).max("rate")
+    folded = salted(counted.withColumn("folded_code", fold_code("company_code")))
+    beside = look_up(look_up(folded, master, ["folded_code"]), quotes, ["period_month", "currency"])
+    currency = F.col("currency")
+    is_ordinary = (
+        F.expr(f"{COPIES} = 1 AND company_code = known_code AND currency BETWEEN greatest_currency AND least_currency")
+        & is_capitals(currency, 3)
+        & ((currency == BASE_CURRENCY) | F.isnotnull("max(rate)"))
+    )
+    is_odd = has_wrong_period_end() | has_unusual_lag(config) | _is_out_of_lifecycle()
+    return beside.where(~is_true(is_ordinary) | is_odd).select(*SUBMISSION_COLUMNS, COPIES)
+
+
+def each_copy(counted: DataFrame) -> DataFrame:
+    """The submissions that rows of `with_copy_counts` stand for. No array holds more than a thousandth of them."""
+    thousands = counted.selectExpr("*", f"explode(sequence(0, {COPIES} - 1, 1000)) AS _made")
+    return thousands.selectExpr("*", f"explode(sequence(1, least({COPIES} - _made, 1000)))").select(*SUBMISSION_COLUMNS)
+
+
 def duplicates(submissions: DataFrame) -> DataFrame:
     """Submissions that are identical in every column, with their number of copies."""
-    copies = submissions.groupBy(*SUBMISSION_COLUMNS).agg(F.count("*").alias("n_copies"))
-    return sort_by(copies.where("n_copies > 1"), "period_month", "company_code")
+    return sort_by(with_copy_counts(submissions).where(F.col(COPIES) > 1), "period_month", "company_code")
 
 
 def restatements(submissions: DataFrame) -> DataFrame:
@@ -74,7 +107,7 @@ def churn_units(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
     """Codes whose median churn is so low that they seem to send a fraction instead of percentage points."""
     value, occurrences = F.col("value"), F.col("occurrences")
     counts = submissions.groupBy(F.upper("company_code").alias("company_code"), F.col("gross_churn_pct").alias("value"))
-    counts = materialize(counts.agg(F.count("*").alias("occurrences")), "churn-values")
+    counts = materialize(counts.agg(_rows(submissions).alias("occurrences")), "churn-values")
 
     # A median below the limit needs half the values below it, which a plain count shows. Only those are sorted.
     code = F.struct("company_code").alias("code_or_null")
@@ -97,7 +130,7 @@ def churn_units(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
 def revenue_arr_ratio(recoded: DataFrame) -> DataFrame:
     """Least, median and greatest annualised revenue over ARR per code of `with_current_code`, highest first."""
     annualised = F.try_divide(whole("revenue") * 12, whole("arr"))
-    counts = recoded.groupBy(CURRENT_CODE, annualised.alias("value")).agg(F.count("*").alias("occurrences"))
+    counts = recoded.groupBy(CURRENT_CODE, annualised.alias("value")).agg(_rows(recoded).alias("occurrences"))
     spread = exact_spread(materialize(counts, "ratios"), [CURRENT_CODE]).select(
         CURRENT_CODE,
         rounded("least", 2).alias("min_ratio"),
@@ -167,10 +200,17 @@ def unusual_lags(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
 
 def out_of_lifecycle(submissions: DataFrame, companies: DataFrame) -> DataFrame:
     """Submissions for a month that ended before the investment or began after the exit."""
-    is_early = month_end("period_month") < F.col("investment_date")
-    is_late = month_start("period_month") > F.col("exit_date")
     paired = _beside_company(submissions, companies, "inner")
-    return paired.where(is_early | is_late).select(*CODE_MONTH, "investment_date", "exit_date")
+    return paired.where(_is_out_of_lifecycle()).select(*CODE_MONTH, "investment_date", "exit_date")
+
+
+def _is_out_of_lifecycle() -> Column:
+    return (month_end("period_month") < F.col("investment_date")) | (month_start("period_month") > F.col("exit_date"))
+
+
+def _rows(submissions: DataFrame) -> Column:
+    """Aggregate: the number of submissions, whether each is a row or they come with their copy counts."""
+    return F.sum(COPIES) if COPIES in submissions.columns else F.count("*")
 
 
 def _beside_company(submissions: DataFrame, companies: DataFrame, how: str) -> DataFrame:

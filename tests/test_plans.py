@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthwise.cli import QUERIES
 from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
-from monthwise.operators.lookups import look_up, matching, not_matching, salted
+from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted
 from monthwise.operators.ordered import HOT_GROUP_SETTING
 from monthwise.plans.models import Models
 from monthwise.session import setting
@@ -105,3 +105,13 @@ def test_salting_changes_no_result(spark):
 )
 def test_the_plans_for_large_data_return_the_same_rows(spark, messy_folder, name):
     assert_matches_sql(QUERIES[name](spark, messy_folder), sql_definition(name), messy_folder)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_skewed_join_slices_only_the_hot_key(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS n")
+    table = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.shuffle.partitions", "32"):
+        joined = join_skewed(rows, table, ["key"], "left", slice_rows=50)
+        assert largest_share(joined) < 0.12
+        assert_same_rows(joined, rows.join(table, "key", "left"))
