@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import changes, chunks, flatten, offsets_of, pack, ranges, row_numbers, unpack
-from monthwise.llm.tasks import Batches, map_batches, spread
+from monthwise.llm.tasks import Batches, map_batches
 from monthwise.operators.lookups import join_skewed, matching, not_matching
+from monthwise.operators.tables import spread
 from monthwise.sources.scratch import Workspace
 
 # The columns that tell documents apart and put them in order.

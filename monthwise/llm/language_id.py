@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import objects, pack, unpack
 from monthwise.llm.centroids import FEATURES, Centroids, cluster, profile
-from monthwise.llm.tasks import Batches, arrow_function, map_batches, map_groups, map_partitions, spread, text_bytes
+from monthwise.llm.tasks import Batches, arrow_function, map_batches, map_groups, map_partitions, text_bytes
+from monthwise.operators.tables import spread
 
 UNDETERMINED = "und"
 # The model takes 256 KB per centroid.

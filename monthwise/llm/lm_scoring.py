@@ -22,9 +22,10 @@ from sentencepiece.sentencepiece_model_pb2 import TrainerSpec
 from monthwise.llm.arrays import chunks, nest, objects, row_numbers, unpack
 from monthwise.llm.lattice import Lattice, Vocabulary
 from monthwise.llm.piece_codec import Kind, piece_bytes, read_model
-from monthwise.llm.tasks import Batches, map_batches, map_partitions, spread, text_bytes
+from monthwise.llm.tasks import Batches, map_batches, map_partitions, text_bytes
 from monthwise.llm.words import split_words
 from monthwise.operators.lookups import join_skewed
+from monthwise.operators.tables import spread
 from monthwise.sources.scratch import Workspace
 
 # The first weights count as much as this many pieces of training text, which keeps every piece possible.

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.arrays import offsets_of, pack, ranges, scramble, unpack
 from monthwise.llm.bm25 import CorpusStatistics, ShardIndex, term_counts
-from monthwise.llm.tasks import Batches, map_batches, map_groups, map_partitions, spread, text_bytes
+from monthwise.llm.tasks import Batches, map_batches, map_groups, map_partitions, text_bytes
 from monthwise.llm.tokens import TextEncoder
+from monthwise.operators.tables import spread
 from monthwise.sources.scratch import Workspace
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
