@@ -1,13 +1,14 @@
 """Burrows-Wheeler transforms of collections of strings, and their merging.
 
-The merge follows Holt and McMillan, "Merging of multi-string BWTs with applications" (2014). It finds the common
-prefixes on the way and skips settled rows, as in Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
-algorithm" (2017). A collection is one array of symbols in which `END` closes each string and matches nothing.
+The merge refines an interleave of the transforms' rows, as in Holt and McMillan, "Merging of multi-string BWTs with
+applications" (2014). It finds the common prefixes on the way and skips settled rows, as in Egidi and Manzini,
+"Lightweight BWT and LCP merging via the Gap algorithm" (2017). A collection is one array of symbols in which `END`
+closes each string and matches nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,16 +25,15 @@ class Transform(NamedTuple):
     positions: np.ndarray
 
 
-class Merged(NamedTuple):
-    """For each suffix of all collections in sorted order: its row among the concatenated transforms, and the
-    length of the prefix that it has in common with the suffix before it."""
+class Intervals(NamedTuple):
+    """Rows of the concatenated transforms in merged order, and which of them open a run with a common prefix."""
 
-    interleave: np.ndarray
-    common_prefix: np.ndarray
+    rows: np.ndarray
+    opens: np.ndarray
 
 
 def transform(text: np.ndarray) -> Transform:
-    """Sort the suffixes of one shard of under two million symbols, by multiplying the prefix that they are ranked on."""
+    """Sort the suffixes of a shard of under two million symbols, by multiplying the prefix they are ranked on."""
     is_end = text == END
     rank = np.where(is_end, np.cumsum(is_end), is_end.sum() + text).astype(np.uint64)
     bits = max(int(rank.max()), len(text)).bit_length()
@@ -55,36 +55,26 @@ def transform(text: np.ndarray) -> Transform:
         depth *= ranks_per_key
 
 
-def merge(transforms: Sequence[np.ndarray], max_depth: int) -> Merged:
-    """Interleave the transforms' rows in the order of their suffixes' first `max_depth` symbols, or else by shard.
+def merge(transforms: Sequence[np.ndarray], wanted: np.ndarray) -> Iterator[Intervals]:
+    """Refine the interleave pass by pass. Pass `n` yields the runs of suffixes whose common prefix is `n` or more.
 
     Only the transforms are read, and no two suffixes are compared. A pass deals the rows, in their present order,
-    into buckets by preceding symbol. That orders the suffixes one symbol longer by one symbol more. Common
-    prefixes are counted up to `max_depth`.
+    into buckets by preceding symbol, which orders the suffixes one symbol longer by one symbol more. A row that is
+    alone in its run is settled and takes no further part.
+
+    A common prefix thus grows leftwards from its last symbol. It is followed only from the `wanted` rows.
     """
     before = np.concatenate(transforms)
     first, longer = _first_symbols_and_longer_rows(transforms)
-    interleave, common_prefix = np.empty(len(before), np.intp), np.full(len(before), max_depth, np.int32)
-    is_unsettled = np.ones(len(before), bool)
-
-    # `rows` are those not yet settled, and `slots` their places in the interleave. A block holds equal prefixes.
-    rows, slots = np.argsort(first, kind="stable"), np.arange(len(before))
-    opens_block, opened_before = changes(first[rows]) | (first[rows] == END), np.zeros(len(before), bool)
-    for depth in range(1, max_depth + 1):
-        interleave[slots] = rows
-        common_prefix[slots[opens_block & ~opened_before]] = depth - 1
-        is_alone = opens_block & np.append(opens_block[1:], True)
-        is_unsettled[rows[is_alone]] = False
-        slots, opened_before = slots[~is_alone], opens_block[~is_alone]
-        if not len(slots):
-            break
-        extended = longer[rows]
-        dealt = np.flatnonzero(is_unsettled[extended])
-        symbols = before[rows[dealt]]
-        by_symbol = np.argsort(symbols, kind="stable")
-        dealt = dealt[by_symbol]
-        rows, opens_block = extended[dealt], changes(np.cumsum(opens_block)[dealt]) | changes(symbols[by_symbol])
-    return Merged(interleave, common_prefix)
+    rows = np.flatnonzero(wanted)
+    symbols, runs = first.take(rows), np.zeros(len(rows), np.int32)
+    while True:
+        dealt = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
+        opens = changes(symbols.take(dealt)) | changes(runs.take(dealt))
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        rows, opens = rows.take(dealt.take(tied)), opens.take(tied)
+        yield Intervals(rows, opens)
+        rows, symbols, runs = longer.take(rows), before.take(rows), np.cumsum(opens, dtype=np.int32)
 
 
 def _first_symbols_and_longer_rows(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

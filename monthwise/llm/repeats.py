@@ -10,7 +10,7 @@ Hashes only decide where text is sent. What is removed has been compared byte fo
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm import bwt, fragments
-from monthwise.llm.arrays import objects, offsets_of, ranges, row_numbers, unpack
+from monthwise.llm.arrays import objects, ranges, unpack
 from monthwise.llm.fragments import DOCUMENT
 from monthwise.llm.tasks import Batches, arrow_function, map_groups, text_bytes
 from monthwise.sources.scratch import Workspace
@@ -90,16 +90,18 @@ def _first_occurrences(bundle: pa.RecordBatch, length: int) -> Batches:
 
     shard_starts = [*offsets[:-1:SHARD_FRAGMENTS], len(text)]
     shards = [bwt.transform(text[start:stop]) for start, stop in pairwise(shard_starts)]
-    merged = bwt.merge([shard.symbols for shard in shards], length)
     positions = np.concatenate([start + shard.positions for start, shard in zip(shard_starts, shards, strict=False)])
+    is_first = np.zeros(len(text), bool)
+    is_first[ranges(offsets[:-1], np.diff(offsets) - length)] = True
+    ends_window = np.roll(is_first, length - 1).take(positions)
+    intervals = next(islice(bwt.merge([shard.symbols for shard in shards], ends_window), length - 1, None))
 
     # The fragments are in corpus order, so the least position of an interval is its first occurrence.
-    intervals = np.flatnonzero(merged.common_prefix < length)
-    is_first, is_window = np.zeros(len(text), bool), np.zeros(len(text), bool)
-    is_first[np.minimum.reduceat(positions[merged.interleave], intervals)] = True
-    is_window[ranges(offsets[:-1], np.diff(offsets) - length)] = True
-    starts, stops = np.flatnonzero(np.diff(is_first & is_window, prepend=False)).reshape(-1, 2).T
-    rows = row_numbers(offsets)[starts]
+    repeated = positions[intervals.rows]
+    is_first[repeated] = False
+    is_first[np.minimum.reduceat(repeated, np.flatnonzero(intervals.opens))] = True
+    starts, stops = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+    rows = np.searchsorted(offsets, starts, "right") - 1
     in_document = bundle["start"].to_numpy()[rows] + starts - offsets[rows]
     yield [*(bundle[name].take(rows) for name in DOCUMENT), in_document, stops - starts]
 

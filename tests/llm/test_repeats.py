@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import re
 from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -41,20 +41,22 @@ def boilerplate_rows() -> list[tuple[int, str]]:
     return [(n, f"{prose(25, 100 + n % 41)} {prose(13, 1)} {prose(25, 200 + n % 67)}") for n in range(100, 250)]
 
 
-@given(st.lists(st.lists(st.text("ab", max_size=12), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 14))
+@given(st.lists(st.lists(st.text("ab", max_size=12), min_size=1, max_size=4), min_size=1, max_size=4))
 @settings(deadline=None, max_examples=300, database=None)
-def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards, depth):
+def test_merging_gives_the_order_and_common_prefixes_of_a_full_sort(shards):
     texts = ["".join(f"{string}\0" for string in strings) for strings in shards]
     transforms = [bwt.transform(np.frombuffer(text.encode(), np.uint8).astype(np.uint16)) for text in texts]
     suffixes = [
-        text[start:].partition("\0")[0][:depth]
+        text[start:].partition("\0")[0]
         for text, transform in zip(texts, transforms, strict=True)
         for start in transform.positions
     ]
-    merged = bwt.merge([transform.symbols for transform in transforms], depth)
-    ordered = sorted(suffixes)
-    assert merged.interleave.tolist() == sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    assert merged.common_prefix.tolist() == [len(os.path.commonprefix(pair)) for pair in zip(["", *ordered], ordered)]
+    passes = bwt.merge([transform.symbols for transform in transforms], np.ones(len(suffixes), bool))
+    for depth, intervals in zip(range(1, 15), passes, strict=False):
+        ordered = sorted((suffix[:depth], row) for row, suffix in enumerate(suffixes) if len(suffix) >= depth)
+        runs = [[row for _, row in run] for _, run in groupby(ordered, key=lambda entry: entry[0])]
+        found = np.split(intervals.rows, np.flatnonzero(intervals.opens))[1:]
+        assert [run.tolist() for run in found] == [run for run in runs if len(run) > 1]
 
 
 def test_spans_equal_a_plain_scan_on_odd_rows(spark):
