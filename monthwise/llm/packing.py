@@ -36,7 +36,8 @@ def pack_documents(
     exactly one piece. A task holds one shard: about `shard_tokens` tokens, or one document if that is longer.
 
     A null or empty text is the end id alone. Every row is packed, also repeated rows and those without an id.
-    Equal scores go to the smaller `doc_id`. No documents give no pieces. Other columns are ignored.
+    Equal scores go to the smaller `doc_id`, and with unique ids the result does not depend on how the input is
+    partitioned. No documents give no pieces. Other columns are ignored.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(tokenizer_path)
@@ -48,7 +49,7 @@ def pack_documents(
     corpus = spark.sparkContext.broadcast(CorpusStatistics(n_docs, topic_tokens.sum() / max(n_docs, 1), doc_frequency))
 
     def pack_shard(shard: pa.RecordBatch) -> Batches:
-        shard = shard.sort_by([("doc_id", "ascending"), ("row", "ascending")])
+        shard = shard.sort_by([("doc_id", "ascending"), ("draw", "ascending")])
         ids, offsets = unpack(shard["ids"], _id_type(n_terms))
         lengths = np.diff(offsets)
         order = _retrieval_order(ShardIndex(ids, offsets, corpus.value), lengths.tolist(), window)
@@ -93,11 +94,14 @@ def _encode(docs: DataFrame, encoder: TextEncoder, end_id: int, n_terms: int) ->
         offsets = offsets + np.arange(len(offsets))
         topic_of = (scramble(np.arange(1, n_terms + 1, dtype=np.uint64)) % n_terms).astype(np.int32)
         topic_of[end_id] = n_terms - 1
-        yield [batch["doc_id"], np.minimum.reduceat(topic_of[ids], offsets[:-1]), pack(ids, offsets)]
+        shares_id = batch["doc_id"].to_pandas().duplicated(keep=False).to_numpy()
+        yield [batch["doc_id"], shares_id, np.minimum.reduceat(topic_of[ids], offsets[:-1]), pack(ids, offsets)]
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), text_bytes()))
-    encoded = map_batches(texts, encode, "doc_id long, topic int, ids binary")
-    return encoded.withColumn("row", F.monotonically_increasing_id())
+    encoded = map_batches(texts, encode, "doc_id long, shares_id boolean, topic int, ids binary")
+    # The id decides a document's place, except that the rows of a flooded id are told apart by their position.
+    draw = "xxhash64(doc_id, if(shares_id, monotonically_increasing_id(), 0)) AS draw"
+    return encoded.selectExpr("doc_id", draw, "topic", "ids")
 
 
 def _count_terms(encoded: DataFrame, n_terms: int) -> np.ndarray:
@@ -126,8 +130,8 @@ def _with_shards(encoded: DataFrame, topic_tokens: np.ndarray, shard_tokens: int
     total = int(starts[-1])
     even_size = total // (total // shard_tokens + 1) + 1
     placed = encoded.join(F.broadcast(encoded.sparkSession.createDataFrame(extents)), "topic")
-    shard = F.expr(f"(topic_start + pmod(xxhash64(row), topic_tokens)) div {even_size}")
-    return placed.select(shard.alias("shard"), "doc_id", "row", "ids")
+    shard = F.expr(f"(topic_start + pmod(draw, topic_tokens)) div {even_size}")
+    return placed.select(shard.alias("shard"), "doc_id", "draw", "ids")
 
 
 def _retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.ndarray:

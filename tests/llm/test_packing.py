@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from monthwise.llm.arrays import offsets_of
 from monthwise.llm.bm25 import CorpusStatistics, ShardIndex
 from monthwise.llm.packing import pack_documents, training_sequences
+from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -69,5 +70,11 @@ def test_ties_go_to_the_smaller_id(spark, word_tokenizer):
     assert training_sequences(pieces).first().doc_ids == [1, 3, 5, 9]
 
 
+def test_partitioning_does_not_change_the_packing(spark, word_tokenizer):
+    docs = documents(spark, [(n, prose(60, seed=n)) for n in range(80)])
+    inputs = docs, documents(spark, docs.select("doc_id", "text").collect()[::-1])
+    assert_same_rows(*(pack_documents(rows, word_tokenizer, 1, window=128, shard_tokens=2000) for rows in inputs))
+
+
 def test_no_documents_give_no_pieces(spark, word_tokenizer):
     assert pack_documents(documents(spark, []), word_tokenizer, end_id=1).collect() == []
