@@ -42,6 +42,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, scratch_folder(spark, "warehouse") if root is None else root)
         self._releases = Folder(spark, self.root.child("releases"))
+        self._last_seen = 0
 
     def current(self) -> Release:
         """The latest release; one without tables if nothing has been published."""
@@ -80,8 +81,14 @@ class Warehouse:
         return Release(self, json.loads(text))
 
     def _latest_manifest(self) -> dict:
-        name = self._releases.last_name("*.json")
-        return json.loads(self._releases.read_text(name)) if name else {"number": 0, "notes": {}, "tables": {}}
+        """The folder is listed once. From then on it is enough to look for the next number."""
+        number = self._last_seen or int((self._releases.last_name("*.json") or "0").removesuffix(".json"))
+        while self._releases.has(_manifest_name(number + 1)):
+            number += 1
+        if not number:
+            return {"number": 0, "notes": {}, "tables": {}}
+        self._last_seen = number
+        return json.loads(self._releases.read_text(_manifest_name(number)))
 
 
 class Release:

@@ -27,7 +27,7 @@ def assert_equal_to_a_rebuild(warehouse, folder: str) -> None:
 
 def test_batches_add_up_and_touch_only_their_own_buckets(spark, messy_folder, warehouse):
     models = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG)
-    raw, is_straggler = models.inputs.kpi_monthly, F.col("company_code").eqNullSafe("ALPHAA")
+    raw, is_straggler = models.inputs.kpi_monthly, F.col("company_code").eqNullSafe("CARBON")
     with setting(spark, BUCKETS_SETTING, "3"):
         initialise_marts(models.as_known_on(date(2025, 6, 7)), warehouse)
     add_submissions(raw.where(~is_straggler), warehouse, DEFAULT_CONFIG.as_of_date)
