@@ -47,7 +47,8 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine < 1:
         raise ValueError("min_cosine must be at least -1 and below 1")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), finite_vector().alias("vector"))
+    vector = finite_vector().alias("vector")
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), vector)
     can_link = F.coalesce(F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0), F.lit(False))
     with Workspace(embeddings.sparkSession, "embeddings") as work:
         copies = rows.where(can_link).groupBy("label", "vector")
@@ -116,7 +117,9 @@ def _search(index: DataFrame, quantiser: Broadcast, min_cosine: float, slice_row
     searchers = index.withColumn("list", F.explode("probes")).drop("code", "error", "probes")
     cells = searchers.groupBy(*_CELL).agg(F.count("*").alias("count"), F.expr("count_if(list = home) AS n_members"))
     cells = work.store(cells.where("n_members > 0"))
-    slices = cells.selectExpr(*_CELL, f"ceil(n_members / {slice_rows}) members", f"ceil(count / {slice_rows}) searchers")
+    slices = cells.selectExpr(
+        *_CELL, f"ceil(n_members / {slice_rows}) AS members", f"ceil(count / {slice_rows}) AS searchers"
+    )
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         sliced = join_skewed(rows, slices, _CELL, counts=cells).withColumn(own, F.pmod(F.xxhash64("node"), own))

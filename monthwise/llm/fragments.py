@@ -128,7 +128,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
         rows, starts, sizes = row_numbers(place_offsets), places >> 32, (places >> 16 & 0xFFFF) + length - 1
         for chunk in chunks(sizes, _OUTPUT_BYTES):
             content = pack(data[ranges(offsets[rows[chunk]] + starts[chunk], sizes[chunk])], offsets_of(sizes[chunk]))
-            yield [*(batch[name].take(rows[chunk]) for name in DOCUMENT), starts[chunk], places[chunk] & 0xFFFF, content]
+            yield [*batch.select(DOCUMENT).take(rows[chunk]).columns, starts[chunk], places[chunk] & 0xFFFF, content]
 
     schema = "doc_key long, variant int, start int, lead int, content binary"
     return map_batches(texts.select(*DOCUMENT, "text", "places"), cut, schema)
@@ -147,7 +147,9 @@ def _split(fragments: DataFrame, length: int, band: int) -> DataFrame:
     last_lead = f"lead - (length(content) - {length})"
     banded = fragments.selectExpr("*", f"explode(sequence(({last_lead}) div {band}, lead div {band})) AS band")
     leads = banded.selectExpr(
-        "*", f"int(least(band * {band} + {band - 1}, lead)) AS high", f"int(greatest(band * {band}, {last_lead})) AS low"
+        "*",
+        f"int(least(band * {band} + {band - 1}, lead)) AS high",
+        f"int(greatest(band * {band}, {last_lead})) AS low",
     )
     return leads.selectExpr(
         *DOCUMENT,

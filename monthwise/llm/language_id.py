@@ -27,7 +27,7 @@ LEAST_CLUSTER_MEMBERS = 25
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The centroids, and for each language the mean cosine of its texts (second row) by log2 of their length (first)."""
+    """The centroids, and for each language two rows: log2 of some text lengths, and the mean cosine at each."""
 
     centroids: Centroids
     typical: Mapping[str, np.ndarray]

@@ -17,6 +17,7 @@ from monthwise.llm.vectors import finite_vector
 from monthwise.sources.scratch import Workspace
 
 PAGE_SIZE = 128
+ENTRIES = "shard int, vec_id long, vector array<long>, page int, parent_distance double, radius double, child int"
 
 # Between vectors whose squared lengths are below this, every product fits a long.
 _MAX_SQUARE = float(1 << 62)
@@ -54,8 +55,7 @@ def top_k_products(
     with Workspace(vectors.sparkSession, "top-k") as work:
         queries, vectors = work.keep(_numbered(queries)), work.store(_numbered(vectors))
         n_blocks, n_shards = queries.count() // block_rows + 1, vectors.count() // shard_rows + 1
-        schema = "shard int, vec_id long, vector array<long>, page int, parent_distance double, radius double, child int"
-        trees = work.keep(map_groups(vectors.withColumn("shard", _one_of(n_shards)), ["shard"], _build, schema))
+        trees = work.keep(map_groups(vectors.withColumn("shard", _one_of(n_shards)), ["shard"], _build, ENTRIES))
 
     def search(entries: pa.RecordBatch, block: pa.RecordBatch) -> Batches:
         if not len(entries) or not len(block):

@@ -74,7 +74,8 @@ def apply_rules(urls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
         if rules[name] not in (ALLOW, BLOCK):
             raise ValueError(f"rule {name} must {ALLOW} or {BLOCK}")
         own_host, slash, rest = name.partition("/")
-        fitting.append(F.when(((host == own_host) | host.endswith(f".{own_host}")) & path.startswith(slash + rest), name))
+        fits_host = (host == own_host) | host.endswith(f".{own_host}")
+        fitting.append(F.when(fits_host & path.startswith(slash + rest), name))
         verdicts.append(F.when(rule == name, rules[name]))
     nothing = F.lit(None).cast("string")
     ruled = urls.withColumns(_host_and_path()).withColumn("rule", F.coalesce(*fitting, nothing))

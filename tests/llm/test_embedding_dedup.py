@@ -56,7 +56,8 @@ def test_odd_rows(spark):
         *[(None, [0.0, 1.0], 1), (7, [0.0] * 999 + [1.0], 1), (8, [0.0] * 998 + [0.1, 1.0], 1)],
     ]
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(100, 112), 1, 2, 3, 4, None)]
-    linked = [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (6, 3, 5, False), (7, 1, 7, True), (8, 1, 7, False)]
+    linked = [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (6, 3, 5, False)]
+    linked += [(7, 1, 7, True), (8, 1, 7, False)]
     assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), alone + linked)
 
 

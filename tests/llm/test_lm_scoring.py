@@ -93,7 +93,8 @@ def test_odd_rows_score_as_by_hand(spark, prior, common_words):
         )
         for doc_id, text in rows
     ]
-    assert_same_rows(score_documents(documents(spark, rows), prior, F.expr("doc_id % 3 = 1"), 0, common_words), expected)
+    scores = score_documents(documents(spark, rows), prior, F.expr("doc_id % 3 = 1"), 0, common_words)
+    assert_same_rows(scores, expected)
 
 
 def test_fitting_helps_on_held_out_documents_without_reading_them(spark, sample_folder, prior):

@@ -57,7 +57,8 @@ def test_a_seed_is_followed_by_its_own_kind(spark, word_tokenizer):
     subjects = ["apple pear plum cherry grape", "engine wheel brake clutch piston", "violin piano flute drum harp"]
     chance = random.Random(3)
     rows = [(n, " ".join(chance.choices(subjects[n % 3].split(), k=15))) for n in range(48)]
-    sequences = training_sequences(pack_documents(documents(spark, rows), word_tokenizer, end_id=1, window=64)).collect()
+    pieces = pack_documents(documents(spark, rows), word_tokenizer, end_id=1, window=64)
+    sequences = training_sequences(pieces).collect()
     assert len(sequences) == 12
     for sequence in sequences:
         assert len({doc_id % 3 for doc_id in sequence.doc_ids}) == 1

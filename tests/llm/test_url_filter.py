@@ -39,7 +39,8 @@ def urls(spark, rows):
 def labelled_url(seed: int) -> tuple[str, str]:
     """Blocked if it has a bad suffix, or is both deep and full of parameters."""
     chance = random.Random(seed)
-    domain, depth, parameters = chance.choice(["example", "test", "invalid"]), chance.randint(1, 6), chance.randint(0, 4)
+    domain = chance.choice(["example", "test", "invalid"])
+    depth, parameters = chance.randint(1, 6), chance.randint(0, 4)
     url = f"https://{prose(1, seed)}.{domain}/{prose(depth, seed).replace(' ', '/')}?" + "&".join(["k=v"] * parameters)
     return url, "block" if domain == "invalid" or (depth > 3 and parameters > 1) else "allow"
 
