@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, kind in PARAMETER_TYPES.items():
         rules.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"default: {getattr(ReportingConfig, name)}")
     rules.set_defaults(working_days=False)
-    review.add_argument("--policy", choices=POLICIES, default=HOLD_OUT, help="for doubtful values; default: %(default)s")
+    review.add_argument("--policy", choices=POLICIES, default=HOLD_OUT, help="default: %(default)s")
     review.add_argument("--working-days", action="store_true", help="count only working days towards the due date")
     stream.add_argument("--every", help='an interval such as "5 minutes" to keep running; default: catch up and stop')
 

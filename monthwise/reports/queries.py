@@ -8,7 +8,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_CONFIG, ReportingConfig
 from monthwise.functions.flags import named

@@ -21,7 +21,7 @@ def layout_faults(table: str, stored: DataFrame) -> LayoutFaults:
     """How the stored columns differ from those declared for `table`."""
     expected, found = INPUT_LAYOUTS[table], dict(stored.dtypes)
     mistyped = (name for name in expected.keys() & found.keys() if expected[name] != found[name])
-    return LayoutFaults(sorted(expected.keys() - found.keys()), sorted(found.keys() - expected.keys()), sorted(mistyped))
+    return LayoutFaults(*map(sorted, (expected.keys() - found.keys(), found.keys() - expected.keys(), mistyped)))
 
 
 def in_layout(table: str, stored: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ EXPECTED = {
         "true",
         [("bravos", JULY, 2, ["raw_revenue", "raw_gross_churn_pct"])],
     ),
-    "check_unresolved_companies": ("company_code, company_id, row_count, first_month", "true", [("NOBODY", None, 1, JULY)]),
+    "check_unresolved_companies": ("company_code, company_id, row_count, months", "true", [("NOBODY", None, 1, 1)]),
     "check_business_rules": (
         "*",
         "true",

@@ -83,7 +83,8 @@ def test_answers_reach_the_published_marts(models_of, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("policy", "shown", "totals"), [("include", (500, 16.0, 0.8), (600, 6.0, 1.0)), ("hide", (None,) * 3, (100, 1.0, 2.0))]
+    ("policy", "shown", "totals"),
+    [("include", (500, 16.0, 0.8), (600, 6.0, 1.0)), ("hide", (None,) * 3, (100, 1.0, 2.0))],
 )
 def test_the_other_policies(models_of, policy, shown, totals):
     models = ReviewedModels(models_of(**ANSWERED).inputs, DEFAULT_CONFIG, policy)
@@ -111,10 +112,11 @@ def test_every_further_rule_can_block_a_release(spark, models_of, warehouse):
     assert not release_strictly(landing, inputs, WORKING_DAY_CONFIG, "hold_out", overdue, warehouse).is_publishable
     assert warehouse.current().folders(FACT) == published
 
+    alert = f"release of {overdue} blocked by extract_stale (3)"
     report = warehouse.read(RELEASE_REPORT).groupBy("run_date", "published", "visible_arr_gbp")
     assert_same_rows(
         report.agg(F.count("*"), F.sum("violations"), F.max("alert")),
-        [(due, True, 6000, 9, 0, None), (overdue, False, 6000, 9, 3, f"release of {overdue} blocked by extract_stale (3)")],
+        [(due, True, 6000, 9, 0, None), (overdue, False, 6000, 9, 3, alert)],
     )
 
     # These tables are damaged on purpose.
@@ -127,7 +129,7 @@ def test_every_further_rule_can_block_a_release(spark, models_of, warehouse):
             {"arr_gbp": F.lit(1.0), "gross_churn_pct_arr_weighted": F.lit(99.0)}
         ),
     }
-    damaged = replace(sound, models={**sound.models, **{name: harm(sound.models[name]) for name, harm in damage.items()}})
+    damaged = replace(sound, models=sound.models | {name: harm(sound.models[name]) for name, harm in damage.items()})
     checks = run_checks(damaged.models, further_rules(damaged, load_files(landing, warehouse), due), warehouse)
     assert {check.check_name: check.violations for check in checks.failures(ERROR)} == {
         "extract_empty": 1,
