@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.config import ReportingConfig
 from monthwise.operators import fact, fx, rollup, spine, staging, versions
+from monthwise.schemas import BUILD_INPUT_LAYOUTS
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.scratch import materialize
 
@@ -22,6 +23,8 @@ class Models:
     Pass `staged` to start from submissions that have been staged already.
     """
 
+    INPUT_TABLES = tuple(BUILD_INPUT_LAYOUTS)
+
     def __init__(self, inputs: Inputs, config: ReportingConfig, staged: DataFrame | None = None) -> None:
         self.inputs = inputs
         self.config = config

@@ -45,6 +45,14 @@ def test_ingesting_hand_placed_files_fails_once_for_a_rejected_one(tmp_path, war
     assert warehouse.read("raw_companies").count() == 1
 
 
+def test_a_reviewed_build_counts_working_days_and_its_tables_can_be_compacted(tmp_path, warehouse):
+    folders = ["--input", write_tables(tmp_path / "inputs", **SOUND), "--output", warehouse.root.uri]
+    assert main(["build-reviewed", *folders, *PARAMETERS, "--working-days", "--policy", "hide"]) == 0
+    assert main(["compact", "company_kpi_monthly", "--output", warehouse.root.uri]) == 0
+    statuses = warehouse.read("company_kpi_monthly").selectExpr("day(submission_due_date)", "reporting_status")
+    assert_same_rows(statuses, [(14, "reported"), (14, "not_yet_reported")])
+
+
 def test_a_query_is_published_under_its_name(tmp_path, warehouse):
     folders = ["--input", write_tables(tmp_path / "inputs", **SOUND), "--output", warehouse.root.uri]
     assert main(["query", "company_months", *folders, *PARAMETERS]) == 0
