@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each lies in the `sql` folder beside the code that it describes. They are written for clarity on one machine, not
-for scale; the library never runs them, and the tests hold the Spark results against them.
+for scale. The library never runs them and is installed without them; the tests hold the Spark results against them.
 
 A statement can select from another by name. It can also embed one as `${name}`, which then reads whatever input
 tables and `reporting_day` the embedding statement has defined in their place.
