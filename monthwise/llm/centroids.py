@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ from monthwise.llm.arrays import counted
 LONGEST_NGRAM = 4
 FEATURES = 1 << 16
 CLUSTERING_PASSES = 5
+# A long text is counted a stretch at a time, which bounds the memory that its n-grams take.
+STRETCH_CHARACTERS = 1 << 18
 
 _SPACE = 32
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -53,12 +55,8 @@ def profile(text: bytes) -> Profile:
     characters = _letter_table().take(np.frombuffer(f" {text.decode(errors='replace')} ".encode("utf-32-le"), "<u4"))
     is_letter = characters != _SPACE
     characters = characters[is_letter | np.append(True, is_letter[:-1])]
-    hashes, ngrams = np.zeros(len(characters) + 1, np.uint32), []
-    for shift in range(LONGEST_NGRAM):
-        hashes = ((hashes ^ hashes >> 15)[:-1] + characters[shift:]) * _ODD_MULTIPLIER
-        ngrams.append(hashes >> 16)
-    features, counts = counted(np.concatenate(ngrams))
-    return Profile(features.astype(np.intp), counts, int(np.count_nonzero(is_letter)))
+    stretches = [_count_ngrams(characters[start:]) for start in range(0, len(characters), STRETCH_CHARACTERS)]
+    return Profile(*reduce(_add_counts, stretches), int(np.count_nonzero(is_letter)))
 
 
 def cluster(texts: Sequence[Profile], idf: np.ndarray, n_clusters: int, least_members: int) -> np.ndarray:
@@ -76,6 +74,22 @@ def cluster(texts: Sequence[Profile], idf: np.ndarray, n_clusters: int, least_me
     return centroids
 
 
+def _count_ngrams(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features and counts of the n-grams that begin within the first stretch."""
+    characters = characters[: STRETCH_CHARACTERS + LONGEST_NGRAM]
+    hashes, ngrams = np.zeros(len(characters) + 1, np.uint32), []
+    for shift in range(LONGEST_NGRAM):
+        hashes = ((hashes ^ hashes >> 15)[:-1] + characters[shift:]) * _ODD_MULTIPLIER
+        ngrams.append(hashes[:STRETCH_CHARACTERS] >> 16)
+    features, counts = counted(np.concatenate(ngrams))
+    return features.astype(np.intp), counts
+
+
+def _add_counts(*counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    totals = np.bincount(*map(np.concatenate, zip(*counts, strict=True)))
+    return np.flatnonzero(totals), totals[totals > 0]
+
+
 @cache
 def _letter_table() -> np.ndarray:
     """For each code point, its lower-case letter, or a space if it is no letter."""

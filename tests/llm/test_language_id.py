@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from monthwise.llm import centroids
 from monthwise.llm.language_id import drop_rejected, fit_language_model, identify_languages
 from monthwise.llm.queries import document_languages
 from tests.compare import assert_same_rows
@@ -51,6 +53,13 @@ def test_the_whole_text_counts(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "twin"
 
 
+def test_counting_in_stretches_loses_no_ngram(monkeypatch):
+    text = prose(300, seed=1).encode()
+    whole = centroids.profile(text)
+    monkeypatch.setattr(centroids, "STRETCH_CHARACTERS", 7)
+    np.testing.assert_equal(centroids.profile(text), whole)
+
+
 def test_odd_rows_each_get_a_verdict(spark, model):
     results = identify_languages(documents(spark, odd_rows()), model).collect()
     assert len(results) == len(odd_rows())
