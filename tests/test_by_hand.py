@@ -45,7 +45,9 @@ PORTFOLIO = {
     "extract_files": [
         delivery("old", "kpi_monthly", [FIRST, submission("BRAVOS", "2026-06")], "2026-07-10"),
         delivery("new", "kpi_monthly", [FIRST, RESTATED]),
+        delivery("old master", "companies", [COMPANIES[0], {**COMPANIES[1], "fund": "Fund I"}], "2026-07-10"),
         delivery("master", "companies", COMPANIES),
+        delivery("rates", "fx_rates_monthly", [rate("2026-06", "EUR", 0.8), rate("2026-07", "EUR", "n/a")]),
     ],
 }
 
@@ -108,6 +110,12 @@ EXPECTED = {
         "true",
         [("new", "old", "ALPHAA", "added", 0, 1), ("new", "old", "BRAVOS", "deleted", 1, 0)],
     ),
+    "company_master_history": (
+        "company_id, fund, month(valid_from), month(valid_to), is_current",
+        "true",
+        [("alphaa", "Fund I", 7, None, True), ("bravos", "Fund I", 7, 9, False), ("bravos", "Fund II", 9, None, True)],
+    ),
+    "unreadable_cells": ("*", "true", [("fx_rates_monthly", "rates", 2, "rate", "n/a")]),
     "check_conflicting_submissions": (
         "company_id, period_month, row_count, differing_columns",
         "true",
