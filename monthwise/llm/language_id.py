@@ -56,13 +56,15 @@ def fit_language_model(labelled: DataFrame, clusters: int = 4, sample_per_langua
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = spread(usable.select(F.col("lang").cast("string"), text_bytes()))
-    sizes = dict(texts.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect())
+    languages = texts.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = languages.limit(MAX_CENTROIDS + 1).collect()
     if len(sizes) * clusters > MAX_CENTROIDS:
         raise ValueError(f"languages times clusters must not exceed {MAX_CENTROIDS}")
     if not sizes:
         return LanguageModel(Centroids(np.ones(FEATURES), np.zeros((FEATURES, 0)), []), {})
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequency(texts)), dtype=np.float32) + 1
-    centroids = _cluster_languages(_sample(texts, sample_per_language), idf, clusters)
+    idf = np.log((1 + sum(size.rows for size in sizes)) / (1 + _document_frequency(texts)), dtype=np.float32) + 1
+    sample = _sample(texts, {size.lang: size.texts for size in sizes}, sample_per_language)
+    centroids = _cluster_languages(sample, idf, clusters)
     return LanguageModel(centroids, _typical_cosines(texts, centroids))
 
 
@@ -110,13 +112,13 @@ def _document_frequency(texts: DataFrame) -> np.ndarray:
     return np.bincount(features.to_numpy(), sums.to_numpy(), FEATURES)
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """The `size` distinct texts of each language with the least hashes."""
-    # Only hashes are ranked, each task sending its own least. The texts follow once the chosen ones are known.
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
+def _sample(texts: DataFrame, distinct_texts: Mapping[str, int], size: int) -> DataFrame:
+    """The `size` distinct texts of each language with the least hashes. Only about twice as many are ranked."""
+    shares = {language: (2 * size + 50) / max(count, 1) for language, count in distinct_texts.items()}
+    share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))[F.col("lang")]
+    drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).where(F.col("draw") <= share).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= size)
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    return drawn.withColumn("rank", rank).where(F.col("rank") <= size)
 
 
 def _cluster_languages(sample: DataFrame, idf: np.ndarray, clusters: int) -> Centroids:
