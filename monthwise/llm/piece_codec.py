@@ -21,6 +21,9 @@ from monthwise.operators.tables import spread
 
 Kind = ModelProto.SentencePiece
 
+ENCODED = "doc_id long, ids array<int>"
+DECODED = f"{ENCODED}, text string"
+
 # How a piece spells a space.
 SPACE_MARK = "▁"
 
@@ -49,8 +52,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> Batches:
         yield [batch["doc_id"], nest(*codec.value.encode(batch["text"]))]
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), text_bytes()))
-    return map_batches(texts, encode, "doc_id long, ids array<int>")
+    return map_batches(_texts(docs), encode, ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -61,7 +63,18 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
         yield [batch["doc_id"], batch["ids"], codec.value.decode(*flatten(batch["ids"]))]
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_batches(rows, decode, "doc_id long, ids array<int>, text string")
+    return map_batches(rows, decode, DECODED)
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """`decode_documents` of `encode_documents`, with one Python worker per task where chaining them takes two."""
+    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(read_model(model_path)))
+
+    def encode_and_decode(batch: pa.RecordBatch) -> Batches:
+        encoded = codec.value.encode(batch["text"])
+        yield [batch["doc_id"], nest(*encoded), codec.value.decode(*encoded)]
+
+    return map_batches(_texts(docs), encode_and_decode, DECODED)
 
 
 class PieceCodec:
@@ -123,6 +136,10 @@ class PieceCodec:
         return self._byte_ids[list(character.encode())].tobytes()
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return spread(docs.select(F.col("doc_id").cast("long"), text_bytes()))
+
+
 def _require_supported(model: ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     needs = {

@@ -13,7 +13,7 @@ from monthwise.llm.jaccard_join import near_duplicate_groups
 from monthwise.llm.language_id import fit_language_model, identify_languages
 from monthwise.llm.lm_scoring import SubwordModel, score_documents
 from monthwise.llm.packing import pack_documents
-from monthwise.llm.piece_codec import decode_documents, encode_documents
+from monthwise.llm.piece_codec import round_trip
 from monthwise.llm.repeats import find_repeats
 from monthwise.llm.token_counts import context_limit_totals, length_histogram
 from monthwise.llm.tokens import tokenizer_file
@@ -89,7 +89,7 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), model), model).selectExpr(
+    return round_trip(read_table(spark, data_dir, "documents"), model).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",

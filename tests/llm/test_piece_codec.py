@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from monthwise.llm.arrays import offsets_of
 from monthwise.llm.backtracking import BacktrackingEncoder
-from monthwise.llm.piece_codec import PieceCodec, decode_documents, encode_documents, read_model
+from monthwise.llm.piece_codec import PieceCodec, decode_documents, encode_documents, read_model, round_trip
 from monthwise.llm.queries import piece_round_trip
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, as_binary, awkward_texts, documents, odd_rows
@@ -56,6 +56,7 @@ def test_odd_rows_make_the_round_trip(spark, piece_model, library):
     rows = odd_rows()
     expected = [(doc_id, ids := library.encode(text or ""), library.decode(ids)) for doc_id, text in rows]
     assert_same_rows(decode_documents(encode_documents(documents(spark, rows), piece_model), piece_model), expected)
+    assert_same_rows(round_trip(documents(spark, rows), piece_model), expected)
     assert decode_documents(encode_documents(documents(spark, []), piece_model), piece_model).collect() == []
 
 
