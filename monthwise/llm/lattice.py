@@ -2,6 +2,9 @@
 
 Every word is given a leading space, and no piece has a space elsewhere. The lattice of a text is therefore the
 lattices of its words, one after another, and each distinct word needs to be worked out only once.
+
+A word's lattice falls apart in the same way at every gap that no piece spans, since all paths pass through it. The
+sections between such gaps are summed side by side, so a script without spaces costs no more steps than short words.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from monthwise.llm.arrays import ranges
+from monthwise.llm.arrays import ranges, row_numbers
 
 
 class Vocabulary:
@@ -46,31 +49,35 @@ class Vocabulary:
 
 
 class Lattice:
-    """The lattices of a batch of words. All words advance through their bytes together."""
+    """The lattices of a batch of words. All their sections advance through their bytes together."""
 
     def __init__(self, vocabulary: Vocabulary, log_probs: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
         # A node is the gap after a byte. Before its space, each word gets a line feed, which no longer piece
         # holds, as the node to start from.
-        self._firsts = offsets[:-1] + 2 * np.arange(len(offsets) - 1)
-        self._lasts = self._firsts + 1 + np.diff(offsets)
-        spaced = np.full(self._lasts[-1] + 1, ord(" "), np.uint8)
-        spaced[self._firsts] = ord("\n")
-        spaced[ranges(self._firsts + 2, np.diff(offsets))] = data
+        origins = offsets + 2 * np.arange(len(offsets))
+        spaced = np.full(origins[-1], ord(" "), np.uint8)
+        spaced[origins[:-1]] = ord("\n")
+        spaced[ranges(origins[:-1] + 2, np.diff(offsets))] = data
         self._pieces = vocabulary.endings(spaced)
         self._log_probs = np.append(log_probs, -np.inf)
 
+        joints = _unspanned_nodes(self._pieces)
+        words = row_numbers(origins)[joints]
+        in_word = words[:-1] == words[1:]
+        self._firsts, self._lasts, self._words = joints[:-1][in_word], joints[1:][in_word], words[1:][in_word]
+
         self._forward = np.zeros(len(spaced))
         for nodes, _, _, paths in self._steps(backwards=False):
             self._forward[nodes] = np.logaddexp.reduce(paths)
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward[self._lasts]
+        return np.bincount(self._words, self._forward[self._lasts])
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over the segmentations, if each word occurs so often."""
         counts, flow = np.zeros(len(self._log_probs)), np.zeros(len(self._forward))
-        flow[self._lasts] = occurrences
+        flow[self._lasts] = occurrences[self._words]
         for nodes, sources, pieces, paths in self._steps(backwards=True):
             carried = np.exp(paths - self._forward[nodes]) * flow[nodes]
             flow[sources] += carried
@@ -80,7 +87,8 @@ class Lattice:
     def _steps(self, backwards: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """For each depth: the nodes there and, in one row per piece length, the edges into them.
 
-        An edge is its source node, its piece, and the log probability of all paths that end with it.
+        An edge is its source node, its piece, and the log probability of its section's paths that end with it.
+        Node 0, where the sum stays zero, stands for the start of every section.
         """
         sizes = self._lasts - self._firsts
         longest_first = self._firsts[np.argsort(-sizes, kind="stable")]
@@ -89,4 +97,13 @@ class Lattice:
         for depth in range(1, len(reaching))[:: -1 if backwards else 1]:
             nodes = longest_first[: reaching[depth]] + depth
             sources, pieces = nodes - lengths[:depth], self._pieces[:depth].take(nodes, axis=1)
+            sources[depth - 1 :] = 0
             yield nodes, sources, pieces, self._forward[sources] + self._log_probs.take(pieces)
+
+
+def _unspanned_nodes(endings: np.ndarray) -> np.ndarray:
+    """The nodes that no piece passes over."""
+    nodes = np.arange(endings.shape[1])
+    longest = len(endings) - (endings[::-1] >= 0).argmax(axis=0)
+    earliest_source = np.minimum.accumulate((nodes - longest)[::-1])[::-1]
+    return nodes[np.append(earliest_source[1:] >= nodes[:-1], True)]

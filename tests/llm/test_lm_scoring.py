@@ -52,6 +52,21 @@ def test_a_very_long_word_does_not_underflow(prior):
     assert -1e6 < lattice.log_likelihoods()[0] < -1e4
 
 
+@pytest.mark.parametrize("letters", ["日本語のテキスト", "abcdefghijklmnop", "=", "a-"])
+def test_text_without_spaces_scores_as_in_one_plain_recursion(prior, letters):
+    word = prose(300, seed=7, letters=letters).replace(" ", "")
+    text, log_probs = f" {word}".encode(), dict(zip(prior.vocabulary.pieces, np.log(prior.probs), strict=False))
+    forward, longest = [0.0], max(map(len, log_probs))
+    for stop in range(1, len(text) + 1):
+        starts = range(max(stop - longest, 0), stop)
+        forward.append(np.logaddexp.reduce([forward[at] + log_probs.get(text[at:stop], -np.inf) for at in starts]))
+
+    ((_, lattice),) = prior.lattices(as_binary(["before", word, "after"]))
+    assert lattice.log_likelihoods()[1] == pytest.approx(forward[-1], rel=1e-12)
+    covered = lattice.expected_counts(np.array([0, 3, 0])) @ list(map(len, log_probs))
+    assert covered == pytest.approx(3 * len(text))
+
+
 def test_the_scores_of_a_unigram_model_are_taken_as_log_probabilities(piece_model, tmp_path):
     model = read_model(piece_model)
     model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
