@@ -11,6 +11,8 @@ Only a shard's last sequence needs padding. All that is collected is two counts
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ from monthwise.sources.scratch import Workspace
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+_RANKING_GROWTH = 16
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, shard_tokens: int = 1 << 20
@@ -143,11 +147,24 @@ def _retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> np.n
             order.append(int(used.argmin()))
             used[order[-1]], filled = True, lengths[order[-1]] % window
             continue
-        scores = np.where(used, -np.inf, index.scores(order[-1]))
-        while filled < window and len(order) < len(lengths):
-            neighbour = int(scores.argmax())
+        for neighbour in _best_first(np.flatnonzero(~used), index.scores(order[-1])):
             order.append(neighbour)
-            used[neighbour], scores[neighbour] = True, -np.inf
+            used[neighbour] = True
             filled += lengths[neighbour]
+            if filled >= window:
+                break
         filled %= window
     return np.array(order)
+
+
+def _best_first(candidates: np.ndarray, scores: np.ndarray) -> Iterator[int]:
+    """The candidates by falling score, equals in their given order.
+
+    Ever more of them are ranked at a time, so a window takes a few scans of its shard even if each document is tiny.
+    """
+    costs, ranked = -scores[candidates], 0
+    while ranked < len(candidates):
+        wanted = min(max(ranked, 1) * _RANKING_GROWTH, len(candidates))
+        best = np.flatnonzero(costs <= np.partition(costs, wanted - 1)[wanted - 1])
+        yield from candidates[best[np.argsort(costs[best], kind="stable")[ranked:wanted]]].tolist()
+        ranked = wanted

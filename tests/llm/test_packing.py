@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from monthwise.llm.arrays import offsets_of
 from monthwise.llm.bm25 import CorpusStatistics, ShardIndex
-from monthwise.llm.packing import pack_documents, training_sequences
+from monthwise.llm.packing import _best_first, pack_documents, training_sequences
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -79,3 +79,9 @@ def test_partitioning_does_not_change_the_packing(spark, word_tokenizer):
 
 def test_no_documents_give_no_pieces(spark, word_tokenizer):
     assert pack_documents(documents(spark, []), word_tokenizer, end_id=1).collect() == []
+
+
+def test_neighbours_come_by_falling_score_and_equals_in_order():
+    scores, candidates = np.random.default_rng(1).integers(0, 40, 9000).astype(float), np.arange(1, 9000, 2)
+    assert list(_best_first(candidates, scores)) == sorted(candidates, key=lambda doc: -scores[doc])
+    assert list(_best_first(candidates[:0], scores)) == []
