@@ -66,6 +66,14 @@ class Folder:
         """Whether `name` exists here and is a folder."""
         return self._fs.isDirectory(self._path_type(self.child(name)))
 
+    def stamp(self, name: str) -> tuple[int, int] | None:
+        """The size and modification time of a file; None if there is none of that name, or only a folder."""
+        path = self._path_type(self.child(name))
+        if not self._fs.isFile(path):
+            return None
+        status = self._fs.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
+
     def entries(self, name: str) -> dict[str, int | None]:
         """The size of each file in a subfolder, or of the one file `name`, and None for each folder in it.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from monthwise.schemas import INPUT_LAYOUTS
 from monthwise.session import tune
@@ -34,7 +35,10 @@ class Inputs:
         def open_table(name: str) -> DataFrame:
             if files.last_name(f"{name}.csv"):
                 return read_csv(spark, folder, name)
-            return spark.read.parquet(f"{folder}/{name}.parquet", mergeSchema=True)
+            path, stamp = files.child(f"{name}.parquet"), files.stamp(f"{name}.parquet")
+            if stamp is None:
+                return spark.read.parquet(path, mergeSchema=True)
+            return spark.read.schema(_stored_schema(spark, path, stamp)).parquet(path)
 
         return cls(spark, open_table)
 
@@ -48,3 +52,9 @@ class Inputs:
         if unknown := tables.keys() - INPUT_LAYOUTS.keys():
             raise ValueError(f"not input tables: {sorted(unknown)}")
         return Inputs(self.spark, lambda name: tables[name] if name in tables else self.stored(name))
+
+
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a file's schema takes a Spark job, so it is read again only when the file's `stamp` has changed."""
+    return spark.read.parquet(path).schema

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from monthwise.schemas import BUILD_INPUT_LAYOUTS, LayoutError
 from monthwise.sources.compaction import compact
 from monthwise.sources.csv_tables import CsvError, column_census, load_csv_tables, read_csv
+from monthwise.sources.inputs import Inputs
 from monthwise.sources.scratch import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder, scratch_table
 from tests.builders import Crash, CrashingWarehouse, company, csv_bytes, rate, submission, write_csv_inputs
 from tests.compare import assert_same_rows
@@ -152,3 +154,12 @@ def test_compaction_survives_a_crash_and_removes_only_what_this_run_wrote(spark,
     assert foreign.exists() and list(compacted.folders("table")) == ["1..5"]
     assert numbers(compacted.read("table")) == numbers(compacted.read("table", [3])) == [0, 1, 2, 3, 4]
     assert compact(warehouse, "table").files_after == 2 and warehouse.current().number == compacted.number
+
+
+def test_a_file_replaced_after_it_was_read_is_checked_afresh(spark, messy_folder, tmp_path):
+    rates, file = pq.read_table(f"{messy_folder}/fx_rates_monthly.parquet"), tmp_path / "fx_rates_monthly.parquet"
+    pq.write_table(rates, file)
+    assert Inputs.from_folder(spark, str(tmp_path)).fx_rates_monthly.count() == len(rates)
+    pq.write_table(rates.rename_columns({"rate": "fare"}), file)
+    with pytest.raises(LayoutError, match="rate"):
+        Inputs.from_folder(spark, str(tmp_path)).table("fx_rates_monthly")
