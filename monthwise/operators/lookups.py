@@ -1,7 +1,7 @@
 """Joining rows that one key may dominate to a smaller table.
 
 A table whose size is within Spark's broadcast limit is broadcast, and the rows stay where they are. A larger one
-is copied once per salt value, so that the rows of a dominant key go to many tasks. Adaptive execution alone is
+is copied once per slice of a key, so that the rows of a dominant key go to many tasks. Adaptive execution alone is
 not enough: it overlooks a key whose rows compress well, and cannot split a join with a freshly aggregated table.
 It does split further whatever is still too large after salting (see `session.PLAN_SETTINGS`).
 """
@@ -13,12 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.session import estimated_bytes
+from monthwise.session import estimated_bytes, hot_group_rows
 
 SALT = "_salt"
-SALT_VALUES = 16
+SALT_VALUES = 4096
+DEFAULT_SLICES = 16
+MAX_SLICED_KEYS = 256
 MAX_HOT_KEYS = 10_000
 
+_SLICE = "_lookup_slice"
+
 
 def salted(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mark rows as possibly skewed, by a `SALT` column for `look_up`. Spark prunes it if no lookup needs it.
@@ -30,20 +34,43 @@ def salted(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.withColumn(SALT, F.expr(f"pmod({source}, {SALT_VALUES})"))
 
 
+def slices_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """For `look_up`: one slice for an ordinary key of `rows`, and for a hot one as many as its rows need.
+
+    The count is a subquery, so it runs only if a lookup cannot broadcast, and once for all that share it. It keeps
+    `MAX_SLICED_KEYS` keys at most. Any other has less than one row in so many.
+    """
+    key, slices = F.xxhash64(*keys), F.ceil(F.count("*") / hot_group_rows(rows.sparkSession))
+    counts = rows.groupBy(key.alias("key")).agg(F.least(slices, F.lit(SALT_VALUES)).cast("int").alias("slices"))
+    hot = counts.where("slices > 1").orderBy(F.desc("slices"), "key").limit(MAX_SLICED_KEYS)
+    slices_of = hot.agg(F.expr("map_from_entries(collect_list(struct(key, slices)))")).scalar()
+    return F.coalesce(F.try_element_at(slices_of, key), F.lit(1))
+
+
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    slices: Column | int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Join `table` to `rows` on equal `keys` and, if given, the condition `where`. Unsalted rows join plainly."""
-    keys = list(keys)
-    if SALT in rows.columns:
-        if fits_broadcast(table):
-            table = table.hint("broadcast")
-        else:
-            keys.append(SALT)
-            # Whole rows are generated, not just a salt beside them. Otherwise Spark would notice a table that is
-            # already partitioned by the bare keys, and send the rows to meet it there.
-            copies = table.selectExpr(f"posexplode(array_repeat(struct(*), {SALT_VALUES})) AS ({SALT}, copy)")
-            table = copies.select(SALT, "copy.*")
+    """Join `table` to `rows` on equal `keys` and, if given, the condition `where`. Unsalted rows join plainly.
+
+    `slices` may depend on the keys, which must then have the same types on both sides.
+    """
+    if SALT not in rows.columns:
+        return _join(rows, table, list(keys), how, where)
+    if fits_broadcast(table):
+        return _join(rows, table.hint("broadcast"), list(keys), how, where)
+    # Whole rows are generated, not just a number beside them. Otherwise Spark would notice a table that is already
+    # partitioned by the bare keys, and send the rows to meet it there.
+    repeated = table.select(F.array_repeat(F.struct("*"), slices).alias("copies"))
+    copies = repeated.select(F.posexplode("copies").alias(_SLICE, "copy")).select(_SLICE, "copy.*")
+    return _join(rows.withColumn(_SLICE, F.col(SALT) % slices), copies, [*keys, _SLICE], how, where).drop(_SLICE)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
     if where is None:
         return rows.join(table, keys, how)
     theirs = {key: f"_their_{key}" for key in keys}

@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from monthwise.functions.flags import named
 from monthwise.operators.lookups import fits_broadcast, matching, not_matching
 from monthwise.operators.tables import union_all
+from monthwise.session import hot_group_rows
 from monthwise.sources.scratch import materialize
 
-# Groups with more rows than this setting are cut into slices that different tasks sort.
-HOT_GROUP_SETTING = "spark.monthwise.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's greatest row by `order` (null is least), with `totals` aggregated over all the key's rows.
@@ -47,7 +44,7 @@ def sequence_rows(
     The groups are counted when this is called, so `df` is read more than once and should be cheap to read.
     """
     weight = (F.lit(1) if weight is None else weight).cast("bigint")
-    limit = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = hot_group_rows(df.sparkSession)
     group = F.struct(*keys).alias("_group")
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     several = materialize(sizes.where("_rows > 1").select(group, "_rows"), "groups")

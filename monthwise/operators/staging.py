@@ -16,7 +16,7 @@ from monthwise.functions.dates import is_valid_in, month_start
 from monthwise.functions.flags import labels
 from monthwise.functions.reuse import reused
 from monthwise.functions.text import clean_code
-from monthwise.operators.lookups import look_up, salted
+from monthwise.operators.lookups import look_up, salted, slices_needed
 from monthwise.schemas import COMPANY_MONTH, METRIC_TYPES, METRICS, SUBMISSION_COLUMNS
 
 # The flag that a reviewed correction of each metric raises.
@@ -134,8 +134,9 @@ def resolve_companies(rows: DataFrame, companies: DataFrame, code_aliases: DataF
     """
     aliases = code_aliases.selectExpr("raw_code AS company_code", "valid_from", "valid_to", "company_id AS aliased_id")
     master = companies.selectExpr("company_code", "company_id AS master_id")
-    aliased = look_up(rows, aliases, ["company_code"], where=is_valid_in("period_month"))
-    return look_up(aliased, master, ["company_code"]).selectExpr(
+    slices = slices_needed(rows, ["company_code"])
+    aliased = look_up(rows, aliases, ["company_code"], where=is_valid_in("period_month"), slices=slices)
+    return look_up(aliased, master, ["company_code"], slices=slices).selectExpr(
         *rows.columns, "coalesce(aliased_id, master_id) AS company_id", "aliased_id IS NOT NULL AS is_code_aliased"
     )
 

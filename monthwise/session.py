@@ -20,6 +20,8 @@ PLAN_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
+HOT_GROUP_SETTING = "spark.monthwise.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 50_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -66,6 +68,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """How many rows one key may have before its work is split over several tasks."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of a table's size, which rests on file sizes. It runs no job."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

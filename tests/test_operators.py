@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from monthwise.functions.numbers import rounded_change, stable_sum
 from monthwise.functions.text import parse_literal
 from monthwise.operators.linking import connected_groups, one_edit_apart
-from monthwise.operators.ordered import HOT_GROUP_SETTING, exact_spread, sequence_rows
+from monthwise.operators.ordered import exact_spread, sequence_rows
 from monthwise.operators.tables import changed_rows, diff_by_key, sort_by
-from monthwise.session import setting
+from monthwise.session import HOT_GROUP_SETTING, setting
 from monthwise.sources.literals import literal_table
 from tests.compare import assert_same_rows, rows_of
 

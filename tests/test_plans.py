@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from monthwise.cli import QUERIES
 from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
-from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted
-from monthwise.operators.ordered import HOT_GROUP_SETTING
+from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted, slices_needed
 from monthwise.plans.models import Models
-from monthwise.session import setting
+from monthwise.session import HOT_GROUP_SETTING, setting
 from monthwise.sources.literals import literal_table
 from tests.builders import company, review, submission
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -115,3 +114,22 @@ def test_a_skewed_join_slices_only_the_hot_key(spark):
         joined = join_skewed(rows, table, ["key"], "left", slice_rows=50)
         assert largest_share(joined) < 0.12
         assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_lookup_table_is_copied_only_for_hot_keys(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id, 7)) AS key", "id AS n")
+    table, slices = spark.range(2000).selectExpr("id AS key", "-id AS value"), slices_needed(rows, ["key"])
+    assert_same_rows(table.select("key", slices.alias("copies")).where("copies != 1"), [(0, 334)])
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.shuffle.partitions", "32"):
+        joined = look_up(salted(rows, ["n"]), table, ["key"], slices=slices).drop("_salt")
+        assert largest_share(joined) < 0.08
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_hot_codes_are_counted_once_from_the_shuffle_that_drops_repeats(spark, messy_folder, plan_of):
+    staged = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG).staged_submissions
+    staged.toArrow()
+    plan = plan_of(staged)
+    assert "ReusedSubquery" in plan and re.search(r"ReusedExchange \[[^]]*source_extract_date", plan)
