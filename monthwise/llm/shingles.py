@@ -8,6 +8,9 @@ sends it once.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,7 +33,7 @@ from monthwise.llm.arrays import (
     scramble,
     unpack,
 )
-from monthwise.llm.tasks import Batches, map_batches, map_cogroups, map_groups, map_partitions
+from monthwise.llm.tasks import Batches, map_cogroups, map_groups, map_partitions
 from monthwise.llm.words import split_words
 from monthwise.schemas import ddl
 from monthwise.sources.scratch import Workspace
@@ -38,6 +41,9 @@ from monthwise.sources.scratch import Workspace
 BLOCK_BYTES = 2 << 20
 # About half a million shingles.
 TEXT_BYTES_PER_BUCKET = 3 << 20
+# Every block sends a row to every bucket. So beyond this many, buckets grow instead, as far as a task can hold one.
+ENOUGH_BUCKETS = 128
+MAX_TEXT_BYTES_PER_BUCKET = 24 << 20
 
 # A shingle's token is the class of its frequency, in eight steps per doubling, above this many bits of its hash.
 _HASH_BITS = 55
@@ -62,19 +68,24 @@ def in_blocks(texts: DataFrame) -> DataFrame:
 
 def ordered_sets(texts: DataFrame, words: int, work: Workspace) -> DataFrame:
     """Replace each text of a stored `in_blocks` table by its set's `size` and its `shared` tokens, rarest first."""
-    n_buckets = (texts.agg(F.sum("n_bytes")).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
+    n_buckets = bucket_count(texts.agg(F.sum("n_bytes")).first()[0] or 0)
 
     def counter(hashes: np.ndarray) -> np.ndarray:
         # Shingles that share a counter seem more common than they are, to every text alike. That loses no link.
         return ((hashes >> 32) * np.uint64(n_buckets) >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
-    def ask(batch: pa.RecordBatch) -> Batches:
-        runs = run_offsets(batch["block"].to_numpy())
-        for start, stop in zip(runs[:-1], runs[1:], strict=True):
-            counters, counts = counted(counter(shingle_sets(batch["text"][start:stop], words)[0]))
+    def pieces(batches):
+        for batch in batches:
+            runs = run_offsets(batch["block"].to_numpy())
+            for start, stop in zip(runs[:-1], runs[1:], strict=True):
+                yield batch["block"][start].as_py(), counter(shingle_sets(batch["text"][start:stop], words)[0])
+
+    def ask(batches) -> Batches:
+        for block, own in groupby(pieces(batches), itemgetter(0)):
+            counters, counts = counted(np.concatenate([piece for _, piece in own]))
             buckets = run_offsets(counters >> 32)
             packed = (pack(values.astype(np.uint32), buckets) for values in (counters, counts))
-            yield [counters[buckets[:-1]] >> 32, np.full(len(buckets) - 1, batch["block"][start].as_py()), *packed]
+            yield [counters[buckets[:-1]] >> 32, np.full(len(buckets) - 1, block), *packed]
 
     def order(block: pa.RecordBatch, answers: pa.RecordBatch) -> Batches:
         hashes, offsets = shingle_sets(block["text"], words)
@@ -90,12 +101,17 @@ def ordered_sets(texts: DataFrame, words: int, work: Workspace) -> DataFrame:
         yield [*block.select(["node", *_ABOUT_TEXT]).columns, np.diff(offsets), nest(tokens, shared_offsets)]
 
     messages = "bucket long, block long, slots binary, counts binary"
-    questions = map_batches(texts.select("block", "text"), ask, messages)
+    questions = map_partitions(texts.select("block", "text"), ask, messages)
     answers = work.store(map_groups(questions, ["bucket"], _answer, messages))
     schema = f"node long, {ddl(_ABOUT_TEXT)}, size long, shared array<long>"
     return map_cogroups(texts, answers, ["block"], order, schema)
 
 
+def bucket_count(text_bytes: int) -> int:
+    """How many buckets count the shingles of so much text."""
+    return min(text_bytes // TEXT_BYTES_PER_BUCKET, max(ENOUGH_BUCKETS, text_bytes // MAX_TEXT_BYTES_PER_BUCKET)) + 1
+
+
 def shingle_sets(texts: pa.BinaryArray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of each text's distinct runs of `words` words, or of all its words if it has fewer."""
     distinct, codes, word_offsets = split_words(texts)
@@ -122,11 +138,21 @@ def shingle_sets(texts: pa.BinaryArray, words: int) -> tuple[np.ndarray, np.ndar
 def _answer(questions: pa.RecordBatch) -> Batches:
     """Add up one bucket's counts, and tell each block the totals above one among those it asked for."""
     slots, offsets = unpack(questions["slots"], np.uint32)
-    same = pa.array(slots).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(same, unpack(questions["counts"], np.uint32)[0])[same]
+    totals = _totals(slots, unpack(questions["counts"], np.uint32)[0])
     shared = np.flatnonzero(totals > 1)
     askers = row_numbers(offsets)[shared]
     runs = run_offsets(askers)
-    counts = np.minimum(totals[shared], np.iinfo(np.uint32).max).astype(np.uint32)
     addresses = questions.select(["bucket", "block"]).take(askers[runs[:-1]])
-    yield [*addresses.columns, pack(slots[shared], runs), pack(counts, runs)]
+    yield [*addresses.columns, pack(slots[shared], runs), pack(totals[shared], runs)]
+
+
+def _totals(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of its slot's counts. Sorting takes less memory than a hash table of all slots."""
+    entries = np.column_stack([np.arange(len(slots), dtype=np.uint32), slots]).astype("<u4", copy=False)
+    entries.reshape(-1).view("<u8").sort()
+    is_first = changes(entries[:, 1])
+    places, repeated = entries[~(is_first & np.roll(is_first, -1))].T
+    runs, totals = run_offsets(repeated), counts.copy()
+    sums = np.minimum(np.diff(offsets_of(counts[places].astype(np.int64))[runs]), np.iinfo(np.uint32).max)
+    totals[places] = np.repeat(sums, np.diff(runs))
+    return totals

@@ -101,3 +101,16 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_sample_corpus_matches_the_definition(spark, sample_folder):
     assert_matches_definition(jaccard_groups(spark, sample_folder), "jaccard_groups", sample_folder)
+
+
+def test_buckets_grow_before_they_multiply():
+    assert shingles.bucket_count(3 << 30) == shingles.bucket_count(1 << 30)
+    assert (1 << 40) / shingles.bucket_count(1 << 40) <= shingles.MAX_TEXT_BYTES_PER_BUCKET
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 7, 2**31, 2**32 - 1]), st.integers(1, 2**32 - 1))))
+@settings(database=None, deadline=None)
+def test_a_bucket_adds_up_the_counts_of_each_slot(entries):
+    slots, counts = np.array(entries, np.uint32).reshape(-1, 2).T
+    expected = [min(sum(count for other, count in entries if other == slot), 2**32 - 1) for slot, _ in entries]
+    assert shingles._totals(slots, counts).tolist() == expected
