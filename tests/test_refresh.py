@@ -18,6 +18,7 @@ from monthwise.sources.inputs import Inputs
 from tests.builders import alias, company, months, rate, review, submission, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.messy import messy_tables
+from tests.usage import usage_of
 
 
 def assert_equal_to_a_rebuild(warehouse, folder: str) -> None:
@@ -110,3 +111,24 @@ def test_all_lookups_can_be_exchanged_at_once(spark, tmp_path, messy_folder, war
 def test_a_warehouse_must_be_initialised_first(models_of, warehouse):
     with pytest.raises(ValueError, match="initialise"):
         add_submissions(models_of().inputs.kpi_monthly, warehouse)
+
+
+def steady_portfolio() -> dict[str, list[dict]]:
+    codes = [f"CO{number:04d}" for number in range(200)]
+    sent = [submission(code, month) for code in codes for month in months("2024-09", "2026-08")]
+    return {"companies": list(map(company, codes)), "kpi_monthly": sent}
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("10m", 1.5), ("-1", 5)])
+def test_a_restatement_moves_few_stored_rows(spark, tmp_path, warehouse, broadcast_limit, shuffles):
+    tables = steady_portfolio()
+    tables["kpi_monthly"] += [submission("CO0007", month, 9, revenue=7) for month in months("2024-09", "2026-08")]
+    folder = write_tables(tmp_path / "inputs", **tables)
+    inputs = Inputs.from_folder(spark, folder)
+    earlier = inputs.replace(kpi_monthly=inputs.kpi_monthly.where("revenue != 7"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit), setting(spark, BUCKETS_SETTING, "2"):
+        initialise_marts(Models(earlier, DEFAULT_CONFIG), warehouse)
+        with usage_of(spark) as usage:
+            add_submissions(inputs.kpi_monthly.where("revenue = 7"), warehouse)
+    assert usage.shuffled_rows < shuffles * len(tables["kpi_monthly"])
+    assert_equal_to_a_rebuild(warehouse, folder)
