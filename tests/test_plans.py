@@ -13,6 +13,7 @@ from monthwise.cli import QUERIES
 from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
 from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted, slices_needed
+from monthwise.operators.staging import unseen_submissions
 from monthwise.plans.models import Models
 from monthwise.session import HOT_GROUP_SETTING, setting
 from monthwise.sources.literals import literal_table
@@ -133,3 +134,12 @@ def test_hot_codes_are_counted_once_from_the_shuffle_that_drops_repeats(spark, m
     staged.toArrow()
     plan = plan_of(staged)
     assert "ReusedSubquery" in plan and re.search(r"ReusedExchange \[[^]]*source_extract_date", plan)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_unseen_submissions_take_one_shuffle(models_of, plan_of):
+    old, new = submission(None, "2025-01", revenue=None), submission(None, "2025-01", revenue=1)
+    stored, batch = (models_of(kpi_monthly=rows).inputs.kpi_monthly for rows in ([old], [old, new, new]))
+    unseen = unseen_submissions(batch, stored)
+    assert plan_of(unseen).count("Exchange") == 1
+    assert_same_rows(unseen, batch.where("revenue = 1").distinct())
