@@ -132,3 +132,14 @@ def test_a_restatement_moves_few_stored_rows(spark, tmp_path, warehouse, broadca
             add_submissions(inputs.kpi_monthly.where("revenue = 7"), warehouse)
     assert usage.shuffled_rows < shuffles * len(tables["kpi_monthly"])
     assert_equal_to_a_rebuild(warehouse, folder)
+
+
+def test_corrections_leave_other_companies_unshuffled(spark, tmp_path, warehouse):
+    tables = steady_portfolio()
+    initialise_marts(Models.from_folder(spark, write_tables(tmp_path / "earlier", **tables), DEFAULT_CONFIG), warehouse)
+    reviewed = {"company_code_aliases": [alias("CO0001", "co0002")], "fx_rates_monthly": [rate("2026-01", "EUR", 0.5)]}
+    folder = write_tables(tmp_path / "later", **tables, **reviewed)
+    with usage_of(spark) as usage:
+        apply_corrections(Inputs.from_folder(spark, folder), warehouse)
+    assert usage.shuffled_rows < len(tables["kpi_monthly"]) / 2
+    assert_equal_to_a_rebuild(warehouse, folder)
