@@ -6,11 +6,14 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.rollup import portfolio_rollup
+from monthwise.operators.versions import merge_summaries, summarise_versions
 from monthwise.plans.models import Models
-from monthwise.session import concurrently
+from monthwise.session import concurrently, sized_for
+from monthwise.sources.scratch import scratch_table
 from monthwise.sources.warehouse import Warehouse, Written
 
 FACT_SNAPSHOTS = "company_kpi_snapshots"
@@ -21,14 +24,33 @@ def store_snapshots(models: Models, days: Iterable[date], warehouse: Warehouse)
     """Store both marts as of each day, from the submissions received by then, oldest first.
 
     Each day is a part of its own: storing it again replaces it, and the files of other days are not touched.
+    What was known on the first day is summarised once, and each later day adds only what came since.
     """
-
-    def write(day: date) -> tuple[date, Written, Written]:
-        fact = warehouse.write(FACT_SNAPSHOTS, models.as_known_on(day).company_kpi_monthly)
+    if not (days := sorted(set(days))):
+        return
+
+    def fact_on(day: date, common: DataFrame | None) -> DataFrame:
+        known = models.as_known_on(day)
+        if common is None:
+            return known.company_kpi_monthly
+        if day > days[0]:
+            later = summarise_versions(known.staged_submissions.where(F.col("source_extract_date") > days[0]))
+            common = merge_summaries(common.unionByName(later).repartition("company_id"))
+        return known.fact_of(known.assess(known.latest_of(common)))
+
+    def write(day: date, common: DataFrame | None = None) -> tuple[date, Written, Written]:
+        fact = warehouse.write(FACT_SNAPSHOTS, fact_on(day, common))
         rollup = portfolio_rollup(fact.rows).select(F.lit(day).alias("as_of_date"), "*")
         return day, fact, warehouse.write(ROLLUP_SNAPSHOTS, rollup)
 
-    for day, fact, rollup in concurrently(warehouse.spark, [partial(write, day) for day in sorted(set(days))]):
+    with sized_for(models.inputs.kpi_monthly):
+        if len(days) == 1:
+            snapshots = [write(days[0])]
+        else:
+            earliest = summarise_versions(models.as_known_on(days[0]).staged_submissions)
+            with scratch_table(warehouse.spark, earliest, "summaries") as common:
+                snapshots = concurrently(warehouse.spark, [partial(write, day, common) for day in days])
+    for day, fact, rollup in snapshots:
         draft = warehouse.draft()
         draft.put(FACT_SNAPSHOTS, day, fact)
         draft.put(ROLLUP_SNAPSHOTS, day, rollup)

@@ -11,6 +11,7 @@ from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
 from monthwise.plans.models import Models
 from monthwise.plans.refresh import FACT, ROLLUP, SUMMARIES, add_submissions, apply_corrections, initialise_marts
+from monthwise.plans.snapshots import FACT_SNAPSHOTS, store_snapshots
 from monthwise.plans.upserts import BUCKETS_SETTING, month_of
 from monthwise.reports.performance import beside_earlier_figures
 from monthwise.session import setting
@@ -143,3 +144,12 @@ def test_corrections_leave_other_companies_unshuffled(spark, tmp_path, warehouse
         apply_corrections(Inputs.from_folder(spark, folder), warehouse)
     assert usage.shuffled_rows < len(tables["kpi_monthly"]) / 2
     assert_equal_to_a_rebuild(warehouse, folder)
+
+
+def test_snapshots_share_the_summaries_of_their_common_past(spark, models_of, warehouse):
+    tables, days = steady_portfolio(), [date(2026, month, 10) for month in (7, 8, 9)]
+    models = models_of(**tables).staged_once()
+    with usage_of(spark) as usage:
+        store_snapshots(models, days, warehouse)
+    assert usage.shuffled_rows < 4.5 * len(tables["kpi_monthly"])
+    assert_same_rows(warehouse.current().read(FACT_SNAPSHOTS, days[-1:]), models.company_kpi_monthly)
