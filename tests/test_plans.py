@@ -9,16 +9,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise import session
 from monthwise.cli import QUERIES
 from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
 from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted, slices_needed
 from monthwise.operators.staging import unseen_submissions
 from monthwise.plans.models import Models
+from monthwise.quality.reconciliation import coverage_faults
 from monthwise.session import HOT_GROUP_SETTING, setting
 from monthwise.sources.literals import literal_table
 from tests.builders import company, review, submission
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.usage import usage_of
 
 
 @pytest.fixture
@@ -143,3 +146,22 @@ def test_unseen_submissions_take_one_shuffle(models_of, plan_of):
     unseen = unseen_submissions(batch, stored)
     assert plan_of(unseen).count("Exchange") == 1
     assert_same_rows(unseen, batch.where("revenue = 1").distinct())
+
+
+def test_the_calendar_gets_tasks_for_its_months(monkeypatch, models_of):
+    models = models_of(companies=[company(f"CO{number:04d}") for number in range(500)])
+    monkeypatch.setattr(session, "STORED_BYTES_PER_TASK", session.estimated_bytes(models.inputs.companies))
+    assert largest_share(models.company_months) < 0.1
+
+
+def test_coverage_takes_more_tasks_for_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_TASK", 80_000 // (spark.sparkContext.defaultParallelism + 20))
+    spine = spark.range(5000, numPartitions=2).selectExpr("id div 10 AS company_id", "id % 10 AS period_month")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+        monkeypatch.setattr(session, "SHUFFLED_BYTES_PER_TASK", 1)
+        settings = spark.conf.getAll
+        with usage_of(spark) as usage:
+            faults = coverage_faults(spine, spine.where("company_id != 7 OR period_month != 3"))
+            assert_same_rows(faults, [(7, 10, 9, 1, 0, 0)])
+        assert spark.conf.getAll == settings
+    assert usage.most_tasks >= 20
