@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from monthwise.config import ReportingConfig
 from monthwise.operators.tables import union_all
 from monthwise.profiling import rates, submissions
-from monthwise.session import concurrently
+from monthwise.session import concurrently, sized_for
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.scratch import materialize
 from monthwise.sources.warehouse import Warehouse
@@ -21,6 +21,11 @@ def run_profiles(inputs: Inputs, config: ReportingConfig, warehouse: Warehouse)
     The submissions are read once, into a table of distinct rows with their copy counts. Five profiles aggregate a
     few columns of that. The seven that report single rows share one pass over it, and then read only its suspects.
     """
+    with sized_for(inputs.kpi_monthly):
+        return _store_profiles(inputs, config, warehouse)
+
+
+def _store_profiles(inputs: Inputs, config: ReportingConfig, warehouse: Warehouse) -> DataFrame:
     companies, quotes = inputs.companies, inputs.fx_rates_monthly
     counted = materialize(submissions.with_copy_counts(inputs.kpi_monthly), "submissions")
     recoded, suspects = concurrently(

@@ -10,7 +10,7 @@ from monthwise.functions.dates import is_valid_in, month_end, month_key, month_s
 from monthwise.functions.flags import first_label, is_true, named
 from monthwise.functions.numbers import difference, rounded, rounded_change, whole
 from monthwise.functions.text import fold_code, is_capitals, unpadded
-from monthwise.operators.lookups import look_up, matching, salted
+from monthwise.operators.lookups import look_up, matching, salted, slices_needed
 from monthwise.operators.ordered import exact_spread, latest_per_key, sequence_rows
 from monthwise.operators.spine import expected_months
 from monthwise.operators.staging import lifecycle_months
@@ -63,14 +63,17 @@ def suspects(counted: DataFrame, companies: DataFrame, rates: DataFrame, config:
         F.max("reporting_currency").alias("greatest_currency"),
         F.max("investment_date").alias("investment_date"),
         F.min("exit_date").alias("exit_date"),
-        F.min("company_code").alias("known_code"),
+        F.lit(True).alias("is_known"),
     )
     quotes = rates.groupBy(F.col("month").alias("period_month"), F.col("from_ccy").alias("currency")).max("rate")
     folded = salted(counted.withColumn("folded_code", fold_code("company_code")))
-    beside = look_up(look_up(folded, master, ["folded_code"]), quotes, ["period_month", "currency"])
+    slices = slices_needed(folded, ["folded_code"])
+    known = look_up(folded, materialize(master, "master"), ["folded_code"], slices=slices)
+    beside = look_up(known, quotes, ["period_month", "currency"])
     currency = F.col("currency")
     is_ordinary = (
-        F.expr(f"{COPIES} = 1 AND company_code = known_code AND currency BETWEEN greatest_currency AND least_currency")
+        F.expr(f"{COPIES} = 1 AND is_known AND company_code = folded_code")
+        & F.expr("currency BETWEEN greatest_currency AND least_currency")
         & is_capitals(currency, 3)
         & ((currency == BASE_CURRENCY) | F.isnotnull("max(rate)"))
     )
@@ -92,7 +95,11 @@ def duplicates(submissions: DataFrame) -> DataFrame:
 def restatements(submissions: DataFrame) -> DataFrame:
     """Every version of a month that one typed code sent several times, with its change from the version before."""
     order = ["source_extract_date", *METRICS]
-    versions = materialize(submissions.select(*CODE_MONTH, *order).distinct(), "raw-versions")
+    # Most months are sent once, which their keys alone show. Only the others have their figures compared.
+    month = F.struct(*CODE_MONTH).alias("code_month")
+    resent = materialize(submissions.groupBy(*CODE_MONTH).count().where("count > 1").select(month), "resent")
+    rows = matching(submissions.select(*CODE_MONTH, *order, month), resent, ["code_month"])
+    versions = materialize(rows.drop("code_month").distinct(), "raw-versions")
     amounts = ("revenue", "arr")
     columns = {}
     for amount in amounts:
@@ -106,8 +113,9 @@ def restatements(submissions: DataFrame) -> DataFrame:
 def churn_units(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
     """Codes whose median churn is so low that they seem to send a fraction instead of percentage points."""
     value, occurrences = F.col("value"), F.col("occurrences")
-    counts = submissions.groupBy(F.upper("company_code").alias("company_code"), F.col("gross_churn_pct").alias("value"))
-    counts = materialize(counts.agg(_rows(submissions).alias("occurrences")), "churn-values")
+    copies = F.col(COPIES) if COPIES in submissions.columns else F.lit(1)
+    counts = submissions.select(F.upper("company_code"), "gross_churn_pct", copies)
+    counts = counts.toDF("company_code", "value", "occurrences")
 
     # A median below the limit needs half the values below it, which a plain count shows. Only those are sorted.
     code = F.struct("company_code").alias("code_or_null")
@@ -115,8 +123,9 @@ def churn_units(submissions: DataFrame, config: ReportingConfig) -> DataFrame:
         F.sum(occurrences).alias("n_rows"),
         F.sum(F.when(value < config.churn_pct_min, occurrences).when(value.isNotNull(), -occurrences)).alias("lead"),
     )
-    mostly_low = codes.where("lead >= 0").select(code, "n_rows")
-    suspects = look_up(salted(counts.select("*", code)), mostly_low, ["code_or_null"], "inner")
+    mostly_low = materialize(codes.where("lead >= 0").select(code, "n_rows"), "low-churn")
+    theirs = look_up(salted(counts.select("*", code)), mostly_low, ["code_or_null"], "inner")
+    suspects = theirs.groupBy("company_code", "n_rows", "value").agg(F.sum(occurrences).alias("occurrences"))
     spread = exact_spread(materialize(suspects, "churn-suspects"), ["company_code", "n_rows"]).select(
         "company_code",
         F.col("least").alias("min_churn"),

@@ -16,10 +16,11 @@ from monthwise.definitions import sql_definition
 from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted, slices_needed
 from monthwise.operators.staging import unseen_submissions
 from monthwise.plans.models import Models
+from monthwise.profiling.submissions import churn_units, restatements
 from monthwise.quality.reconciliation import coverage_faults
 from monthwise.session import HOT_GROUP_SETTING, setting
 from monthwise.sources.literals import literal_table
-from tests.builders import company, review, submission
+from tests.builders import company, months, review, submission
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.usage import usage_of
 
@@ -165,3 +166,12 @@ def test_coverage_takes_more_tasks_for_larger_tables(spark, monkeypatch):
             assert_same_rows(faults, [(7, 10, 9, 1, 0, 0)])
         assert spark.conf.getAll == settings
     assert usage.most_tasks >= 20
+
+
+def test_profiles_do_not_shuffle_the_figures_of_ordinary_rows(spark, models_of):
+    keys = product(range(50), months("2024-09", "2026-08"))
+    sent = [submission(f"CO{code}", month, gross_churn_pct=1 + n / 1000) for n, (code, month) in enumerate(keys)]
+    submissions = models_of(kpi_monthly=sent).inputs.kpi_monthly
+    with usage_of(spark) as usage:
+        assert restatements(submissions).collect() == churn_units(submissions, DEFAULT_CONFIG).collect() == []
+    assert usage.shuffled_rows < 1.2 * len(sent)
