@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from monthwise.definitions import sql_definition
+from monthwise.ingest import transfer
 from monthwise.ingest.assurance import copies_by_content, freshness, load_summary, reconcile
 from monthwise.ingest.changes import merge_company_history
 from monthwise.ingest.landing import CHUNK_BYTES, LandingFolder
@@ -249,3 +250,18 @@ def test_company_history_does_not_depend_on_the_order_of_arrival(spark, messy_fo
         history = merge_company_history(raw, warehouse)
     assert_matches_sql(history, sql_definition("company_master_history"), messy_folder)
     assert_same_rows(merge_company_history(RawLayer(warehouse.current()), warehouse), history)
+
+
+def test_a_delivery_reaches_python_in_small_batches(spark, tmp_path, monkeypatch, models_of):
+    def refuse_large_batches(_folder, batches):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(batch.nbytes)
+            yield batch.drop_columns(["content"])
+
+    monkeypatch.setattr(transfer, "write_files", refuse_large_batches)
+    monkeypatch.setattr("monthwise.ingest.landing.spread", lambda rows: rows.coalesce(1))
+    files = [delivery(f"{number}.csv", RATES, b"x" * 100_000) for number in range(60)]
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    landing.deliver(models_of(extract_files=files).inputs.extract_files)
+    assert landing.manifest().count() == 60
