@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.schemas import BUILD_INPUT_LAYOUTS, LayoutError
+from monthwise.session import estimated_bytes
 from monthwise.sources.compaction import compact
 from monthwise.sources.csv_tables import CsvError, column_census, load_csv_tables, read_csv
 from monthwise.sources.inputs import Inputs
@@ -163,3 +164,11 @@ def test_a_file_replaced_after_it_was_read_is_checked_afresh(spark, messy_folder
     pq.write_table(rates.rename_columns({"rate": "fare"}), file)
     with pytest.raises(LayoutError, match="rate"):
         Inputs.from_folder(spark, str(tmp_path)).table("fx_rates_monthly")
+
+
+def test_stored_tables_are_smaller_than_by_default(spark, tmp_path, warehouse):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("format_string('PC-%08d', pmod(hash(id), 1000000)) AS code")
+    rows.write.parquet(str(tmp_path / "plain"))
+    plain = estimated_bytes(spark.read.parquet(str(tmp_path / "plain")))
+    for stored in (warehouse.write("table", rows).rows, materialize(rows, "table")):
+        assert estimated_bytes(stored) < 0.75 * plain
