@@ -175,3 +175,11 @@ def test_profiles_do_not_shuffle_the_figures_of_ordinary_rows(spark, models_of):
     with usage_of(spark) as usage:
         assert restatements(submissions).collect() == churn_units(submissions, DEFAULT_CONFIG).collect() == []
     assert usage.shuffled_rows < 1.2 * len(sent)
+
+
+def test_staged_figures_are_stored_twice_only_where_they_were_corrected(spark, messy_folder):
+    models = Models.from_folder(spark, messy_folder, DEFAULT_CONFIG)
+    staged = models.staged_once().staged_submissions
+    assert_same_rows(staged, models.staged_submissions)
+    files = spark.read.parquet(*staged.inputFiles())
+    assert files.where("revenue IS NOT NULL").count() == staged.where("NOT revenue <=> raw_revenue").count()
