@@ -8,6 +8,7 @@ import io
 from datetime import date, datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -265,3 +266,16 @@ def test_a_delivery_reaches_python_in_small_batches(spark, tmp_path, monkeypatch
     landing = LandingFolder(spark, str(tmp_path / "landing"))
     landing.deliver(models_of(extract_files=files).inputs.extract_files)
     assert landing.manifest().count() == 60
+
+
+def assert_read_in_small_batches(folder, digest_bytes: int | None) -> None:
+    files = [{"file_name": f"{n}.csv", "size_bytes": 100_000, "start": 0, "stop": 100_000} for n in range(60)]
+    for file in files:
+        (folder / file["file_name"]).write_bytes(b"x" * 100_000)
+    batches = list(transfer.read_ranges(folder.as_uri(), digest_bytes, iter([pa.RecordBatch.from_pylist(files)])))
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+    assert [len(content.as_py()) for batch in batches for content in batch["content"]] == [100_000] * 60
+
+
+def test_arriving_files_are_examined_in_small_batches(tmp_path):
+    assert_read_in_small_batches(tmp_path, 1 << 20)
