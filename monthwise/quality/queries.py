@@ -14,6 +14,7 @@ from monthwise.quality.checks import REPORT_TABLE, CheckRun
 from monthwise.quality.impact import totals_by_stage
 from monthwise.quality.suites import business_rule_violations
 from monthwise.schemas import COMPANY_MONTH
+from monthwise.session import sized_for
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.warehouse import Warehouse
 
@@ -30,8 +31,9 @@ def model_checks(
     spark: SparkSession, data_dir: str, config: ReportingConfig = DEFAULT_CONFIG, output_dir: str | None = None
 ) -> DataFrame:
     """Run the 13 checks on the intermediate tables and marts, store the offending rows, and report on each check."""
-    warehouse = Warehouse(spark, output_dir)
-    _, checks = write_and_check_models(Models.from_folder(spark, data_dir, config), warehouse)
+    models, warehouse = Models.from_folder(spark, data_dir, config), Warehouse(spark, output_dir)
+    with sized_for(models.inputs.kpi_monthly):
+        _, checks = write_and_check_models(models, warehouse)
     return _report(checks, warehouse)
 
 

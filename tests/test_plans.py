@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
 from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted, slices_needed
 from monthwise.operators.staging import unseen_submissions
+from monthwise.operators.versions import by_company
 from monthwise.plans.models import Models
 from monthwise.profiling.submissions import churn_units, restatements
 from monthwise.quality.reconciliation import coverage_faults
@@ -183,3 +186,19 @@ def test_staged_figures_are_stored_twice_only_where_they_were_corrected(spark, m
     assert_same_rows(staged, models.staged_submissions)
     files = spark.read.parquet(*staged.inputFiles())
     assert files.where("revenue IS NOT NULL").count() == staged.where("NOT revenue <=> raw_revenue").count()
+
+
+def test_latest_versions_travel_without_their_repeated_figures(spark, models_of, messy_folder, warehouse):
+    messy = QUERIES["versioned_submissions"](spark, messy_folder).where("is_latest")
+    assert_same_rows(by_company(messy), messy)
+
+    codes, amount = [f"CO{number:04d}" for number in range(100)], partial(Random(1).randrange, 10**7)
+    keys = product(codes, months("2024-09", "2026-08"))
+    sent = [submission(*key, revenue=amount(), arr=amount(), headcount=amount() % 500) for key in keys]
+    versions = models_of(companies=list(map(company, codes)), kpi_monthly=sent).versioned_submissions
+    latest = warehouse.publish("versions", versions).coalesce(1)
+    with usage_of(spark) as plain:
+        expected = latest.repartition("company_id").collect()
+    with usage_of(spark) as thinned:
+        assert_same_rows(by_company(latest).collect(), expected)
+    assert thinned.shuffled_bytes < 0.9 * plain.shuffled_bytes
