@@ -172,3 +172,15 @@ def test_stored_tables_are_smaller_than_by_default(spark, tmp_path, warehouse):
     plain = estimated_bytes(spark.read.parquet(str(tmp_path / "plain")))
     for stored in (warehouse.write("table", rows).rows, materialize(rows, "table")):
         assert estimated_bytes(stored) < 0.75 * plain
+
+
+def test_the_census_counts_numbers_without_spelling_them_out(models_of, warehouse, capsys):
+    sent = [submission("ÄB", "2025-01", gross_churn_pct=churn) for churn in (0.0, -0.0, 1.5, None)]
+    inputs, draft = models_of(kpi_monthly=sent).inputs, warehouse.draft()
+    for table in BUILD_INPUT_LAYOUTS:
+        draft.replace(table, inputs.table(table))
+    census = column_census(draft)
+    census.explain()
+    assert "as string" not in capsys.readouterr().out
+    found = {row.column_name: row[2:] for row in census.collect() if row.table_name == "kpi_monthly"}
+    assert (found["gross_churn_pct"], found["company_code"]) == ((4, 1, 2, None), (4, 0, 1, 12))
