@@ -279,3 +279,7 @@ def assert_read_in_small_batches(folder, digest_bytes: int | None) -> None:
 
 def test_arriving_files_are_examined_in_small_batches(tmp_path):
     assert_read_in_small_batches(tmp_path, 1 << 20)
+
+
+def test_files_are_read_again_in_small_batches(tmp_path):
+    assert_read_in_small_batches(tmp_path, None)
