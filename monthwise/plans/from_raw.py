@@ -16,7 +16,7 @@ from monthwise.operators.rollup import PORTFOLIO_NODE
 from monthwise.operators.tables import union_all
 from monthwise.plans.build import RUN_LEDGER, Candidate, build_candidate, release, run_build
 from monthwise.plans.models import Models
-from monthwise.session import concurrently
+from monthwise.session import concurrently, sized_for
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.literals import literal_table
 from monthwise.sources.scratch import materialize
@@ -73,7 +73,9 @@ def replay_builds(
     def build(day: date) -> Candidate:
         return build_candidate(models_from_raw(raw, corrections, config.as_of(day), through=day), warehouse)
 
-    for candidate in concurrently(warehouse.spark, [partial(build, day) for day in due]):
+    with sized_for(raw.rows("kpi_monthly")):
+        candidates = concurrently(warehouse.spark, [partial(build, day) for day in due])
+    for candidate in candidates:
         release(candidate, warehouse)
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from monthwise.plans.models import Models
 from monthwise.schemas import BUILD_INPUT_LAYOUTS, INPUT_LAYOUTS
 from monthwise.sources.warehouse import Release, Warehouse
 
@@ -145,3 +146,9 @@ class CrashingWarehouse(Warehouse):
         if self._after:
             super().add_release(manifest)
         raise Crash
+
+
+def crash_with_task_count(models: Models, _warehouse: Warehouse) -> None:
+    """Stands in for a build, and ends it with the number of tasks planned for a shuffle of its submissions."""
+    shuffled = models.inputs.kpi_monthly.repartition("company_code")
+    raise Crash(shuffled._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions())

@@ -19,7 +19,7 @@ from monthwise.quality.reconciliation import coverage_faults, fund_sum_faults, m
 from monthwise.quality.suites import model_suite, staging_suite
 from monthwise.sources.literals import literal_table
 from monthwise.sources.warehouse import Warehouse
-from tests.builders import Crash, CrashingWarehouse, company, delivery, rate, submission
+from tests.builders import Crash, CrashingWarehouse, company, crash_with_task_count, delivery, rate, submission
 from tests.compare import assert_same_rows
 
 FACT, ROLLUP = "company_kpi_monthly", "portfolio_kpi_monthly"
@@ -156,6 +156,17 @@ def test_a_replay_shows_readers_only_whole_good_runs(spark, tmp_path, models_of,
     )
 
 
+def test_a_replay_takes_more_tasks_for_a_larger_raw_layer(spark, monkeypatch, models_of, warehouse):
+    inputs = models_of(extract_files=[delivery("july", "kpi_monthly", SOUND["kpi_monthly"])]).inputs
+    landing = LandingFolder(spark)
+    landing.deliver(inputs.extract_files)
+    monkeypatch.setattr("monthwise.session.STORED_BYTES_PER_TASK", 16)
+    monkeypatch.setattr("monthwise.plans.from_raw.build_candidate", crash_with_task_count)
+    with pytest.raises(Crash) as stopped:
+        replay_builds(load_files(landing, warehouse), inputs, DEFAULT_CONFIG, warehouse)
+    assert stopped.value.args[0] > 100
+
+
 def test_a_snapshot_ignores_later_submissions_and_can_be_stored_again(models_of, warehouse):
     versions = [submission("ALPHAA", "2026-06", lag, arr=arr) for lag, arr in ((10, 1200), (11, 900))]
     models = models_of(companies=[company("ALPHAA")], kpi_monthly=versions)

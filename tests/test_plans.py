@@ -15,6 +15,7 @@ from monthwise import session
 from monthwise.cli import QUERIES
 from monthwise.config import DEFAULT_CONFIG
 from monthwise.definitions import sql_definition
+from monthwise.ingest.records import unquote
 from monthwise.operators.lookups import join_skewed, look_up, matching, not_matching, salted, slices_needed
 from monthwise.operators.staging import unseen_submissions
 from monthwise.operators.versions import by_company
@@ -202,3 +203,12 @@ def test_latest_versions_travel_without_their_repeated_figures(spark, models_of,
     with usage_of(spark) as thinned:
         assert_same_rows(by_company(latest).collect(), expected)
     assert thinned.shuffled_bytes < 0.9 * plain.shuffled_bytes
+
+
+@pytest.mark.parametrize(("width", "is_fused"), [(1, True), (24, False)])
+def test_a_stage_is_fused_only_if_the_jvm_can_compile_it(spark, width, is_fused):
+    cells = [unquote((F.col("id") + n).cast("string")).alias(f"cell_{n}") for n in range(width)]
+    rows = spark.range(1).select(*cells)
+    assert tuple(rows.collect()[0]) == tuple(map(str, range(width)))
+    time_in_fused_code = rows._jdf.queryExecution().executedPlan().metrics().apply("pipelineTime")
+    assert time_in_fused_code.isZero() != is_fused
