@@ -20,6 +20,7 @@ from monthwise.plans.reviewed import ReviewedModels
 from monthwise.quality.checks import ERROR, Check, Suite, run_checks
 from monthwise.quality.reconciliation import month_count_faults, rollup_faults
 from monthwise.quality.suites import exit_status_mismatch, rate_not_positive
+from monthwise.session import sized_for
 from monthwise.sources.inputs import Inputs
 from monthwise.sources.literals import literal_table
 from monthwise.sources.warehouse import Release, Warehouse
@@ -46,8 +47,10 @@ def release_strictly(
     """
     raw = load_files(landing, warehouse)
     config = config.as_of(max(raw.extract_dates(), default=config.as_of_date))
-    standard = build_candidate(ReviewedModels(models_from_raw(raw, reviewed, config).inputs, config, policy), warehouse)
-    further = run_checks(standard.models, further_rules(standard, raw, run_date), warehouse)
+    inputs = models_from_raw(raw, reviewed, config).inputs
+    with sized_for(inputs.kpi_monthly):
+        standard = build_candidate(ReviewedModels(inputs, config, policy), warehouse)
+        further = run_checks(standard.models, further_rules(standard, raw, run_date), warehouse)
     candidate = replace(standard, checks=standard.checks + further)
 
     violations = {"standard_checks": len(standard.checks.failures(ERROR))}

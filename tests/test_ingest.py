@@ -6,6 +6,7 @@ import csv
 import hashlib
 import io
 from datetime import date, datetime
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from monthwise.ingest.changes import merge_company_history
 from monthwise.ingest.landing import CHUNK_BYTES, LandingFolder
 from monthwise.ingest.queries import raw_submission_rows, reconcile_raw_load
 from monthwise.ingest.raw_layer import RawLayer, load_files
+from monthwise.ingest.records import count_records, has_width, line_records, lines_have_width, split_records
 from monthwise.ingest.validation import validate_files
 from monthwise.schemas import EXTRACT_LAYOUTS, SUBMISSION_COLUMNS
 from monthwise.sources.inputs import Inputs
@@ -72,6 +74,25 @@ def test_long_files_and_cells_need_no_stack(files_of):
     assert validate_files(files_of(delivery("long", RATES, content))).first().row_count == 100_001
 
 
+def test_cutting_by_lines_agrees_with_the_patterns_on_all_short_texts(spark, monkeypatch):
+    texts = spark.createDataFrame(pa.table({"text": list(map("".join, product(["", *'a,"\r\n'], repeat=6)))}))
+    text = F.col("text")
+    lines = line_records(text)
+    monkeypatch.setattr("monthwise.ingest.records.MAX_LINEWISE_BYTES", -1)
+    by_lines = F.struct(lines, F.array_size(lines), *(lines_have_width(lines, width) for width in (1, 2, 3)))
+    by_patterns = F.struct(split_records(text), count_records(text), *(has_width(text, width) for width in (1, 2, 3)))
+    assert rows_of(texts.where(lines.isNotNull() & (by_lines != by_patterns))) == []
+    assert rows_of(texts.where(lines.isNull() & ~text.contains('"'))) == []
+    quoted = texts.where(text.isin('"a"\r\n,', '"\n"')).select(text, lines)
+    assert dict(rows_of(quoted)) == {'"a"\r\n,': ['"a"', ","], '"\n"': None}
+
+
+def test_a_large_load_gives_every_core_as_many_tasks(spark, landing):
+    cores = spark.sparkContext.defaultParallelism
+    files = landing.open(spark.range(cores * 128 + 130).selectExpr("string(id) AS file_name", "1048576L AS size_bytes"))
+    assert files.read(files.chunks()).rdd.getNumPartitions() % cores == 0
+
+
 @pytest.mark.parametrize("chunk_bytes", [7, 150, CHUNK_BYTES])
 def test_files_load_the_same_however_they_are_cut(spark, tmp_path, warehouse, files_of, chunk_bytes):
     draw = Random(chunk_bytes)

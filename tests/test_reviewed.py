@@ -21,7 +21,7 @@ from monthwise.quality.admission import UNREADABLE_MONTHS
 from monthwise.quality.checks import ERROR, run_checks
 from monthwise.schemas import ROLLUP_LAYOUT, LayoutError
 from monthwise.sources.inputs import Inputs
-from tests.builders import company, delivery, rate, review, submission, write_tables
+from tests.builders import Crash, company, crash_with_task_count, delivery, rate, review, submission, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 FACT, ROLLUP = "company_kpi_monthly", "portfolio_kpi_monthly"
@@ -140,3 +140,14 @@ def test_every_further_rule_can_block_a_release(spark, models_of, warehouse):
         "companies_sum": 1,
         "churn_bounds": 2,
     }
+
+
+def test_a_release_takes_more_tasks_for_a_larger_raw_layer(spark, monkeypatch, models_of, warehouse):
+    inputs = models_of(extract_files=[delivery("july", "kpi_monthly", ANSWERED["kpi_monthly"])]).inputs
+    landing = LandingFolder(spark)
+    landing.deliver(inputs.extract_files)
+    monkeypatch.setattr("monthwise.session.STORED_BYTES_PER_TASK", 16)
+    monkeypatch.setattr("monthwise.plans.strict.build_candidate", crash_with_task_count)
+    with pytest.raises(Crash) as stopped:
+        release_strictly(landing, inputs, DEFAULT_CONFIG, "hold_out", date(2026, 9, 30), warehouse)
+    assert stopped.value.args[0] > 100
